@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart.functions import parse_mixed_date, to_decimal, to_whole_int
+from starmart.plans.sql_helpers import parsed_date, staged_lines_sql, whole_number
 from starmart.schemas import STAGING_SCHEMA
 
 DATE_COLUMNS = ["order_date", "ship_date"]
@@ -132,3 +133,48 @@ def merge_deliveries(target: DataFrame, batch: DataFrame) -> DataFrame:
     one, in any split, gives the same table as one merge of everything.
     """
     return latest_deliveries(target.unionByName(batch))
+
+
+# --- reference SQL ---------------------------------------------------------
+
+NORMALIZE_DATES_SQL = f"""
+SELECT row_id, order_date AS order_date_raw, ship_date AS ship_date_raw,
+       {parsed_date('order_date')} AS order_date, {parsed_date('ship_date')} AS ship_date
+FROM order_lines
+"""
+
+UNPARSED_DATE_AUDIT_SQL = f"""
+SELECT 'order_date' AS column_name,
+       CAST(COUNT(*) FILTER (WHERE ({parsed_date('order_date')}) IS NULL) AS BIGINT) AS unparsed,
+       CAST(COUNT(*) AS BIGINT) AS total_rows FROM order_lines
+UNION ALL
+SELECT 'ship_date', CAST(COUNT(*) FILTER (WHERE ({parsed_date('ship_date')}) IS NULL) AS BIGINT),
+       CAST(COUNT(*) AS BIGINT) FROM order_lines
+"""
+
+COERCE_MEASURES_SQL = f"""
+SELECT row_id, TRY_CAST(sales AS DECIMAL(12,4)) AS sales, {whole_number('quantity')} AS quantity,
+       TRY_CAST(discount AS DECIMAL(6,4)) AS discount, TRY_CAST(profit AS DECIMAL(12,4)) AS profit,
+       TRY_CAST(shipping_cost AS DECIMAL(10,4)) AS shipping_cost
+FROM order_lines
+"""
+
+RAW_ORDER_INGEST_SQL = staged_lines_sql()
+
+ORDER_LINE_QUARANTINE_SQL = f"""
+SELECT row_id, order_id, order_date_raw,
+       list_filter([CASE WHEN order_id IS NULL THEN 'order_id' END,
+                    CASE WHEN order_date IS NULL THEN 'order_date' END,
+                    CASE WHEN customer_name IS NULL THEN 'customer_name' END,
+                    CASE WHEN product_id IS NULL THEN 'product_id' END], lambda x: x IS NOT NULL) AS reasons
+FROM (SELECT row_id, order_id, order_date AS order_date_raw,
+             {parsed_date('order_date')} AS order_date, customer_name, product_id FROM order_lines)
+WHERE order_id IS NULL OR order_date IS NULL OR customer_name IS NULL OR product_id IS NULL
+"""
+
+ORDER_LINE_UPSERT_SQL = f"""
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY row_id ORDER BY received_at DESC, source_file DESC) AS rn
+  FROM ({staged_lines_sql(', source_file, received_at')}))
+WHERE rn = 1
+"""

@@ -26,6 +26,7 @@ from starmart.operators.asof import asof_lookup, asof_pairs
 from starmart.operators.keys import with_dense_key
 from starmart.operators.lookup import calendar_join, null_safe_lookup
 from starmart.operators.scd2 import daily_state, number_versions, versions_from_states
+from starmart.plans.sql_helpers import staged_lines_sql
 from starmart.schemas import (CUSTOMER_COLUMNS, FACT_BODY_COLUMNS, FACT_SCHEMA,
                               TRACKED_PRODUCT_COLUMNS)
 
@@ -210,3 +211,156 @@ def audit_unmatched_products(matched: DataFrame) -> DataFrame:
     """Lines that found no product version (a warning)."""
     return matched.agg(F.count_if(F.col("product_key").isNull()).cast("bigint")
                        .alias("unmatched"))
+
+
+# --- reference SQL ---------------------------------------------------------
+
+_STAGED = f"staged AS ({staged_lines_sql()})"
+
+_DIM_DATE_BODY = """
+bounds AS (SELECT MIN(d) AS lo, MAX(d) AS hi FROM (
+  SELECT order_date AS d FROM staged UNION ALL SELECT ship_date FROM staged)),
+days AS (SELECT CAST(g.generate_series AS DATE) AS full_date
+         FROM bounds, generate_series(bounds.lo, bounds.hi, INTERVAL 1 DAY) g
+         WHERE bounds.lo IS NOT NULL)"""
+
+DIM_DATE_SQL = f"""
+WITH {_STAGED}, {_DIM_DATE_BODY}
+SELECT CAST(year(full_date) * 10000 + month(full_date) * 100 + day(full_date) AS INTEGER) AS date_key,
+       full_date, CAST(day(full_date) AS SMALLINT) AS day, CAST(month(full_date) AS SMALLINT) AS month,
+       monthname(full_date) AS month_name, CAST(quarter(full_date) AS SMALLINT) AS quarter,
+       CAST(year(full_date) AS SMALLINT) AS year, CAST(isodow(full_date) - 1 AS SMALLINT) AS weekday,
+       dayname(full_date) AS weekday_name, isodow(full_date) >= 6 AS is_weekend
+FROM days
+"""
+
+_CUSTOMERS = """
+customers AS (
+  SELECT CAST(ROW_NUMBER() OVER (ORDER BY customer_name NULLS LAST, segment NULLS LAST,
+                                 state NULLS LAST, country NULLS LAST, market NULLS LAST,
+                                 region NULLS LAST) AS BIGINT) AS customer_key,
+         customer_name, segment, state, country, market, region
+  FROM (SELECT DISTINCT customer_name, segment, state, country, market, region FROM staged))"""
+
+DIM_CUSTOMER_SQL = f"WITH {_STAGED}, {_CUSTOMERS} SELECT * FROM customers"
+
+_STATES = """
+states AS (
+  SELECT product_id, order_date,
+         MIN(product_name) AS product_name,
+         FIRST(category ORDER BY product_name NULLS LAST, category NULLS LAST,
+               sub_category NULLS LAST) FILTER (WHERE category IS NOT NULL) AS category,
+         FIRST(sub_category ORDER BY product_name NULLS LAST, category NULLS LAST,
+               sub_category NULLS LAST) FILTER (WHERE sub_category IS NOT NULL) AS sub_category,
+         COUNT(*) AS n_lines
+  FROM staged WHERE product_id IS NOT NULL AND order_date IS NOT NULL
+  GROUP BY product_id, order_date)"""
+
+SCD2_DAILY_STATE_SQL = f"WITH {_STAGED}, {_STATES} SELECT * FROM states"
+
+_VERSIONS = """
+walked AS (
+  SELECT *, LAG(order_date) OVER w AS prev_day,
+         LAG(product_name) OVER w AS p_name, LAG(category) OVER w AS p_cat,
+         LAG(sub_category) OVER w AS p_sub
+  FROM states WINDOW w AS (PARTITION BY product_id ORDER BY order_date)),
+opened AS (
+  SELECT product_id, product_name, category, sub_category, order_date AS start_date
+  FROM walked
+  WHERE prev_day IS NULL OR product_name IS DISTINCT FROM p_name
+     OR category IS DISTINCT FROM p_cat OR sub_category IS DISTINCT FROM p_sub),
+versions AS (
+  SELECT CAST(ROW_NUMBER() OVER (ORDER BY product_id, start_date) AS BIGINT) AS product_key,
+         product_id, product_name, category, sub_category, start_date,
+         CAST(LEAD(start_date) OVER (PARTITION BY product_id ORDER BY start_date)
+              - INTERVAL 1 DAY AS DATE) AS end_date
+  FROM opened)"""
+
+DIM_PRODUCT_SCD2_SQL = f"""
+WITH {_STAGED}, {_STATES}, {_VERSIONS}
+SELECT product_key, product_id, product_name, category, sub_category, start_date, end_date,
+       end_date IS NULL AS is_current
+FROM versions
+"""
+
+_FACTS = """
+facts AS (
+  SELECT s.order_id,
+         CAST(year(s.order_date) * 10000 + month(s.order_date) * 100 + day(s.order_date) AS INTEGER)
+             AS date_key,
+         CAST(year(s.ship_date) * 10000 + month(s.ship_date) * 100 + day(s.ship_date) AS INTEGER)
+             AS ship_date_key,
+         c.customer_key, v.product_key, s.sales, s.quantity, s.discount, s.profit,
+         s.shipping_cost, s.ship_mode, s.order_priority
+  FROM staged s
+  LEFT JOIN customers c
+    ON s.customer_name IS NOT DISTINCT FROM c.customer_name
+   AND s.segment IS NOT DISTINCT FROM c.segment AND s.state IS NOT DISTINCT FROM c.state
+   AND s.country IS NOT DISTINCT FROM c.country AND s.market IS NOT DISTINCT FROM c.market
+   AND s.region IS NOT DISTINCT FROM c.region
+  ASOF LEFT JOIN versions v ON s.product_id = v.product_id AND s.order_date >= v.start_date)"""
+
+FACT_ORDERS_SQL = f"""
+WITH {_STAGED}, {_CUSTOMERS}, {_STATES}, {_VERSIONS}, {_FACTS}
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY date_key NULLS LAST, order_id NULLS LAST,
+            ship_date_key NULLS LAST, customer_key NULLS LAST, product_key NULLS LAST,
+            sales NULLS LAST, quantity NULLS LAST, discount NULLS LAST, profit NULLS LAST,
+            shipping_cost NULLS LAST, ship_mode NULLS LAST, order_priority NULLS LAST) AS BIGINT)
+           AS fact_key, *
+FROM facts
+"""
+
+LOAD_STATISTICS_SQL = f"""
+WITH {_STAGED}, {_DIM_DATE_BODY}, {_CUSTOMERS}, {_STATES}, {_VERSIONS}
+SELECT 'staging_rows' AS statistic, CAST(COUNT(*) AS BIGINT) AS value FROM staged
+UNION ALL SELECT 'dim_date_rows', COUNT(*) FROM days
+UNION ALL SELECT 'dim_customer_rows', COUNT(*) FROM customers
+UNION ALL SELECT 'dim_product_rows', COUNT(*) FROM versions
+UNION ALL SELECT 'distinct_products', COUNT(DISTINCT product_id) FROM versions
+UNION ALL SELECT 'extra_versions', COUNT(*) - COUNT(DISTINCT product_id) FROM versions
+UNION ALL SELECT 'fact_rows', COUNT(*) FROM staged
+"""
+
+DATE_KEY_LOOKUP_SQL = f"""
+WITH {_STAGED}
+SELECT s.row_id, s.order_date, s.ship_date, o.date_key, sh.date_key AS ship_date_key
+FROM staged s
+LEFT JOIN wh_calendar o ON o.full_date = s.order_date
+LEFT JOIN wh_calendar sh ON sh.full_date = s.ship_date
+"""
+
+CUSTOMER_KEY_LOOKUP_SQL = f"""
+WITH {_STAGED}, {_CUSTOMERS}
+SELECT s.row_id, c.customer_key
+FROM staged s LEFT JOIN customers c
+  ON s.customer_name IS NOT DISTINCT FROM c.customer_name
+ AND s.segment IS NOT DISTINCT FROM c.segment AND s.state IS NOT DISTINCT FROM c.state
+ AND s.country IS NOT DISTINCT FROM c.country AND s.market IS NOT DISTINCT FROM c.market
+ AND s.region IS NOT DISTINCT FROM c.region
+"""
+
+_MATCHED = """
+starts AS (
+  SELECT product_id, start_date, MAX(product_key) AS product_key
+  FROM wh_product WHERE start_date IS NOT NULL GROUP BY product_id, start_date),
+candidates AS (
+  SELECT s.product_id, s.start_date, s.product_key, p.end_date
+  FROM starts s JOIN wh_product p ON p.product_key = s.product_key),
+matched AS (
+  SELECT l.row_id, l.product_id, l.order_date, c.product_key, c.start_date, c.end_date
+  FROM staged l ASOF LEFT JOIN candidates c
+    ON l.product_id = c.product_id AND l.order_date >= c.start_date)"""
+
+PRODUCT_ASOF_LOOKUP_SQL = f"WITH {_STAGED}, {_MATCHED} SELECT * FROM matched"
+
+AUDIT_EXPIRED_MATCHES_SQL = f"""
+WITH {_STAGED}, {_MATCHED}
+SELECT CAST(COUNT(*) FILTER (WHERE end_date IS NOT NULL AND end_date < order_date) AS BIGINT)
+           AS expired_matches
+FROM matched
+"""
+
+AUDIT_UNMATCHED_PRODUCTS_SQL = f"""
+WITH {_STAGED}, {_MATCHED}
+SELECT CAST(COUNT(*) FILTER (WHERE product_key IS NULL) AS BIGINT) AS unmatched FROM matched
+"""

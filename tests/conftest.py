@@ -6,7 +6,10 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from starmart.session import build_session  # noqa: E402
+
+def _build_session(**kwargs):
+    from starmart.session import build_session
+    return build_session(**kwargs)
 
 
 def data_root() -> str:
@@ -17,7 +20,8 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="starmart-tests-")
-    session = build_session("local[4]", "starmart-tests", shuffle_partitions=4, extra_conf={
+    session = _build_session(master="local[4]", app_name="starmart-tests",
+                             shuffle_partitions=4, extra_conf={
         "spark.checkpoint.dir": os.path.join(scratch, "checkpoints"),
         "spark.sql.warehouse.dir": os.path.join(scratch, "warehouse"),
         "spark.driver.memory": "4g",
