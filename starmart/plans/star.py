@@ -215,9 +215,9 @@ def audit_unmatched_products(matched: DataFrame) -> DataFrame:
 
 # --- reference SQL ---------------------------------------------------------
 
-_STAGED = f"staged AS ({staged_lines_sql()})"
+STAGED_CTE = f"staged AS ({staged_lines_sql()})"
 
-_DIM_DATE_BODY = """
+DIM_DATE_CTE = """
 bounds AS (SELECT MIN(d) AS lo, MAX(d) AS hi FROM (
   SELECT order_date AS d FROM staged UNION ALL SELECT ship_date FROM staged)),
 days AS (SELECT CAST(g.generate_series AS DATE) AS full_date
@@ -225,7 +225,7 @@ days AS (SELECT CAST(g.generate_series AS DATE) AS full_date
          WHERE bounds.lo IS NOT NULL)"""
 
 DIM_DATE_SQL = f"""
-WITH {_STAGED}, {_DIM_DATE_BODY}
+WITH {STAGED_CTE}, {DIM_DATE_CTE}
 SELECT CAST(year(full_date) * 10000 + month(full_date) * 100 + day(full_date) AS INTEGER) AS date_key,
        full_date, CAST(day(full_date) AS SMALLINT) AS day, CAST(month(full_date) AS SMALLINT) AS month,
        monthname(full_date) AS month_name, CAST(quarter(full_date) AS SMALLINT) AS quarter,
@@ -234,7 +234,7 @@ SELECT CAST(year(full_date) * 10000 + month(full_date) * 100 + day(full_date) AS
 FROM days
 """
 
-_CUSTOMERS = """
+CUSTOMERS_CTE = """
 customers AS (
   SELECT CAST(ROW_NUMBER() OVER (ORDER BY customer_name NULLS LAST, segment NULLS LAST,
                                  state NULLS LAST, country NULLS LAST, market NULLS LAST,
@@ -242,9 +242,9 @@ customers AS (
          customer_name, segment, state, country, market, region
   FROM (SELECT DISTINCT customer_name, segment, state, country, market, region FROM staged))"""
 
-DIM_CUSTOMER_SQL = f"WITH {_STAGED}, {_CUSTOMERS} SELECT * FROM customers"
+DIM_CUSTOMER_SQL = f"WITH {STAGED_CTE}, {CUSTOMERS_CTE} SELECT * FROM customers"
 
-_STATES = """
+STATES_CTE = """
 states AS (
   SELECT product_id, order_date,
          MIN(product_name) AS product_name,
@@ -256,9 +256,9 @@ states AS (
   FROM staged WHERE product_id IS NOT NULL AND order_date IS NOT NULL
   GROUP BY product_id, order_date)"""
 
-SCD2_DAILY_STATE_SQL = f"WITH {_STAGED}, {_STATES} SELECT * FROM states"
+SCD2_DAILY_STATE_SQL = f"WITH {STAGED_CTE}, {STATES_CTE} SELECT * FROM states"
 
-_VERSIONS = """
+VERSIONS_CTE = """
 walked AS (
   SELECT *, LAG(order_date) OVER w AS prev_day,
          LAG(product_name) OVER w AS p_name, LAG(category) OVER w AS p_cat,
@@ -277,13 +277,13 @@ versions AS (
   FROM opened)"""
 
 DIM_PRODUCT_SCD2_SQL = f"""
-WITH {_STAGED}, {_STATES}, {_VERSIONS}
+WITH {STAGED_CTE}, {STATES_CTE}, {VERSIONS_CTE}
 SELECT product_key, product_id, product_name, category, sub_category, start_date, end_date,
        end_date IS NULL AS is_current
 FROM versions
 """
 
-_FACTS = """
+FACTS_CTE = """
 facts AS (
   SELECT s.order_id,
          CAST(year(s.order_date) * 10000 + month(s.order_date) * 100 + day(s.order_date) AS INTEGER)
@@ -301,7 +301,7 @@ facts AS (
   ASOF LEFT JOIN versions v ON s.product_id = v.product_id AND s.order_date >= v.start_date)"""
 
 FACT_ORDERS_SQL = f"""
-WITH {_STAGED}, {_CUSTOMERS}, {_STATES}, {_VERSIONS}, {_FACTS}
+WITH {STAGED_CTE}, {CUSTOMERS_CTE}, {STATES_CTE}, {VERSIONS_CTE}, {FACTS_CTE}
 SELECT CAST(ROW_NUMBER() OVER (ORDER BY date_key NULLS LAST, order_id NULLS LAST,
             ship_date_key NULLS LAST, customer_key NULLS LAST, product_key NULLS LAST,
             sales NULLS LAST, quantity NULLS LAST, discount NULLS LAST, profit NULLS LAST,
@@ -311,7 +311,7 @@ FROM facts
 """
 
 LOAD_STATISTICS_SQL = f"""
-WITH {_STAGED}, {_DIM_DATE_BODY}, {_CUSTOMERS}, {_STATES}, {_VERSIONS}
+WITH {STAGED_CTE}, {DIM_DATE_CTE}, {CUSTOMERS_CTE}, {STATES_CTE}, {VERSIONS_CTE}
 SELECT 'staging_rows' AS statistic, CAST(COUNT(*) AS BIGINT) AS value FROM staged
 UNION ALL SELECT 'dim_date_rows', COUNT(*) FROM days
 UNION ALL SELECT 'dim_customer_rows', COUNT(*) FROM customers
@@ -322,7 +322,7 @@ UNION ALL SELECT 'fact_rows', COUNT(*) FROM staged
 """
 
 DATE_KEY_LOOKUP_SQL = f"""
-WITH {_STAGED}
+WITH {STAGED_CTE}
 SELECT s.row_id, s.order_date, s.ship_date, o.date_key, sh.date_key AS ship_date_key
 FROM staged s
 LEFT JOIN wh_calendar o ON o.full_date = s.order_date
@@ -330,7 +330,7 @@ LEFT JOIN wh_calendar sh ON sh.full_date = s.ship_date
 """
 
 CUSTOMER_KEY_LOOKUP_SQL = f"""
-WITH {_STAGED}, {_CUSTOMERS}
+WITH {STAGED_CTE}, {CUSTOMERS_CTE}
 SELECT s.row_id, c.customer_key
 FROM staged s LEFT JOIN customers c
   ON s.customer_name IS NOT DISTINCT FROM c.customer_name
@@ -339,7 +339,7 @@ FROM staged s LEFT JOIN customers c
  AND s.region IS NOT DISTINCT FROM c.region
 """
 
-_MATCHED = """
+MATCHED_CTE = """
 starts AS (
   SELECT product_id, start_date, MAX(product_key) AS product_key
   FROM wh_product WHERE start_date IS NOT NULL GROUP BY product_id, start_date),
@@ -351,16 +351,16 @@ matched AS (
   FROM staged l ASOF LEFT JOIN candidates c
     ON l.product_id = c.product_id AND l.order_date >= c.start_date)"""
 
-PRODUCT_ASOF_LOOKUP_SQL = f"WITH {_STAGED}, {_MATCHED} SELECT * FROM matched"
+PRODUCT_ASOF_LOOKUP_SQL = f"WITH {STAGED_CTE}, {MATCHED_CTE} SELECT * FROM matched"
 
 AUDIT_EXPIRED_MATCHES_SQL = f"""
-WITH {_STAGED}, {_MATCHED}
+WITH {STAGED_CTE}, {MATCHED_CTE}
 SELECT CAST(COUNT(*) FILTER (WHERE end_date IS NOT NULL AND end_date < order_date) AS BIGINT)
            AS expired_matches
 FROM matched
 """
 
 AUDIT_UNMATCHED_PRODUCTS_SQL = f"""
-WITH {_STAGED}, {_MATCHED}
+WITH {STAGED_CTE}, {MATCHED_CTE}
 SELECT CAST(COUNT(*) FILTER (WHERE product_key IS NULL) AS BIGINT) AS unmatched FROM matched
 """

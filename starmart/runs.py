@@ -14,8 +14,16 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.plans import dashboard, history, ingest, quality, reports, star
+from starmart.plans import dashboard, history, incremental, ingest, loads, quality, reports, star
+from starmart.session import scratch_path
+from starmart.sources import warehouse
 from starmart.sources.tables import TableFolder
+from starmart.sources.versioned import VersionedTable
+from starmart.streaming import daily_sales as stream_daily
+from starmart.streaming import ingest as stream_ingest
+
+# Arrival time splitting the feed into an initial load and a later increment.
+DEFAULT_CUTOFF = "2024-01-01 00:00:00"
 
 
 def _t(spark: SparkSession, tables_dir: str) -> TableFolder:
@@ -359,3 +367,111 @@ def version_change_log(spark, tables_dir):
 
 def version_table(spark, tables_dir):
     return history.version_table(_t(spark, tables_dir).wh_product)
+
+
+# --- loads (results are written under the session's shared scratch folder) --
+
+def _wh(t: TableFolder) -> tuple:
+    return t.wh_fact, t.wh_customer, t.wh_product, t.wh_calendar
+
+
+def star_build_run(spark, tables_dir, root: str | None = None):
+    """The checked load; returns the check report even when the load is refused."""
+    root = root or scratch_path(spark, "warehouse")
+    try:
+        return loads.star_build_run(spark, _t(spark, tables_dir).order_lines, root)
+    except quality.QualityCheckError as failed:
+        return failed.report
+
+
+def warehouse_reload(spark, tables_dir, root: str | None = None):
+    root = root or scratch_path(spark, "warehouse")
+    return loads.warehouse_reload(spark, _t(spark, tables_dir).order_lines, root)
+
+
+def report_suite(spark, tables_dir, out_dir: str | None = None):
+    out_dir = out_dir or scratch_path(spark, "reports")
+    return loads.report_suite(spark, *_wh(_t(spark, tables_dir)), out_dir)
+
+
+def dashboard_refresh(spark, tables_dir, out_dir: str | None = None,
+                      as_of: str | None = "2025-06-30"):
+    out_dir = out_dir or scratch_path(spark, "dashboard")
+    return loads.dashboard_refresh(spark, *_wh(_t(spark, tables_dir)), out_dir, as_of)
+
+
+# --- incremental merges ----------------------------------------------------
+
+def _arrivals(spark, tables_dir, cutoff):
+    staged = ingest.cleanse_order_lines(_t(spark, tables_dir).order_lines, keep=("received_at",))
+    return incremental.split_by_arrival(staged, cutoff)
+
+
+def customer_dim_merge(spark, tables_dir, cutoff: str = DEFAULT_CUTOFF,
+                       store_path: str | None = None):
+    before, after = _arrivals(spark, tables_dir, cutoff)
+    store = VersionedTable(spark, store_path or scratch_path(spark, "dim_customer"))
+    store.write(incremental.merge_customers(None, before))
+    store.write(incremental.merge_customers(store.read(), after))
+    return store.read()
+
+
+def product_history_merge(spark, tables_dir, cutoff: str = DEFAULT_CUTOFF,
+                          store_path: str | None = None):
+    before, after = _arrivals(spark, tables_dir, cutoff)
+    store = incremental.HistoryStore(spark, store_path or scratch_path(spark, "product_history"))
+    store.write(incremental.build_history(before))
+    merged, _ = incremental.merge_product_history(store.read(), after)
+    store.write(merged)
+    return store.read().versions
+
+
+def fact_incremental_append(spark, tables_dir, cutoff: str = DEFAULT_CUTOFF,
+                            store_path: str | None = None):
+    """Initial load of lines before ``cutoff``, then an increment; returns the fact table."""
+    base = store_path or scratch_path(spark, "star")
+    before, after = _arrivals(spark, tables_dir, cutoff)
+    customers = VersionedTable(spark, base + "/dim_customer")
+    facts = VersionedTable(spark, base + "/fact_orders")
+    history_store = incremental.HistoryStore(spark, base + "/product_history")
+
+    customers.write(incremental.merge_customers(None, before))
+    history_store.write(incremental.build_history(before))
+    initial = star.fact_orders(before, customers.read(), history_store.read().versions)
+    facts.write(initial)
+
+    old_history = history_store.read()
+    customers.write(incremental.merge_customers(customers.read(), after))
+    merged, affected = incremental.merge_product_history(old_history, after)
+    history_store.write(merged)
+    new_history = history_store.read()
+    appended = incremental.append_facts(facts.read(), old_history.versions,
+                                        new_history.versions, affected, customers.read(),
+                                        after)
+    facts.write(appended)
+    return facts.read()
+
+
+# --- streaming -------------------------------------------------------------
+
+def order_lines_stream_ingest(spark, tables_dir, staging_path: str | None = None,
+                              checkpoint_path: str | None = None):
+    """Stream the order lines into staging until caught up; returns the staging table."""
+    schema = _t(spark, tables_dir).order_lines.schema
+    return stream_ingest.ingest_available(
+        spark, tables_dir, "{order_lines.parquet}", schema,
+        staging_path or scratch_path(spark, "staging"),
+        checkpoint_path or scratch_path(spark, "staging-checkpoint"))
+
+
+def streaming_daily_sales(spark, tables_dir, table_path: str | None = None,
+                          checkpoint_path: str | None = None):
+    """Maintain daily totals from the order-line stream until caught up; returns them."""
+    schema = _t(spark, tables_dir).order_lines.schema
+    table = VersionedTable(spark, table_path or scratch_path(spark, "daily-sales"))
+    stream = stream_ingest.read_order_line_stream(spark, tables_dir, schema,
+                                                  "{order_lines.parquet}")
+    query = stream_daily.start_daily_sales(
+        stream, table, checkpoint_path or scratch_path(spark, "daily-sales-checkpoint"))
+    query.awaitTermination()
+    return table.read()
