@@ -77,19 +77,30 @@ FROM wh_fact
 """
 
 
-def approx_overview_kpis(fact: DataFrame, rsd: float = 0.004) -> DataFrame:
+def approx_distinct(col: str, lg_k: int) -> F.Column:
+    """Estimated distinct count from a mergeable HyperLogLog sketch.
+
+    ``hll_sketch_agg`` keeps a compact binary sketch per group that merges
+    across partitions, so no distinct values are shuffled. With ``lg_k`` 16
+    (65,536 buckets) the relative standard error is about 0.4%, and small
+    cardinalities are counted from exact hash coupons.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k))
+
+
+def approx_overview_kpis(fact: DataFrame, lg_k: int = 16) -> DataFrame:
     """Headline figures with estimated distinct orders and customers.
 
-    HyperLogLog++ sketches merge per partition, so no distinct values are
-    shuffled; ``rsd`` 0.004 puts the allowed 2% error at five standard errors.
-    Sums and margin stay exact.
+    Sums and margin stay exact; the two distinct counts come from sketches,
+    whose 0.4% standard error keeps the allowed 2% at five standard errors.
     """
     out = fact.agg(F.sum("sales").alias("total_sales"), F.sum("profit").alias("total_profit"),
-                   F.approx_count_distinct("order_id", rsd).alias("orders_estimate"),
-                   F.approx_count_distinct("customer_key", rsd).alias("customers_estimate"))
+                   approx_distinct("order_id", lg_k).alias("orders_estimate"),
+                   approx_distinct("customer_key", lg_k).alias("customers_estimate"))
     return out.select("total_sales", "total_profit",
                       pct(F.col("total_profit"), F.col("total_sales")).alias("margin_pct"),
-                      "orders_estimate", "customers_estimate")
+                      F.col("orders_estimate").cast("bigint"),
+                      F.col("customers_estimate").cast("bigint"))
 
 
 # --- calendar-based --------------------------------------------------------
@@ -478,21 +489,21 @@ GROUP BY c.segment
 
 
 def approx_customers_by_market_year(fact: DataFrame, customer: DataFrame,
-                                    calendar: DataFrame, rsd: float = 0.01,
+                                    calendar: DataFrame, lg_k: int = 14,
                                     exact_below: int = 1000) -> DataFrame:
     """Estimated distinct customers per market and year.
 
-    A HyperLogLog++ sketch per group (``rsd`` 0.01 keeps the allowed 5%
-    error at five standard errors) avoids shuffling distinct customer keys.
-    Groups whose estimate is small are then counted exactly: only their
-    (group, customer) pairs are shuffled, at most ``exact_below`` or so per
+    A sketch per group (``lg_k`` 14: about 0.8% standard error, so the
+    allowed 5% is six standard errors) avoids shuffling distinct customer
+    keys. Groups whose estimate is small are then counted exactly: only their
+    (group, customer) pairs are shuffled, at most about ``exact_below`` per
     group, so small groups are exact and the extra work stays bounded.
     """
     keyed = calendar_join(fact.select("date_key", "customer_key"),
                           calendar.select("date_key", "year"))
     lines = keyed.join(customer.select("customer_key", "market"), "customer_key")
     sketch = lines.groupBy("market", "year").agg(
-        F.approx_count_distinct("customer_key", rsd).alias("estimate"))
+        approx_distinct("customer_key", lg_k).alias("estimate"))
     small = sketch.where(F.col("estimate") < exact_below).select("market", "year")
     exact = (lines.join(small, [lines.year == small.year,
                                 lines.market.eqNullSafe(small.market)], "left_semi")

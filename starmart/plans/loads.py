@@ -11,6 +11,7 @@ identical tables.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -120,10 +121,20 @@ def dashboard_datasets(fact: DataFrame, customer: DataFrame, product: DataFrame,
 
 
 def write_datasets(spark: SparkSession, datasets: dict[str, DataFrame], out_dir: str,
-                   column: str = "dataset") -> DataFrame:
-    """Write each dataset under ``out_dir/<name>``; return rows read back per dataset."""
-    for name, df in datasets.items():
+                   column: str = "dataset", parallel_jobs: int = 4) -> DataFrame:
+    """Write each dataset under ``out_dir/<name>``; return rows read back per dataset.
+
+    The writes are independent Spark jobs; submitting a few at once from
+    driver threads lets the scheduler fill cores that one small job leaves
+    idle. A failed write raises after the others finish.
+    """
+    def write(item):
+        name, df = item
         df.write.mode("overwrite").parquet(os.path.join(out_dir, name))
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:
+        for future in [pool.submit(write, item) for item in datasets.items()]:
+            future.result()
     counts = warehouse.row_counts(
         {n: spark.read.parquet(os.path.join(out_dir, n)) for n in datasets})
     return counts.withColumnRenamed("table_name", column)
