@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark import StorageLevel
 
 from starmart.session import checkpoint_dir
 
@@ -31,10 +32,17 @@ def with_dense_key(df: DataFrame, key: str, order_by: list[Column],
     spark = df.sparkSession
     checkpoint_dir(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(n, *order_by)
-              .sortWithinPartitions(*order_by)
-              .withColumn("_row_id", F.monotonically_increasing_id())
-              .checkpoint(eager=True))
+    # Sampling the range bounds and writing the checkpoint both read the
+    # input; keeping it for their duration computes its lineage (joins,
+    # aggregations) once. A lost block is recomputed from that lineage.
+    source = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        ranged = (source.repartitionByRange(n, *order_by)
+                  .sortWithinPartitions(*order_by)
+                  .withColumn("_row_id", F.monotonically_increasing_id())
+                  .checkpoint(eager=True))
+    finally:
+        source.unpersist()
     located = (ranged
                .withColumn("_part", F.shiftright(F.col("_row_id"), _POSITION_BITS))
                .withColumn("_pos", F.col("_row_id")

@@ -9,15 +9,15 @@ The staging rows feed four tables:
   across order dates (type-2 history).
 * ``fact_orders``: every line with its four keys and its measures.
 
-Staging is rescanned by each consumer rather than cached: each scan reads only
-the columns its consumer needs, and at warehouse scale re-reading columnar
-files is cheaper than holding the whole feed in executor memory.
+``build_star`` parses the feed once and shares the cleansed rows between the
+builders for the duration of the build (see its docstring).
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -130,11 +130,24 @@ class Star:
 
 
 def build_star(staged: DataFrame) -> Star:
-    """Build all four tables, sharing the daily product states between them."""
-    states = scd2_daily_state(staged)
-    customers = dim_customer(staged)
-    products = product_versions(states)
-    facts = fact_orders(staged, customers, products, states)
+    """Build all four tables, sharing intermediate results between them.
+
+    Cleansing (pattern tests, date and decimal parsing) is the costliest
+    per-line work, and three builders read its output, so the cleansed rows
+    are kept (memory, spilling to local disk) until the customer, product and
+    fact tables are materialised. The daily states (one row per product and
+    day) feed both the versions and the fact lookup and are kept likewise.
+    The calendar needs only two date columns and reads them lazily.
+    """
+    lines = staged.persist(StorageLevel.MEMORY_AND_DISK)
+    states = scd2_daily_state(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        customers = dim_customer(lines)
+        products = product_versions(states)
+        facts = fact_orders(lines, customers, products, states)
+    finally:
+        states.unpersist()
+        lines.unpersist()
     return Star(dim_date(staged), customers, products, facts)
 
 
