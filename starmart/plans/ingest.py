@@ -178,3 +178,101 @@ SELECT * EXCLUDE (rn) FROM (
   FROM ({staged_lines_sql(', source_file, received_at')}))
 WHERE rn = 1
 """
+
+
+# --- arrival audits --------------------------------------------------------
+
+# Delay bands of the arrival audit, in report order.
+DELAY_BANDS = ["no order date", "before order date", "same day", "1-29 days", "30-400 days",
+               "over 400 days"]
+
+
+def late_arrival_audit(raw: DataFrame) -> DataFrame:
+    """Lines, distinct orders and sales per arrival-delay band.
+
+    The delay is the arrival day minus the parsed order date. Lines arriving
+    30 or more days after their order date rewrite product history that
+    earlier loads already published, so this shows how much of each load is
+    late. One aggregate over the feed; every band is reported, empty ones
+    with zero lines.
+    """
+    staged = cleanse_order_lines(raw, keep=("received_at",))
+    delay = F.datediff(F.to_date("received_at"), F.col("order_date"))
+    band = (F.when(F.col("order_date").isNull(), F.lit(DELAY_BANDS[0]))
+            .when(delay < 0, F.lit(DELAY_BANDS[1]))
+            .when(delay == 0, F.lit(DELAY_BANDS[2]))
+            .when(delay < 30, F.lit(DELAY_BANDS[3]))
+            .when(delay <= 400, F.lit(DELAY_BANDS[4]))
+            .otherwise(F.lit(DELAY_BANDS[5])))
+    per_band = staged.groupBy(band.alias("delay_band")).agg(
+        F.count(F.lit(1)).alias("lines"), F.count_distinct("order_id").alias("orders"),
+        F.sum("sales").alias("sales"))
+    bands = raw.sparkSession.createDataFrame(
+        [(i, b) for i, b in enumerate(DELAY_BANDS)], "band_order int, delay_band string")
+    return (F.broadcast(bands).join(per_band, "delay_band", "left")
+            .select("delay_band", F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines"),
+                    F.coalesce("orders", F.lit(0)).cast("bigint").alias("orders"), "sales",
+                    "band_order")
+            .orderBy("band_order").drop("band_order"))
+
+
+LATE_ARRIVAL_AUDIT_SQL = f"""
+WITH s AS ({staged_lines_sql(', received_at')}),
+b AS (SELECT CASE WHEN order_date IS NULL THEN 'no order date'
+                  WHEN CAST(received_at AS DATE) - order_date < 0 THEN 'before order date'
+                  WHEN CAST(received_at AS DATE) - order_date = 0 THEN 'same day'
+                  WHEN CAST(received_at AS DATE) - order_date < 30 THEN '1-29 days'
+                  WHEN CAST(received_at AS DATE) - order_date <= 400 THEN '30-400 days'
+                  ELSE 'over 400 days' END AS delay_band, order_id, sales FROM s),
+agg AS (SELECT delay_band, COUNT(*) AS lines, COUNT(DISTINCT order_id) AS orders,
+               CAST(SUM(sales) AS DECIMAL(22,4)) AS sales FROM b GROUP BY delay_band),
+bands AS (SELECT * FROM (VALUES (0, 'no order date'), (1, 'before order date'), (2, 'same day'),
+                                (3, '1-29 days'), (4, '30-400 days'), (5, 'over 400 days'))
+          AS t(band_order, delay_band))
+SELECT bands.delay_band, CAST(COALESCE(lines, 0) AS BIGINT) AS lines,
+       CAST(COALESCE(orders, 0) AS BIGINT) AS orders, sales
+FROM bands LEFT JOIN agg ON bands.delay_band = agg.delay_band
+ORDER BY band_order
+"""
+
+
+def redelivery_corrections(raw: DataFrame) -> DataFrame:
+    """Lines delivered more than once whose figures changed between deliveries.
+
+    Per ``row_id``, the first and the latest delivery (by arrival time, then
+    source file) are found with ``min``/``max`` over structs, which aggregate
+    partially before the shuffle. A line is reported when the two differ in
+    sales, profit or quantity (null equal to null). Exact repeats and
+    unchanged re-deliveries are not corrections.
+    """
+    staged = cleanse_order_lines(raw, keep=("source_file", "received_at"))
+    body = F.struct("received_at", "source_file", "sales", "profit", "quantity")
+    per_line = staged.groupBy("row_id").agg(F.min(body).alias("f"), F.max(body).alias("l"))
+    changed = (~F.col("f.sales").eqNullSafe(F.col("l.sales"))
+               | ~F.col("f.profit").eqNullSafe(F.col("l.profit"))
+               | ~F.col("f.quantity").eqNullSafe(F.col("l.quantity")))
+    return per_line.where(changed).select(
+        "row_id",
+        F.col("f.received_at").alias("first_received_at"),
+        F.col("l.received_at").alias("last_received_at"),
+        F.col("l.source_file").alias("last_source_file"),
+        F.col("f.sales").alias("first_sales"), F.col("l.sales").alias("last_sales"),
+        F.col("f.profit").alias("first_profit"), F.col("l.profit").alias("last_profit"),
+        F.col("f.quantity").alias("first_quantity"), F.col("l.quantity").alias("last_quantity"))
+
+
+REDELIVERY_CORRECTIONS_SQL = f"""
+WITH s AS ({staged_lines_sql(', source_file, received_at')}),
+r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY row_id ORDER BY received_at, source_file, sales NULLS FIRST, profit NULLS FIRST, quantity NULLS FIRST) AS first_rank,
+             ROW_NUMBER() OVER (PARTITION BY row_id ORDER BY received_at DESC, source_file DESC, sales DESC NULLS LAST, profit DESC NULLS LAST, quantity DESC NULLS LAST) AS last_rank
+      FROM s),
+f AS (SELECT * FROM r WHERE first_rank = 1),
+l AS (SELECT * FROM r WHERE last_rank = 1)
+SELECT f.row_id, f.received_at AS first_received_at, l.received_at AS last_received_at,
+       l.source_file AS last_source_file, f.sales AS first_sales, l.sales AS last_sales,
+       f.profit AS first_profit, l.profit AS last_profit, f.quantity AS first_quantity,
+       l.quantity AS last_quantity
+FROM f JOIN l USING (row_id)
+WHERE f.sales IS DISTINCT FROM l.sales OR f.profit IS DISTINCT FROM l.profit
+   OR f.quantity IS DISTINCT FROM l.quantity
+"""

@@ -475,3 +475,13 @@ def streaming_daily_sales(spark, tables_dir, table_path: str | None = None,
         stream, table, checkpoint_path or scratch_path(spark, "daily-sales-checkpoint"))
     query.awaitTermination()
     return table.read()
+
+
+# --- arrival audits --------------------------------------------------------
+
+def late_arrival_audit(spark, tables_dir):
+    return ingest.late_arrival_audit(_t(spark, tables_dir).order_lines)
+
+
+def redelivery_corrections(spark, tables_dir):
+    return ingest.redelivery_corrections(_t(spark, tables_dir).order_lines)
