@@ -20,6 +20,22 @@ from starmart.session import checkpoint_dir
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the row position in its low 33 bits
 
 
+# Rows per range partition when numbering: small enough for one task to sort
+# in memory, large enough to keep the partition count (and the offsets table)
+# modest.
+ROWS_PER_PARTITION = 4_000_000
+
+
+def _range_partitions(spark, rows: int) -> int:
+    """At least the session's shuffle partitions, more as the input grows.
+
+    Adaptive execution can merge small range partitions but never splits
+    large ones, so the count is sized from the input's row count.
+    """
+    default = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(default, -(-rows // ROWS_PER_PARTITION))
+
+
 def with_dense_key(df: DataFrame, key: str, order_by: list[Column],
                    start_after: Column | int = 0,
                    num_partitions: int | None = None) -> DataFrame:
@@ -31,12 +47,12 @@ def with_dense_key(df: DataFrame, key: str, order_by: list[Column],
     """
     spark = df.sparkSession
     checkpoint_dir(spark)
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     # Sampling the range bounds and writing the checkpoint both read the
     # input; keeping it for their duration computes its lineage (joins,
     # aggregations) once. A lost block is recomputed from that lineage.
     source = df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        n = num_partitions or _range_partitions(spark, source.count())
         ranged = (source.repartitionByRange(n, *order_by)
                   .sortWithinPartitions(*order_by)
                   .withColumn("_row_id", F.monotonically_increasing_id())
