@@ -56,3 +56,20 @@ def test_empty_warehouse_is_typed(spark, scratch_dir):
     tables = warehouse.read_published(spark, root)
     assert all(df.count() == 0 for df in tables.values())
     assert tables["fact_orders"].schema["sales"].dataType.simpleString() == "decimal(12,4)"
+
+
+def test_refresh_jobs_round_trip(spark, scratch_dir):
+    from fixtures import sorted_rows
+    from starmart.sources.tables import TableFolder
+    t = TableFolder(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    wh = (t.wh_fact, t.wh_customer, t.wh_product, t.wh_calendar)
+    for job, datasets in ((loads.report_suite, loads.report_datasets(*wh)),
+                          (loads.dashboard_refresh, loads.dashboard_datasets(*wh, as_of="2025-06-30"))):
+        out = os.path.join(scratch_dir, job.__name__)
+        args = (spark, *wh, out) if job is loads.report_suite else (spark, *wh, out, "2025-06-30")
+        counts = {r[0]: r[1] for r in job(*args).collect()}
+        assert set(counts) == set(datasets)
+        for name, df in datasets.items():
+            back = spark.read.parquet(os.path.join(out, name))
+            assert counts[name] == df.count()
+            assert sorted_rows(back.collect()) == sorted_rows(df.collect()), name
