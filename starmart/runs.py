@@ -11,6 +11,9 @@ the dashboard's defaults.
 from __future__ import annotations
 
 import datetime as dt
+from contextlib import contextmanager
+
+from pyspark import StorageLevel
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -402,27 +405,33 @@ def dashboard_refresh(spark, tables_dir, out_dir: str | None = None,
 
 # --- incremental merges ----------------------------------------------------
 
+@contextmanager
 def _arrivals(spark, tables_dir, cutoff):
+    """(lines before ``cutoff``, lines from it on), parsed once for the whole run."""
     staged = ingest.cleanse_order_lines(_t(spark, tables_dir).order_lines, keep=("received_at",))
-    return incremental.split_by_arrival(staged, cutoff)
+    staged = staged.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield incremental.split_by_arrival(staged, cutoff)
+    finally:
+        staged.unpersist()
 
 
 def customer_dim_merge(spark, tables_dir, cutoff: str = DEFAULT_CUTOFF,
                        store_path: str | None = None):
-    before, after = _arrivals(spark, tables_dir, cutoff)
     store = VersionedTable(spark, store_path or scratch_path(spark, "dim_customer"))
-    store.write(incremental.merge_customers(None, before))
-    store.write(incremental.merge_customers(store.read(), after))
+    with _arrivals(spark, tables_dir, cutoff) as (before, after):
+        store.write(incremental.merge_customers(None, before))
+        store.write(incremental.merge_customers(store.read(), after))
     return store.read()
 
 
 def product_history_merge(spark, tables_dir, cutoff: str = DEFAULT_CUTOFF,
                           store_path: str | None = None):
-    before, after = _arrivals(spark, tables_dir, cutoff)
     store = incremental.HistoryStore(spark, store_path or scratch_path(spark, "product_history"))
-    store.write(incremental.build_history(before))
-    merged, _ = incremental.merge_product_history(store.read(), after)
-    store.write(merged)
+    with _arrivals(spark, tables_dir, cutoff) as (before, after):
+        store.write(incremental.build_history(before))
+        merged, _ = incremental.merge_product_history(store.read(), after)
+        store.write(merged)
     return store.read().versions
 
 
@@ -430,7 +439,12 @@ def fact_incremental_append(spark, tables_dir, cutoff: str = DEFAULT_CUTOFF,
                             store_path: str | None = None):
     """Initial load of lines before ``cutoff``, then an increment; returns the fact table."""
     base = store_path or scratch_path(spark, "star")
-    before, after = _arrivals(spark, tables_dir, cutoff)
+    with _arrivals(spark, tables_dir, cutoff) as (before, after):
+        _load_then_append(spark, base, before, after)
+    return VersionedTable(spark, base + "/fact_orders").read()
+
+
+def _load_then_append(spark, base, before, after):
     customers = VersionedTable(spark, base + "/dim_customer")
     facts = VersionedTable(spark, base + "/fact_orders")
     history_store = incremental.HistoryStore(spark, base + "/product_history")
@@ -449,7 +463,6 @@ def fact_incremental_append(spark, tables_dir, cutoff: str = DEFAULT_CUTOFF,
                                         new_history.versions, affected, customers.read(),
                                         after)
     facts.write(appended)
-    return facts.read()
 
 
 # --- streaming -------------------------------------------------------------
