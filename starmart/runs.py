@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.plans import dashboard, history, incremental, ingest, loads, quality, reports, star
 from starmart.session import scratch_path
-from starmart.sources import warehouse
 from starmart.sources.tables import TableFolder
 from starmart.sources.versioned import VersionedTable
 from starmart.streaming import daily_sales as stream_daily
