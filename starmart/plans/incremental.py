@@ -10,11 +10,15 @@
   (late lines may split, shorten or add versions). Versions keep their key
   when their (product_id, start_date) existed before; new ones get keys
   after the stored maximum.
-* ``append_facts``: facts for the new lines are appended with keys after the
-  stored maximum, and stored facts of products whose history changed are
-  re-pointed to the version now in effect on their order date.
-
-Stored tables are ``VersionedTable``s: each merge writes the next version.
+* ``facts_to_rewrite`` / ``append_facts``: facts for the new lines get keys
+  after the stored maximum, and stored facts of products whose history
+  changed are re-pointed to the version now in effect on their order date.
+  The fact store is partitioned by order month (``MonthlyFacts``), and an
+  increment rewrites only the months it touches; late lines are mostly
+  recent, so the rewrite is a small part of the history.
+
+Dimensions and history are ``VersionedTable``s: each merge writes the next
+version.
 """
 
 from __future__ import annotations
@@ -33,6 +37,7 @@ from starmart.operators.scd2 import (combine_partials, daily_state_partial,
                                      resolve_partials, versions_from_states)
 from starmart.plans import star
 from starmart.plans.sql_helpers import staged_lines_sql
+from starmart.session import checkpoint_dir
 from starmart.schemas import (CUSTOMER_COLUMNS, FACT_SCHEMA, TRACKED_PRODUCT_COLUMNS)
 from starmart.sources.versioned import VersionedTable
 
@@ -138,30 +143,95 @@ def _fact_rows(staged: DataFrame, customers: DataFrame, products: DataFrame) ->
                           if f.name != "fact_key"])
 
 
-def append_facts(stored_facts: DataFrame, old_products: DataFrame, new_products: DataFrame,
-                 affected: DataFrame, customers: DataFrame, staged: DataFrame) -> DataFrame:
-    """Stored facts re-pointed where history changed, plus facts for the new lines.
+MONTH = "order_month"
+
+
+def order_month(date_key_col: F.Column) -> F.Column:
+    """The ``yyyymm`` month of a ``yyyymmdd`` date key (null for a null key)."""
+    return F.floor(date_key_col / 100).cast("int")
 
-    Only facts whose version belongs to an affected product are re-pointed:
-    their product id comes from the old version, their order date from the
-    date key, and the new version from an as-of lookup of those pairs.
+
+def facts_to_rewrite(stored_facts: DataFrame, old_products: DataFrame,
+                     new_products: DataFrame, affected: DataFrame, customers: DataFrame,
+                     staged: DataFrame) -> DataFrame:
+    """The complete new content of every order month an increment touches.
+
+    A month is touched when it receives facts for new lines or holds a stored
+    fact whose version changed. Only facts whose version belongs to an
+    affected product are re-pointed: their product id comes from the old
+    version, their order date from the date key, and the new version from an
+    as-of lookup of those pairs. Rows carry ``order_month``.
     """
+    cols = [f.name for f in FACT_SCHEMA.fields]
     affected_keys = old_products.join(affected, KEY, "left_semi").select("product_key", KEY)
-    moving = stored_facts.join(affected_keys, "product_key")
-    staying = stored_facts.join(affected_keys, "product_key", "left_anti")
-    moving = moving.withColumn(DAY, F.to_date(F.col("date_key").cast("string"), "yyyyMMdd"))
+    moving = (stored_facts.join(affected_keys, "product_key")
+              .withColumn(DAY, F.to_date(F.col("date_key").cast("string"), "yyyyMMdd")))
     remap = asof_pairs(moving.select(KEY, DAY).distinct(), new_products, KEY, DAY,
                        "start_date", ["product_key"], "product_key")
-    repointed = (moving.drop("product_key").join(remap, [KEY, DAY], "left")
-                 .select(*[f.name for f in FACT_SCHEMA.fields]))
+    repointed = (moving.join(remap.withColumnRenamed("product_key", "_new_key"), [KEY, DAY],
+                             "left")
+                 .withColumn("_changed", ~F.col("product_key").eqNullSafe(F.col("_new_key")))
+                 .withColumn("product_key", F.col("_new_key"))
+                 .withColumn(MONTH, order_month(F.col("date_key"))))
     body = _fact_rows(staged, customers, new_products)
     order = ["date_key"] + [f.name for f in FACT_SCHEMA.fields
                             if f.name not in ("fact_key", "date_key")]
     new_facts = with_dense_key(body, "fact_key", [F.col(c).asc_nulls_last() for c in order],
-                               start_after=_max_key(stored_facts, "fact_key"))
+                               start_after=_max_key(stored_facts, "fact_key")
+                               ).withColumn(MONTH, order_month(F.col("date_key")))
+    touched = (repointed.where("_changed").select(MONTH)
+               .unionByName(new_facts.select(MONTH)).distinct())
+
+    def in_touched(df: DataFrame) -> DataFrame:
+        return df.join(touched.withColumnRenamed(MONTH, "_m"),
+                       df[MONTH].eqNullSafe(F.col("_m")), "left_semi")
+
+    staying = (stored_facts.join(affected_keys.select("product_key"), "product_key", "left_anti")
+               .withColumn(MONTH, order_month(F.col("date_key"))))
+    return reduce(DataFrame.unionByName, [in_touched(staying).select(*cols, MONTH),
+                                          in_touched(repointed).select(*cols, MONTH),
+                                          new_facts.select(*cols, MONTH)])
+
+
+def append_facts(stored_facts: DataFrame, old_products: DataFrame, new_products: DataFrame,
+                 affected: DataFrame, customers: DataFrame, staged: DataFrame) -> DataFrame:
+    """The whole fact table after an increment (untouched months plus rewritten ones)."""
     cols = [f.name for f in FACT_SCHEMA.fields]
-    return reduce(DataFrame.unionByName, [staying.select(*cols), repointed.select(*cols),
-                                          new_facts.select(*cols)])
+    rewritten = facts_to_rewrite(stored_facts, old_products, new_products, affected, customers,
+                                 staged)
+    months = rewritten.select(F.col(MONTH).alias("_m")).distinct()
+    kept = stored_facts.withColumn(MONTH, order_month(F.col("date_key")))
+    kept = kept.join(months, kept[MONTH].eqNullSafe(F.col("_m")), "left_anti")
+    return kept.select(*cols).unionByName(rewritten.select(*cols))
+
+
+class MonthlyFacts:
+    """A fact table stored as Parquet partitioned by order month.
+
+    Writes rebalance rows by month, so adaptive execution sizes the files:
+    a busy month is split over several, quiet months share few tasks.
+    An increment replaces only the months it touches, through Spark's
+    dynamic partition overwrite; the replacement rows are checkpointed first,
+    because a job may not overwrite files it is still reading. Rerunning an
+    interrupted increment rewrites the same months with the same rows.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+
+    def read(self) -> DataFrame:
+        return self.spark.read.parquet(self.path).select(*[f.name for f in FACT_SCHEMA.fields])
+
+    def write_all(self, facts: DataFrame) -> None:
+        (facts.withColumn(MONTH, order_month(F.col("date_key"))).hint("rebalance", MONTH)
+         .write.partitionBy(MONTH).mode("overwrite").parquet(self.path))
+
+    def replace_months(self, rows: DataFrame) -> None:
+        checkpoint_dir(self.spark)
+        (rows.checkpoint(eager=True).hint("rebalance", MONTH)
+         .write.partitionBy(MONTH).mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").parquet(self.path))
 
 
 def split_by_arrival(staged: DataFrame, cutoff: str) -> tuple[DataFrame, DataFrame]:

@@ -440,28 +440,26 @@ def fact_incremental_append(spark, tables_dir, cutoff: str = DEFAULT_CUTOFF,
     base = store_path or scratch_path(spark, "star")
     with _arrivals(spark, tables_dir, cutoff) as (before, after):
         _load_then_append(spark, base, before, after)
-    return VersionedTable(spark, base + "/fact_orders").read()
+    return incremental.MonthlyFacts(spark, base + "/fact_orders").read()
 
 
 def _load_then_append(spark, base, before, after):
     customers = VersionedTable(spark, base + "/dim_customer")
-    facts = VersionedTable(spark, base + "/fact_orders")
+    facts = incremental.MonthlyFacts(spark, base + "/fact_orders")
     history_store = incremental.HistoryStore(spark, base + "/product_history")
 
     customers.write(incremental.merge_customers(None, before))
     history_store.write(incremental.build_history(before))
-    initial = star.fact_orders(before, customers.read(), history_store.read().versions)
-    facts.write(initial)
+    facts.write_all(star.fact_orders(before, customers.read(), history_store.read().versions))
 
     old_history = history_store.read()
     customers.write(incremental.merge_customers(customers.read(), after))
     merged, affected = incremental.merge_product_history(old_history, after)
     history_store.write(merged)
     new_history = history_store.read()
-    appended = incremental.append_facts(facts.read(), old_history.versions,
-                                        new_history.versions, affected, customers.read(),
-                                        after)
-    facts.write(appended)
+    facts.replace_months(incremental.facts_to_rewrite(
+        facts.read(), old_history.versions, new_history.versions, affected, customers.read(),
+        after))
 
 
 # --- streaming -------------------------------------------------------------

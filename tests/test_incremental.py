@@ -4,6 +4,8 @@ import datetime as dt
 import os
 import random
 
+from pyspark.sql import functions as F
+
 from fixtures import line, raw_lines, sorted_rows
 from starmart.plans import incremental, ingest, star
 from starmart.sources.versioned import VersionedTable
@@ -89,3 +91,29 @@ def test_fact_append_matches_rebuild(spark, scratch_dir):
         full.fact_orders, full.dim_customer, full.dim_product_scd2)
     keys = [r.fact_key for r in appended.collect()]
     assert len(keys) == len(set(keys)) == staged.count()
+
+
+def test_monthly_store_rewrites_only_touched_months(spark, scratch_dir):
+    staged = _feed(spark)
+    before, after = incremental.split_by_arrival(staged, "2024-01-01 00:00:00")
+    customers = incremental.merge_customers(None, before).checkpoint()
+    old = incremental.build_history(before)
+    old = incremental.HistoryState(old.versions.checkpoint(), old.day_buffers.checkpoint())
+    store = incremental.MonthlyFacts(spark, os.path.join(scratch_dir, "facts"))
+    store.write_all(star.fact_orders(before, customers, old.versions))
+    stored = store.read().checkpoint()
+    customers2 = incremental.merge_customers(customers, after).checkpoint()
+    merged, affected = incremental.merge_product_history(old, after)
+    versions2 = merged.versions.checkpoint()
+    rewrite = incremental.facts_to_rewrite(stored, old.versions, versions2, affected, customers2,
+                                           after).checkpoint()
+    whole = incremental.append_facts(stored, old.versions, versions2, affected, customers2, after)
+    months_before = {r[0] for r in stored.select(incremental.order_month(stored.date_key)).distinct().collect()}
+    touched = {r[0] for r in rewrite.select(incremental.MONTH).distinct().collect()}
+    store.replace_months(rewrite)
+    assert sorted_rows(store.read().collect()) == sorted_rows(whole.collect())
+    new_months = {r[0] for r in after.select(
+        incremental.order_month(F.year("order_date") * 10000 + F.month("order_date") * 100
+                                + F.dayofmonth("order_date"))).distinct().collect()}
+    # only months that gain lines, or hold re-pointed facts of the new lines' products, change
+    assert new_months <= touched <= months_before | new_months
