@@ -112,18 +112,30 @@ def merge_product_history(stored: HistoryState, staged: DataFrame) -> tuple[Hist
 
 
 class HistoryStore:
-    """A product history stored as two versioned tables under one folder."""
+    """A product history stored as two versioned tables under one folder.
+
+    Versions and buffers are written under the same version number, and a
+    state counts only once both are committed; a merge interrupted between
+    the two writes is invisible, and rerunning it rewrites that number.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.versions = VersionedTable(spark, f"{path}/versions")
         self.buffers = VersionedTable(spark, f"{path}/day_buffers")
 
+    def _complete(self) -> int | None:
+        done = set(self.versions.committed()) & set(self.buffers.committed())
+        return max(done) if done else None
+
     def read(self) -> HistoryState | None:
-        v = self.versions.read()
-        return None if v is None else HistoryState(v, self.buffers.read())
+        v = self._complete()
+        if v is None:
+            return None
+        return HistoryState(self.versions.read(v), self.buffers.read(v))
 
     def write(self, state: HistoryState) -> None:
-        version = self.versions.write(state.versions)
+        version = (self._complete() or 0) + 1
+        self.versions.write(state.versions, version)
         self.buffers.write(state.day_buffers, version)
 
 

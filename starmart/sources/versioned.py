@@ -22,7 +22,8 @@ class VersionedTable:
         self.spark = spark
         self.path = path
 
-    def _committed(self) -> list[int]:
+    def committed(self) -> list[int]:
+        """Numbers of the committed versions, ascending."""
         out = []
         for name in fs.list_names(self.spark, self.path):
             if name.startswith("v=") and name[2:].isdigit() and fs.exists(
@@ -31,7 +32,7 @@ class VersionedTable:
         return sorted(out)
 
     def latest_version(self, below: int | None = None) -> int | None:
-        versions = [v for v in self._committed() if below is None or v < below]
+        versions = [v for v in self.committed() if below is None or v < below]
         return versions[-1] if versions else None
 
     def version_path(self, version: int) -> str:

@@ -117,3 +117,17 @@ def test_monthly_store_rewrites_only_touched_months(spark, scratch_dir):
                                 + F.dayofmonth("order_date"))).distinct().collect()}
     # only months that gain lines, or hold re-pointed facts of the new lines' products, change
     assert new_months <= touched <= months_before | new_months
+
+
+def test_history_store_ignores_half_written_state(spark, scratch_dir):
+    staged = _feed(spark)
+    before, after = incremental.split_by_arrival(staged, "2024-01-01 00:00:00")
+    store = incremental.HistoryStore(spark, os.path.join(scratch_dir, "hist"))
+    first = incremental.build_history(before)
+    store.write(first)
+    kept = sorted_rows(store.read().versions.collect())
+    merged, _ = incremental.merge_product_history(store.read(), after)
+    store.versions.write(merged.versions, 2)  # the buffers of state 2 never got written
+    assert sorted_rows(store.read().versions.collect()) == kept
+    store.write(merged)  # the rerun completes state 2
+    assert sorted_rows(store.read().versions.collect()) == sorted_rows(merged.versions.collect())
