@@ -1,8 +1,10 @@
-"""Ratios of aggregates, computed in decimal so rounding starts from the exact value.
+"""Ratios of aggregates.
 
-``round`` on a decimal rounds half away from zero. Dividing two decimals of
-scale 4 keeps at least 12 fractional digits, so a later round to one or two
-places sees the exact ratio. A zero or null divisor gives null.
+Rounded ratios are computed in decimal: ``round`` on a decimal rounds half
+away from zero, and dividing two decimals of scale 4 keeps at least 12
+fractional digits, so a round to one or two places starts from the exact
+ratio. Unrounded ratios are divided in double. A zero or null divisor gives
+null.
 """
 
 from __future__ import annotations
@@ -17,8 +19,13 @@ def _ratio(num: Column, den: Column) -> Column:
 
 
 def pct(num: Column, den: Column) -> Column:
-    """Unrounded ``100 * num / den`` as a double; null when den is null or 0."""
-    return _ratio(F.lit(100) * num, den).cast(T.DoubleType())
+    """Unrounded ``100 * num / den`` as a double; null when den is null or 0.
+
+    ``100 * num`` is exact in decimal; the division is done in double, whose
+    result is within an ulp or so of the exact ratio (a decimal quotient
+    would first be cut to 12 places).
+    """
+    return F.try_divide((F.lit(100) * num).cast(T.DoubleType()), den.cast(T.DoubleType()))
 
 
 def pct_rounded(num: Column, den: Column, places: int = 2) -> Column:

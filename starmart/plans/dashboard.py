@@ -287,18 +287,20 @@ def category_rollup(fact: DataFrame, product: DataFrame) -> DataFrame:
     row per sub-category, so this step never touches the facts again.
     """
     leaves = category_tree(fact, product)
-    weighted = F.when(F.col("sales").isNotNull() & F.col("profit").isNotNull(),
-                      F.col("sales").cast("double") * F.col("profit").cast("double"))
-    weight = F.when(F.col("sales").isNotNull() & F.col("profit").isNotNull(),
-                    F.col("sales").cast("double"))
+    both = F.col("sales").isNotNull() & F.col("profit").isNotNull()
+    # Money scaled to whole units of 1/10000 makes every product and sum
+    # exact, so the value does not depend on how rows were partitioned.
+    sales_units = (F.col("sales") * 10000).cast(T.DecimalType(38, 0))
+    profit_units = (F.col("profit") * 10000).cast(T.DecimalType(38, 0))
     parents = leaves.groupBy("category").agg(
         F.sum("sales").cast(DEC).alias("sales"), F.sum("profit").cast(DEC).alias("profit"),
-        F.try_divide(F.sum(weighted), F.sum(weight)).alias("color_value"))
+        F.sum(F.when(both, sales_units * profit_units)).alias("_weighted"),
+        F.sum(F.when(both, sales_units)).alias("_weight"))
+    color = F.try_divide(F.col("_weighted").cast("double"), F.col("_weight").cast("double")) / 10000
     parent_rows = parents.select(
         F.lit("category").alias("level"), "category",
         F.lit(None).cast("string").alias("sub_category"), "sales", "profit",
-        F.when(F.col("color_value").isNotNull() & ~F.isnan("color_value"), F.col("color_value"))
-        .alias("color_value"))
+        color.alias("color_value"))
     leaf_rows = leaves.select(
         F.lit("sub_category").alias("level"), "category", "sub_category", "sales", "profit",
         F.col("profit").cast("double").alias("color_value"))
@@ -318,10 +320,11 @@ FROM leaves
 UNION ALL
 SELECT 'category', category, NULL, CAST(SUM(sales) AS DECIMAL(22,4)),
        CAST(SUM(profit) AS DECIMAL(22,4)),
-       SUM(CASE WHEN sales IS NOT NULL AND profit IS NOT NULL
-                THEN CAST(sales AS DOUBLE) * CAST(profit AS DOUBLE) END)
-       / NULLIF(SUM(CASE WHEN sales IS NOT NULL AND profit IS NOT NULL
-                         THEN CAST(sales AS DOUBLE) END), 0)
+       CAST(SUM(CASE WHEN sales IS NOT NULL AND profit IS NOT NULL
+                     THEN CAST(sales * 10000 AS HUGEINT) * CAST(profit * 10000 AS HUGEINT) END)
+            AS DOUBLE)
+       / NULLIF(CAST(SUM(CASE WHEN sales IS NOT NULL AND profit IS NOT NULL
+                              THEN CAST(sales * 10000 AS HUGEINT) END) AS DOUBLE), 0) / 10000
 FROM leaves GROUP BY category
 """
 
