@@ -12,10 +12,14 @@ from __future__ import annotations
 
 import os
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+
+from pyspark import StorageLevel
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from starmart.operators.rollup import fact_rollup
 from starmart.plans import dashboard, history, quality, reports
 from starmart.plans import star as star_sql
 from starmart.plans.ingest import cleanse_order_lines
@@ -140,19 +144,42 @@ def write_datasets(spark: SparkSession, datasets: dict[str, DataFrame], out_dir:
     return counts.withColumnRenamed("table_name", column)
 
 
+@contextmanager
+def shared_rollups(fact: DataFrame):
+    """Keep the fact roll-ups by product and customer key while a batch of datasets runs.
+
+    Most reports and dashboard datasets start from one of four roll-ups of
+    the fact table (by product or customer key, with or without order ids).
+    Spark's cache matches identical sub-plans, so once these are persisted,
+    every dataset built on the same fact DataFrame reads the cached rows
+    instead of aggregating the whole fact table again.
+    """
+    rollups = [fact_rollup(fact, key, with_orders).persist(StorageLevel.MEMORY_AND_DISK)
+               for key in ("product_key", "customer_key") for with_orders in (False, True)]
+    try:
+        for r in rollups:
+            r.count()
+        yield
+    finally:
+        for r in rollups:
+            r.unpersist()
+
+
 def report_suite(spark: SparkSession, fact: DataFrame, customer: DataFrame,
                  product: DataFrame, calendar: DataFrame, out_dir: str) -> DataFrame:
     """Run the ten reports over one warehouse and write each; returns rows per report."""
-    return write_datasets(spark, report_datasets(fact, customer, product, calendar), out_dir,
-                          column="report")
+    with shared_rollups(fact):
+        return write_datasets(spark, report_datasets(fact, customer, product, calendar),
+                              out_dir, column="report")
 
 
 def dashboard_refresh(spark: SparkSession, fact: DataFrame, customer: DataFrame,
                       product: DataFrame, calendar: DataFrame, out_dir: str,
                       as_of: str | None = None) -> DataFrame:
     """Recompute and write every dashboard dataset; returns rows per dataset."""
-    return write_datasets(spark, dashboard_datasets(fact, customer, product, calendar, as_of),
-                          out_dir)
+    with shared_rollups(fact):
+        return write_datasets(spark, dashboard_datasets(fact, customer, product, calendar,
+                                                        as_of), out_dir)
 
 
 # --- reference SQL ---------------------------------------------------------
