@@ -106,14 +106,14 @@ def approx_overview_kpis(fact: DataFrame, lg_k: int = 16) -> DataFrame:
 # --- calendar-based --------------------------------------------------------
 
 def _dated(fact, calendar, cols):
-    return calendar_join(fact.select("date_key", "order_id", "sales", "profit"),
-                         calendar.select("date_key", *cols))
+    """Facts summed per day, joined to the calendar attributes ``cols``."""
+    return calendar_join(R.fact_rollup(fact, "date_key"), calendar.select("date_key", *cols))
 
 
 def yearly_trend(fact: DataFrame, calendar: DataFrame) -> DataFrame:
     """Sales and profit per year."""
     return (_dated(fact, calendar, ["year"]).groupBy("year")
-            .agg(F.sum("sales").alias("sales"), F.sum("profit").alias("profit"))
+            .agg(_sales(), _profit())
             .orderBy("year"))
 
 
@@ -128,7 +128,7 @@ GROUP BY c.year ORDER BY c.year
 def quarterly_sales(fact: DataFrame, calendar: DataFrame) -> DataFrame:
     """Sales per year and quarter, in time order."""
     return (_dated(fact, calendar, ["year", "quarter"]).groupBy("year", "quarter")
-            .agg(F.sum("sales").alias("sales")).orderBy("year", "quarter"))
+            .agg(_sales()).orderBy("year", "quarter"))
 
 
 QUARTERLY_SALES_SQL = """
@@ -141,7 +141,7 @@ GROUP BY c.year, c.quarter ORDER BY c.year, c.quarter
 def month_seasonality(fact: DataFrame, calendar: DataFrame) -> DataFrame:
     """Sales per calendar month with all years pooled."""
     return (_dated(fact, calendar, ["month_name", "month"]).groupBy("month_name", "month")
-            .agg(F.sum("sales").alias("sales")).orderBy("month"))
+            .agg(_sales()).orderBy("month"))
 
 
 MONTH_SEASONALITY_SQL = """
@@ -158,7 +158,7 @@ def year_quarter_pivot(fact: DataFrame, calendar: DataFrame) -> DataFrame:
     and always yields the same columns.
     """
     piv = (_dated(fact, calendar, ["year", "quarter"]).groupBy("year")
-           .pivot("quarter", [1, 2, 3, 4]).agg(F.sum("sales")))
+           .pivot("quarter", [1, 2, 3, 4]).agg(F.sum("p_sales")))
     return piv.select("year", *[F.col(str(q)).cast(DEC).alias(f"q{q}") for q in (1, 2, 3, 4)]
                       ).orderBy("year")
 

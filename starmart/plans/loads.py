@@ -146,16 +146,17 @@ def write_datasets(spark: SparkSession, datasets: dict[str, DataFrame], out_dir:
 
 @contextmanager
 def shared_rollups(fact: DataFrame):
-    """Keep the fact roll-ups by product and customer key while a batch of datasets runs.
+    """Keep the fact roll-ups by product, customer and date key while a batch runs.
 
-    Most reports and dashboard datasets start from one of four roll-ups of
-    the fact table (by product or customer key, with or without order ids).
+    Most reports and dashboard datasets start from one of six roll-ups of the
+    fact table (by product, customer or date key, with or without order ids).
     Spark's cache matches identical sub-plans, so once these are persisted,
     every dataset built on the same fact DataFrame reads the cached rows
     instead of aggregating the whole fact table again.
     """
     rollups = [fact_rollup(fact, key, with_orders).persist(StorageLevel.MEMORY_AND_DISK)
-               for key in ("product_key", "customer_key") for with_orders in (False, True)]
+               for key in ("product_key", "customer_key", "date_key")
+               for with_orders in (False, True)]
     try:
         for r in rollups:
             r.count()

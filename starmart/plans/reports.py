@@ -63,11 +63,11 @@ def _avg_discount():
 
 def sales_by_year(fact: DataFrame, calendar: DataFrame) -> DataFrame:
     """Yearly sales, profit, margin and distinct orders."""
-    joined = calendar_join(fact.select("date_key", "order_id", "sales", "profit"),
+    joined = calendar_join(R.fact_rollup(fact, "date_key", with_orders=True),
                            calendar.select("date_key", "year"))
     out = joined.groupBy("year").agg(
-        F.sum("sales").alias("total_sales"), F.sum("profit").alias("total_profit"),
-        F.count_distinct("order_id").alias("total_orders"))
+        R.total_sales().alias("total_sales"), R.total_profit().alias("total_profit"),
+        R.distinct_orders().alias("total_orders"))
     return out.select(
         "year", "total_sales", "total_profit",
         pct_rounded(F.col("total_profit"), F.col("total_sales")).alias("profit_margin_pct"),
@@ -198,11 +198,11 @@ def monthly_trend(fact: DataFrame, calendar: DataFrame) -> DataFrame:
     The change is a ``lag`` over the monthly rows: one row per month, so the
     single-partition window is bounded by the date span.
     """
-    joined = calendar_join(fact.select("date_key", "order_id", "sales", "profit"),
+    joined = calendar_join(R.fact_rollup(fact, "date_key", with_orders=True),
                            calendar.select("date_key", "year", "month", "month_name"))
     g = joined.groupBy("year", "month", "month_name").agg(
-        F.sum("sales").alias("total_sales"), F.sum("profit").alias("total_profit"),
-        F.count_distinct("order_id").alias("total_orders"))
+        R.total_sales().alias("total_sales"), R.total_profit().alias("total_profit"),
+        R.distinct_orders().alias("total_orders"))
     w = Window.orderBy("year", "month")
     return (g.withColumn("mom_sales_change",
                          F.col("total_sales") - F.lag("total_sales").over(w))
