@@ -73,3 +73,28 @@ def test_refresh_jobs_round_trip(spark, scratch_dir):
             back = spark.read.parquet(os.path.join(out, name))
             assert counts[name] == df.count()
             assert sorted_rows(back.collect()) == sorted_rows(df.collect()), name
+
+
+def test_command_line_build_checks_and_refusal(spark, scratch_dir, capsys):
+    from starmart.__main__ import main
+    from fixtures import GOLDEN_CSV
+    csv = os.path.join(scratch_dir, "lines.csv")
+    with open(csv, "w", encoding="utf-8") as fh:
+        fh.write(GOLDEN_CSV.replace("order_id,", "row_id,order_id,", 1).replace(
+            "\nO-", "\n0,O-"))
+    root = os.path.join(scratch_dir, "wh")
+    assert main(["build", "--lines", csv, "--format", "csv", "--warehouse", root]) == 0
+    assert main(["checks", "--warehouse", root]) == 0
+    out = capsys.readouterr().out
+    assert out.count("PASS") == 10
+    published = warehouse.published_snapshot(spark, root)
+    # A made-up second copy of every line makes the duplicate check fail.
+    doubled = os.path.join(scratch_dir, "doubled.csv")
+    with open(doubled, "w", encoding="utf-8") as fh:
+        body = open(csv, encoding="utf-8").read().split("\n", 1)[1]
+        fh.write(open(csv, encoding="utf-8").read() + body)
+    assert main(["build", "--lines", doubled, "--format", "csv", "--warehouse", root]) == 1
+    assert warehouse.published_snapshot(spark, root) == published
+    reports_dir = os.path.join(scratch_dir, "reports")
+    assert main(["reports", "--warehouse", root, "--out", reports_dir]) == 0
+    assert os.path.isdir(os.path.join(reports_dir, "sales_by_year"))
