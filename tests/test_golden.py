@@ -48,14 +48,11 @@ def test_calendar_and_customers(golden):
                     (4, "Cy Oz", "Bavaria")]
 
 
-def test_facts_in_file_order(golden):
-    raw, staged, s = golden
-    # Facts carry no line number; pair them with staging through their measures and order.
+def test_fact_keys_and_lookups(golden):
+    _, _, s = golden
+    # Facts carry no line number; each golden line is told apart by order id and sales.
     facts = s.fact_orders.collect()
     assert len(facts) == 8
-    by_line = {}
-    for r in staged.collect():
-        by_line[r.row_id] = r
     keyed = sorted(facts, key=lambda f: f.fact_key)
     assert [f.fact_key for f in keyed] == list(range(1, 9))
     expect = {  # (order_id, sales) -> (customer_key, product_key)
