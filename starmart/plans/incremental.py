@@ -4,12 +4,13 @@
   stored maximum; stored keys never change. Merging the same lines twice
   changes nothing.
 * ``merge_product_history``: the stored history keeps, next to its versions,
-  the mergeable per-day attribute buffers it was built from. New lines add
-  their own buffers; only products that received lines are re-walked, from
-  their combined buffers, so the result equals a full rebuild over all lines
-  (late lines may split, shorten or add versions). Versions keep their key
-  when their (product_id, start_date) existed before; new ones get keys
-  after the stored maximum.
+  the mergeable per-day attribute buffers it was built from, partitioned by
+  order month. New lines add their own buffers; only products that received
+  lines are re-walked, from their combined buffers, so the result equals a
+  full rebuild over all lines (late lines may split, shorten or add
+  versions), and only the buffer months that received lines are rewritten.
+  Versions keep their key when their (product_id, start_date) existed
+  before; new ones get keys after the stored maximum.
 * ``facts_to_rewrite`` / ``append_facts``: facts for the new lines get keys
   after the stored maximum, and stored facts of products whose history
   changed are re-pointed to the version now in effect on their order date.
@@ -42,6 +43,12 @@ from starmart.schemas import (CUSTOMER_COLUMNS, FACT_SCHEMA, TRACKED_PRODUCT_COL
 from starmart.sources.versioned import VersionedTable
 
 KEY, DAY = "product_id", "order_date"
+MONTH = "order_month"
+
+
+def order_month_of_day(day: F.Column) -> F.Column:
+    """The ``yyyymm`` month of a date (null for a null date)."""
+    return (F.year(day) * 100 + F.month(day)).cast("int")
 PRODUCT_COLUMNS = ["product_key", "product_id", *TRACKED_PRODUCT_COLUMNS,
                    "start_date", "end_date", "is_current"]
 
@@ -78,26 +85,58 @@ class HistoryState:
     day_buffers: DataFrame
 
 
+def _buffers(staged: DataFrame) -> DataFrame:
+    # No line count: the versions do not need it, and pure minimums make a
+    # repeated merge of the same lines harmless.
+    return daily_state_partial(staged, KEY, DAY, TRACKED_PRODUCT_COLUMNS, count_col=None)
+
+
+def _resolve(buffers: DataFrame) -> DataFrame:
+    return resolve_partials(buffers, KEY, DAY, TRACKED_PRODUCT_COLUMNS, count_col=None)
+
+
 def build_history(staged: DataFrame) -> HistoryState:
     """History from scratch, keeping the per-day buffers for later merges."""
-    buffers = daily_state_partial(staged, KEY, DAY, TRACKED_PRODUCT_COLUMNS)
-    versions = star.product_versions(resolve_partials(buffers, KEY, DAY,
-                                                      TRACKED_PRODUCT_COLUMNS))
-    return HistoryState(versions, buffers)
+    buffers = _buffers(staged)
+    return HistoryState(star.product_versions(_resolve(buffers)), buffers)
+
+
+@dataclass
+class HistoryMerge:
+    """The result of merging lines into a history.
+
+    ``state`` is the whole new history; ``changed_buffers`` holds the new
+    content of every order month that received lines (with ``order_month``),
+    which is all a stored history needs to rewrite besides its versions.
+    """
+
+    state: HistoryState
+    changed_buffers: DataFrame
+    affected: DataFrame
+
 
+def merge_product_history(stored: HistoryState, staged: DataFrame) -> HistoryMerge:
+    """Merge new lines into a stored history.
 
-def merge_product_history(stored: HistoryState, staged: DataFrame) -> tuple[HistoryState,
-                                                                            DataFrame]:
-    """Merge new lines into a stored history; returns (new state, affected product ids)."""
-    fresh = daily_state_partial(staged, KEY, DAY, TRACKED_PRODUCT_COLUMNS)
+    Only products that received lines are re-walked, from their combined
+    buffers over all days, so the versions equal a full rebuild.
+    """
+    fresh = _buffers(staged)
     affected = fresh.select(KEY).distinct()
     touched = stored.day_buffers.join(affected, KEY, "left_semi")
-    combined = combine_partials(touched.unionByName(fresh), KEY, DAY, TRACKED_PRODUCT_COLUMNS)
+    combined = combine_partials(touched.unionByName(fresh), KEY, DAY, TRACKED_PRODUCT_COLUMNS,
+                                count_col=None)
     buffers = stored.day_buffers.join(affected, KEY, "left_anti").unionByName(combined)
 
-    rewalked = versions_from_states(
-        resolve_partials(combined, KEY, DAY, TRACKED_PRODUCT_COLUMNS), KEY, DAY,
-        TRACKED_PRODUCT_COLUMNS)
+    months = fresh.select(order_month_of_day(F.col(DAY)).alias("_m")).distinct()
+    stored_months = stored.day_buffers.withColumn(MONTH, order_month_of_day(F.col(DAY)))
+    in_months = stored_months.join(months, stored_months[MONTH].eqNullSafe(F.col("_m")),
+                                   "left_semi").drop(MONTH)
+    changed = combine_partials(in_months.unionByName(fresh), KEY, DAY,
+                               TRACKED_PRODUCT_COLUMNS, count_col=None
+                               ).withColumn(MONTH, order_month_of_day(F.col(DAY)))
+
+    rewalked = versions_from_states(_resolve(combined), KEY, DAY, TRACKED_PRODUCT_COLUMNS)
     old_keys = stored.versions.select(KEY, "start_date", "product_key")
     with_old = rewalked.join(old_keys, [KEY, "start_date"], "left")
     kept = with_old.where(F.col("product_key").isNotNull())
@@ -108,35 +147,47 @@ def merge_product_history(stored: HistoryState, staged: DataFrame) -> tuple[Hist
     versions = reduce(DataFrame.unionByName, [
         untouched.select(*PRODUCT_COLUMNS), kept.select(*PRODUCT_COLUMNS),
         new.select(*PRODUCT_COLUMNS)])
-    return HistoryState(versions, buffers), affected
+    return HistoryMerge(HistoryState(versions, buffers), changed, affected)
 
 
 class HistoryStore:
-    """A product history stored as two versioned tables under one folder.
+    """A product history stored as versions plus month-partitioned day buffers.
 
-    Versions and buffers are written under the same version number, and a
-    state counts only once both are committed; a merge interrupted between
-    the two writes is invisible, and rerunning it rewrites that number.
+    A merge first replaces the buffer months that received lines (dynamic
+    partition overwrite), then writes the next version of the versions
+    table. Buffers hold only minimums, so if a merge stops between the two
+    writes, running it again gives the same result.
     """
 
     def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
         self.versions = VersionedTable(spark, f"{path}/versions")
-        self.buffers = VersionedTable(spark, f"{path}/day_buffers")
-
-    def _complete(self) -> int | None:
-        done = set(self.versions.committed()) & set(self.buffers.committed())
-        return max(done) if done else None
+        self.buffers_path = f"{path}/day_buffers"
 
     def read(self) -> HistoryState | None:
-        v = self._complete()
-        if v is None:
+        versions = self.versions.read()
+        if versions is None:
             return None
-        return HistoryState(self.versions.read(v), self.buffers.read(v))
+        buffers = self.spark.read.parquet(self.buffers_path).drop(MONTH)
+        return HistoryState(versions, buffers)
 
     def write(self, state: HistoryState) -> None:
-        version = (self._complete() or 0) + 1
-        self.versions.write(state.versions, version)
-        self.buffers.write(state.day_buffers, version)
+        """Store a whole history (an initial build)."""
+        (state.day_buffers.withColumn(MONTH, order_month_of_day(F.col(DAY)))
+         .hint("rebalance", MONTH).write.partitionBy(MONTH).mode("overwrite")
+         .parquet(self.buffers_path))
+        self.versions.write(state.versions)
+
+    def apply(self, merge: HistoryMerge) -> None:
+        """Store a merge: rewrite the buffer months it changed, then the versions."""
+        checkpoint_dir(self.spark)
+        # Both results read the stored buffers; materialise them before any
+        # buffer month is replaced.
+        versions = merge.state.versions.checkpoint(eager=True)
+        changed = merge.changed_buffers.checkpoint(eager=True)
+        (changed.hint("rebalance", MONTH).write.partitionBy(MONTH).mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").parquet(self.buffers_path))
+        self.versions.write(versions)
 
 
 # --- facts -----------------------------------------------------------------
@@ -155,9 +206,6 @@ def _fact_rows(staged: DataFrame, customers: DataFrame, products: DataFrame) ->
                           if f.name != "fact_key"])
 
 
-MONTH = "order_month"
-
-
 def order_month(date_key_col: F.Column) -> F.Column:
     """The ``yyyymm`` month of a ``yyyymmdd`` date key (null for a null key)."""
     return F.floor(date_key_col / 100).cast("int")

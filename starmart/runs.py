@@ -429,8 +429,7 @@ def product_history_merge(spark, tables_dir, cutoff: str = DEFAULT_CUTOFF,
     store = incremental.HistoryStore(spark, store_path or scratch_path(spark, "product_history"))
     with _arrivals(spark, tables_dir, cutoff) as (before, after):
         store.write(incremental.build_history(before))
-        merged, _ = incremental.merge_product_history(store.read(), after)
-        store.write(merged)
+        store.apply(incremental.merge_product_history(store.read(), after))
     return store.read().versions
 
 
@@ -454,12 +453,12 @@ def _load_then_append(spark, base, before, after):
 
     old_history = history_store.read()
     customers.write(incremental.merge_customers(customers.read(), after))
-    merged, affected = incremental.merge_product_history(old_history, after)
-    history_store.write(merged)
+    merge = incremental.merge_product_history(old_history, after)
+    history_store.apply(merge)
     new_history = history_store.read()
     facts.replace_months(incremental.facts_to_rewrite(
-        facts.read(), old_history.versions, new_history.versions, affected, customers.read(),
-        after))
+        facts.read(), old_history.versions, new_history.versions, merge.affected,
+        customers.read(), after))
 
 
 # --- streaming -------------------------------------------------------------

@@ -41,8 +41,7 @@ def test_history_merge_equals_rebuild(spark, scratch_dir):
     before, after = incremental.split_by_arrival(staged, "2024-01-01 00:00:00")
     store = incremental.HistoryStore(spark, os.path.join(scratch_dir, "hist"))
     store.write(incremental.build_history(before))
-    merged, affected = incremental.merge_product_history(store.read(), after)
-    store.write(merged)
+    store.apply(incremental.merge_product_history(store.read(), after))
     result = store.read().versions
     full = star.dim_product_scd2(staged.drop("received_at"))
     assert _history_rows(result) == _history_rows(full)
@@ -75,10 +74,10 @@ def test_fact_append_matches_rebuild(spark, scratch_dir):
     old = incremental.HistoryState(old.versions.checkpoint(), old.day_buffers.checkpoint())
     facts = star.fact_orders(before, customers, old.versions).checkpoint()
     customers2 = incremental.merge_customers(customers, after).checkpoint()
-    merged, affected = incremental.merge_product_history(old, after)
-    versions2 = merged.versions.checkpoint()
-    appended = incremental.append_facts(facts, old.versions, versions2, affected, customers2,
-                                        after)
+    merge = incremental.merge_product_history(old, after)
+    versions2 = merge.state.versions.checkpoint()
+    appended = incremental.append_facts(facts, old.versions, versions2, merge.affected,
+                                        customers2, after)
 
     def described(f, cust, prod):
         c = {r.customer_key: tuple(r)[1:] for r in cust.collect()}
@@ -103,11 +102,12 @@ def test_monthly_store_rewrites_only_touched_months(spark, scratch_dir):
     store.write_all(star.fact_orders(before, customers, old.versions))
     stored = store.read().checkpoint()
     customers2 = incremental.merge_customers(customers, after).checkpoint()
-    merged, affected = incremental.merge_product_history(old, after)
-    versions2 = merged.versions.checkpoint()
-    rewrite = incremental.facts_to_rewrite(stored, old.versions, versions2, affected, customers2,
-                                           after).checkpoint()
-    whole = incremental.append_facts(stored, old.versions, versions2, affected, customers2, after)
+    merge = incremental.merge_product_history(old, after)
+    versions2 = merge.state.versions.checkpoint()
+    rewrite = incremental.facts_to_rewrite(stored, old.versions, versions2, merge.affected,
+                                           customers2, after).checkpoint()
+    whole = incremental.append_facts(stored, old.versions, versions2, merge.affected,
+                                     customers2, after)
     months_before = {r[0] for r in stored.select(incremental.order_month(stored.date_key)).distinct().collect()}
     touched = {r[0] for r in rewrite.select(incremental.MONTH).distinct().collect()}
     store.replace_months(rewrite)
@@ -119,15 +119,17 @@ def test_monthly_store_rewrites_only_touched_months(spark, scratch_dir):
     assert new_months <= touched <= months_before | new_months
 
 
-def test_history_store_ignores_half_written_state(spark, scratch_dir):
+def test_interrupted_history_merge_can_be_rerun(spark, scratch_dir):
     staged = _feed(spark)
     before, after = incremental.split_by_arrival(staged, "2024-01-01 00:00:00")
     store = incremental.HistoryStore(spark, os.path.join(scratch_dir, "hist"))
-    first = incremental.build_history(before)
-    store.write(first)
+    store.write(incremental.build_history(before))
     kept = sorted_rows(store.read().versions.collect())
-    merged, _ = incremental.merge_product_history(store.read(), after)
-    store.versions.write(merged.versions, 2)  # the buffers of state 2 never got written
+    # The merge stops after replacing the buffer months, before the versions are written.
+    half = incremental.merge_product_history(store.read(), after)
+    (half.changed_buffers.checkpoint().write.partitionBy(incremental.MONTH).mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").parquet(store.buffers_path))
     assert sorted_rows(store.read().versions.collect()) == kept
-    store.write(merged)  # the rerun completes state 2
-    assert sorted_rows(store.read().versions.collect()) == sorted_rows(merged.versions.collect())
+    store.apply(incremental.merge_product_history(store.read(), after))  # the rerun
+    full = star.dim_product_scd2(staged.drop("received_at"))
+    assert _history_rows(store.read().versions) == _history_rows(full)
