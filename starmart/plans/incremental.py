@@ -91,14 +91,15 @@ def _buffers(staged: DataFrame) -> DataFrame:
     return daily_state_partial(staged, KEY, DAY, TRACKED_PRODUCT_COLUMNS, count_col=None)
 
 
-def _resolve(buffers: DataFrame) -> DataFrame:
+def day_states(buffers: DataFrame) -> DataFrame:
+    """Resolved attributes per (product_id, order_date) from stored day buffers."""
     return resolve_partials(buffers, KEY, DAY, TRACKED_PRODUCT_COLUMNS, count_col=None)
 
 
 def build_history(staged: DataFrame) -> HistoryState:
     """History from scratch, keeping the per-day buffers for later merges."""
     buffers = _buffers(staged)
-    return HistoryState(star.product_versions(_resolve(buffers)), buffers)
+    return HistoryState(star.product_versions(day_states(buffers)), buffers)
 
 
 @dataclass
@@ -136,7 +137,7 @@ def merge_product_history(stored: HistoryState, staged: DataFrame) -> HistoryMer
                                TRACKED_PRODUCT_COLUMNS, count_col=None
                                ).withColumn(MONTH, order_month_of_day(F.col(DAY)))
 
-    rewalked = versions_from_states(_resolve(combined), KEY, DAY, TRACKED_PRODUCT_COLUMNS)
+    rewalked = versions_from_states(day_states(combined), KEY, DAY, TRACKED_PRODUCT_COLUMNS)
     old_keys = stored.versions.select(KEY, "start_date", "product_key")
     with_old = rewalked.join(old_keys, [KEY, "start_date"], "left")
     kept = with_old.where(F.col("product_key").isNotNull())

@@ -449,7 +449,9 @@ def _load_then_append(spark, base, before, after):
 
     customers.write(incremental.merge_customers(None, before))
     history_store.write(incremental.build_history(before))
-    facts.write_all(star.fact_orders(before, customers.read(), history_store.read().versions))
+    history = history_store.read()
+    facts.write_all(star.fact_orders(before, customers.read(), history.versions,
+                                     incremental.day_states(history.day_buffers)))
 
     old_history = history_store.read()
     customers.write(incremental.merge_customers(customers.read(), after))
