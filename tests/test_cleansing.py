@@ -71,3 +71,25 @@ def test_upsert_any_split_gives_same_table(spark):
     assert sorted(once.collect()) == sorted(merged.collect())
     assert {r.row_id: r.sales for r in once.collect()} == {1: Decimal("12.0000"),
                                                             2: Decimal("5.0000")}
+
+
+def test_csv_read_by_name_with_extra_columns_and_null_tokens(spark, scratch_dir):
+    import os
+    from starmart.sources.tables import read_raw_csv
+    from starmart.schemas import RAW_TEXT_COLUMNS
+    # A made-up export: reversed columns, an extra column, a quoted comma and an NA token.
+    header = ["note"] + list(reversed(RAW_TEXT_COLUMNS)) + ["row_id"]
+    values = {c: "" for c in RAW_TEXT_COLUMNS}
+    values.update(order_id="O-9", order_date="3/4/2012", product_id="P-9",
+                  product_name='"Desk, ""oak"""', sales='"1,200"', quantity="2",
+                  customer_name="NA", state="")
+    row = ["ignored"] + [values[c] for c in reversed(RAW_TEXT_COLUMNS)] + ["7"]
+    path = os.path.join(scratch_dir, "export.csv")
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write(",".join(header) + "\n" + ",".join(row) + "\n")
+    staged = ingest.cleanse_order_lines(read_raw_csv(spark, path, null_tokens=("NA",)))
+    r = staged.first()
+    assert staged.columns[0] == "row_id" and "note" not in staged.columns
+    assert (r.row_id, r.order_id, r.product_name) == (7, "O-9", 'Desk, "oak"')
+    assert r.order_date == dt.date(2012, 3, 4) and r.sales is None and r.quantity == 2
+    assert r.customer_name is None and r.state is None
