@@ -175,7 +175,7 @@ class HistoryStore:
     def write(self, state: HistoryState) -> None:
         """Store a whole history (an initial build)."""
         (state.day_buffers.withColumn(MONTH, order_month_of_day(F.col(DAY)))
-         .hint("rebalance", MONTH).write.partitionBy(MONTH).mode("overwrite")
+         .hint("rebalance", MONTH).write.partitionBy(MONTH).mode("errorifexists")
          .parquet(self.buffers_path))
         self.versions.write(state.versions)
 
@@ -271,8 +271,9 @@ class MonthlyFacts:
 
     Writes rebalance rows by month, so adaptive execution sizes the files:
     a busy month is split over several, quiet months share few tasks.
-    An increment replaces only the months it touches, through Spark's
-    dynamic partition overwrite; the replacement rows are checkpointed first,
+    The first write needs a new location. An increment replaces only the
+    months it touches, through Spark's dynamic partition overwrite of this
+    store's own month folders; the replacement rows are checkpointed first,
     because a job may not overwrite files it is still reading. Rerunning an
     interrupted increment rewrites the same months with the same rows.
     """
@@ -286,7 +287,7 @@ class MonthlyFacts:
 
     def write_all(self, facts: DataFrame) -> None:
         (facts.withColumn(MONTH, order_month(F.col("date_key"))).hint("rebalance", MONTH)
-         .write.partitionBy(MONTH).mode("overwrite").parquet(self.path))
+         .write.partitionBy(MONTH).mode("errorifexists").parquet(self.path))
 
     def replace_months(self, rows: DataFrame) -> None:
         checkpoint_dir(self.spark)

@@ -10,13 +10,16 @@ identical tables.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark import StorageLevel
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart.operators.rollup import fact_rollup
@@ -126,22 +129,28 @@ def dashboard_datasets(fact: DataFrame, customer: DataFrame, product: DataFrame,
 
 def write_datasets(spark: SparkSession, datasets: dict[str, DataFrame], out_dir: str,
                    column: str = "dataset", parallel_jobs: int = 4) -> DataFrame:
-    """Write each dataset under ``out_dir/<name>``; return rows read back per dataset.
+    """Write each dataset under a new run folder of ``out_dir``; return rows read back.
 
-    The writes are independent Spark jobs; submitting a few at once from
-    driver threads lets the scheduler fill cores that one small job leaves
-    idle. A failed write raises after the others finish.
+    Each run writes ``out_dir/<run>/<name>`` into a folder of its own, so
+    earlier results are never replaced. The writes are independent Spark
+    jobs; submitting a few at once from driver threads lets the scheduler
+    fill cores that one small job leaves idle. A failed write raises after
+    the others finish.
     """
+    run_dir = os.path.join(out_dir, dt.datetime.now(dt.timezone.utc).strftime(
+        "%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8])
+
     def write(item):
         name, df = item
-        df.write.mode("overwrite").parquet(os.path.join(out_dir, name))
+        df.write.mode("errorifexists").parquet(os.path.join(run_dir, name))
 
     with ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:
         for future in [pool.submit(write, item) for item in datasets.items()]:
             future.result()
     counts = warehouse.row_counts(
-        {n: spark.read.parquet(os.path.join(out_dir, n)) for n in datasets})
-    return counts.withColumnRenamed("table_name", column)
+        {n: spark.read.parquet(os.path.join(run_dir, n)) for n in datasets})
+    return counts.withColumnRenamed("table_name", column).withColumn(
+        "path", F.concat(F.lit(run_dir + "/"), F.col(column)))
 
 
 @contextmanager

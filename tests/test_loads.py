@@ -67,12 +67,16 @@ def test_refresh_jobs_round_trip(spark, scratch_dir):
                           (loads.dashboard_refresh, loads.dashboard_datasets(*wh, as_of="2025-06-30"))):
         out = os.path.join(scratch_dir, job.__name__)
         args = (spark, *wh, out) if job is loads.report_suite else (spark, *wh, out, "2025-06-30")
-        counts = {r[0]: r[1] for r in job(*args).collect()}
-        assert set(counts) == set(datasets)
+        written = {r[0]: (r[1], r[2]) for r in job(*args).collect()}
+        assert set(written) == set(datasets)
         for name, df in datasets.items():
-            back = spark.read.parquet(os.path.join(out, name))
-            assert counts[name] == df.count()
+            count, path = written[name]
+            back = spark.read.parquet(path)
+            assert count == df.count()
             assert sorted_rows(back.collect()) == sorted_rows(df.collect()), name
+        # a second run writes a new folder and leaves the first in place
+        again = {r[0]: r[2] for r in job(*args).collect()}
+        assert all(again[n] != written[n][1] and os.path.isdir(written[n][1]) for n in datasets)
 
 
 def test_command_line_build_checks_and_refusal(spark, scratch_dir, capsys):
@@ -97,4 +101,6 @@ def test_command_line_build_checks_and_refusal(spark, scratch_dir, capsys):
     assert warehouse.published_snapshot(spark, root) == published
     reports_dir = os.path.join(scratch_dir, "reports")
     assert main(["reports", "--warehouse", root, "--out", reports_dir]) == 0
-    assert os.path.isdir(os.path.join(reports_dir, "sales_by_year"))
+    runs_written = os.listdir(reports_dir)
+    assert len(runs_written) == 1
+    assert os.path.isdir(os.path.join(reports_dir, runs_written[0], "sales_by_year"))
