@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from itertools import chain
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +21,8 @@ from pyspark.sql import types as T
 
 from starmart.llm.text import arrow_schema, column_bytes
 
-# Distinct words whose ids a worker remembers: about 100 MB at most.
-CACHED_WORDS = 400_000
+# Distinct words whose ids a worker remembers: about 250 MB at most.
+CACHED_WORDS = 1_200_000
 
 
 class WordEncoder:
@@ -36,17 +38,20 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.known: dict[bytes, bytes] = {}
 
-    def encode(self, text: bytes) -> bytes:
-        words = text.split()
-        new = [w for w in set(words) if w not in self.known]
-        if len(self.known) + len(new) > CACHED_WORDS:
+    def encode(self, texts: list[bytes]) -> Iterator[bytes]:
+        """The ids of each text; words new to the worker are encoded in one call."""
+        # The vocabulary ignores case, except in the names of its special tokens.
+        split = [(t if b"<|" in t else t.lower()).split() for t in texts]
+        words = set(chain.from_iterable(split))
+        if len(self.known) > CACHED_WORDS:
             self.known.clear()
-            new = list(set(words))
+        new = [w for w in words if w not in self.known]
         encoded = self.tokenizer.encode_batch_fast([w.decode("utf-8") for w in new],
                                                    add_special_tokens=False)
-        for word, ids in zip(new, encoded):
-            self.known[word] = np.array(ids.ids, "<u4").tobytes()
-        return b"".join(map(self.known.__getitem__, words))
+        for word, found in zip(new, encoded):
+            ids = found.ids
+            self.known[word] = pack(f"<{len(ids)}I", *ids)
+        return (b"".join(map(self.known.__getitem__, t)) for t in split)
 
 
 def piece_lengths(tokens: int, longest: int) -> list[int]:
@@ -78,14 +83,14 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, longest: int = 2048, en
         T.StructField("doc_tokens", T.LongType())])
     end = np.array([end_id], "<u4").tobytes()
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, out = WordEncoder(vocabulary.value), arrow_schema(schema)
         for batch in batches:
             # A few hundred documents at a time keep the ids in flight small.
             for part in (batch.slice(i, 256) for i in range(0, batch.num_rows, 256)):
                 row, start, length, ids, total = [], [], [], [], []
-                for i, text in enumerate(column_bytes(part, "text")):
-                    tokens = encoder.encode(text) + end
+                for i, tokens in enumerate(encoder.encode(column_bytes(part, "text"))):
+                    tokens += end
                     at = 0
                     for n in piece_lengths(len(tokens) // 4, longest):
                         row.append(i)
@@ -97,6 +102,6 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, longest: int = 2048, en
                 yield pa.record_batch([part.column("id").take(pa.array(row)), pa.array(start),
                                        pa.array(length), pa.array(ids), pa.array(total)], schema=out)
 
-    pieces = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(pack, schema)
+    pieces = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(cut, schema)
     return (pieces.withColumn("sequence_id", F.monotonically_increasing_id())
             .withColumn("offset", F.lit(0).cast("long")))
