@@ -11,6 +11,10 @@ as the word. Its weight is its training count less a discount, and the mass so s
 goes to the ways made of vocabulary pieces; these are fitted to distinct words, since
 their task is words not seen before. All probabilities together sum to one.
 
+Frequent words also have a probability for each kind of document, such as its
+language. A text's kind is not told to the model: the probability is summed over all
+kinds, weighted by how common they are.
+
 A piece that begins a word carries the word mark, so pieces never span words and a
 text's probability is the product of its words' and the end mark's. Every distinct
 word of the corpus is therefore counted and scored once, whatever the number of
@@ -34,12 +38,17 @@ from starmart.llm.scratch import stored
 from starmart.llm.text import arrow_schema, column_bytes
 
 WORD_MARK = "▁"
+LN10 = math.log(10)
 # Distinct words that a task counts before it hands them on.
 COUNTED_WORDS = 500_000
 # Words making up at least this share of the corpus are looked up in memory, so there
 # are at most a million; all rarer ones are joined.
 FREQUENT_SHARE = 1e-6
 PIECE_PRIOR = 0.01
+# Words' worth of the overall frequencies mixed into those of each kind.
+KIND_PRIOR = 1000
+# The most common kinds are told apart; all others count as one more.
+KINDS = 8
 
 
 class Pieces:
@@ -128,32 +137,51 @@ def _by_length(words: list[str]) -> Iterator[list[int]]:
         yield from (same[i:i + step] for i in range(0, len(same), step))
 
 
-def count_words(docs: DataFrame) -> DataFrame:
-    """(word, times, train_times) over rows (text, train); words are lower-cased in A-Z."""
+def count_words(docs: DataFrame, kinds: int) -> DataFrame:
+    """(word, times, train_times, kind_0, ...) over rows (text, kind); A-Z are lower-cased.
+
+    ``kind`` numbers the kinds of training documents and is null for the others.
+    """
+    names = [f"kind_{k}" for k in range(kinds)]
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen, train = Counter(), Counter()
+        seen, train = Counter(), [Counter() for _ in names]
 
         def rows() -> pa.RecordBatch:
             words = list(seen)
-            out = pa.record_batch({"word": pa.array(words, pa.binary()).cast(pa.string()),
-                                   "times": pa.array(seen.values(), pa.int64()),
-                                   "train_times": pa.array(map(train.__getitem__, words), pa.int64())})
-            seen.clear()
-            train.clear()
+            out = pa.record_batch([pa.array(words, pa.binary()).cast(pa.string()), pa.array(seen.values(), pa.int64()),
+                                   *[pa.array([c[w] for w in words], pa.int64()) for c in train]],
+                                  names=["word", "times", *names])
+            for counter in (seen, *train):
+                counter.clear()
             return out
 
         for batch in batches:
-            for text, learn in zip(column_bytes(batch, "text"), batch.column("train").to_pylist()):
+            for text, kind in zip(column_bytes(batch, "text"), batch.column("kind").to_pylist()):
                 words = text.lower().split()
                 seen.update(words)
-                if learn:
-                    train.update(words)
+                if kind is not None:
+                    train[kind].update(words)
                 if len(seen) > COUNTED_WORDS:
                     yield rows()
         yield rows()
 
-    return (docs.select("text", "train").mapInArrow(count, "word string, times long, train_times long")
-            .groupBy("word").agg(F.sum("times").alias("times"), F.sum("train_times").alias("train_times")))
+    schema = ", ".join(["word string", "times long", *[f"{n} long" for n in names]])
+    counted = docs.select("text", "kind").mapInArrow(count, schema).groupBy("word").agg(
+        *[F.sum(c).alias(c) for c in ("times", *names)])
+    return counted.withColumn("train_times", sum((F.col(n) for n in names), F.lit(0).cast("long")))
+
+
+def kind_scores(log_p: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Log10 probability of each frequent word in each kind of document.
+
+    ``log_p`` is that in all documents and ``counts`` has a line of training
+    counts per kind. Together the words are as probable in every kind as in all.
+    """
+    p = 10.0 ** log_p
+    share = p / max(p.sum(), 1e-300)
+    by_kind = (counts + KIND_PRIOR * share) / (counts.sum(axis=1, keepdims=True) + KIND_PRIOR)
+    return np.log10(np.maximum(by_kind * p.sum(), 1e-300))
 
 
 def fit_pieces(words: DataFrame, pieces: Pieces, rounds: int) -> np.ndarray:
@@ -185,20 +213,26 @@ def fit_pieces(words: DataFrame, pieces: Pieces, rounds: int) -> np.ndarray:
 
 
 def score_documents(docs: DataFrame, train: Column, model_path: str, rounds: int = 2, id_col: str = "doc_id",
-                    text_col: str = "text") -> DataFrame:
+                    text_col: str = "text", kind_col: str = "lang") -> DataFrame:
     """Log10 probability of every text, learnt from the rows where ``train`` holds.
 
     Returns doc_id, held_out, n_tokens (words and one end mark), n_known (those
     seen in training), train_tokens, base_score (smoothed word frequencies, as a
-    yardstick) and score (the lattice model). A null text is an empty one and
+    yardstick) and score (the lattice model). ``kind_col`` is read in training
+    documents only. A null text is an empty one and
     has just the end mark; a null ``train`` counts as held out. Rows with equal
     ids are scored one by one; other columns are ignored. ``model_path`` names
     a SentencePiece model with byte pieces; it is read here and sent to the tasks.
     """
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"),
+                       F.coalesce(F.col(kind_col).cast("string"), F.lit("")).alias("kind_name"),
                        F.coalesce(train, F.lit(False)).alias("train"))
-    words = stored(count_words(rows), "words")
+    common = rows.where("train").groupBy("kind_name").count().orderBy(F.desc("count"), "kind_name").limit(KINDS).collect()
     ends = rows.where("train").count()
+    kind_sizes = [r["count"] for r in common] + [ends - sum(r["count"] for r in common)]
+    kind = F.when(F.col("train"), F.coalesce(
+        *[F.when(F.col("kind_name") == r.kind_name, F.lit(k)) for k, r in enumerate(common)], F.lit(len(common))))
+    words = stored(count_words(rows.withColumn("kind", kind), len(kind_sizes)), "words")
     all_tokens, train_words, distinct, once, twice = words.agg(
         F.coalesce(F.sum("times"), F.lit(0)), F.coalesce(F.sum("train_times"), F.lit(0)),
         *[F.count_if(c) for c in (F.col("train_times") > 0, F.col("train_times") == 1,
@@ -225,16 +259,22 @@ def score_documents(docs: DataFrame, train: Column, model_path: str, rounds: int
             with np.errstate(divide="ignore"):
                 logs = np.logaddexp(composed + logs, np.log(whole))
             yield pa.record_batch([batch.column("word"), batch.column("times"), batch.column("train_times"),
-                                   pa.array(logs / math.log(10))], names=["word", "times", "train_times", "log_p"])
+                                   pa.array(logs / LN10)], names=["word", "times", "train_times", "log_p"])
 
     scored = stored(words.mapInArrow(score, "word string, times long, train_times long, log_p double").select(
         "word", "times", (F.col("train_times") > 0).cast("long").alias("known"), "log_p",
         (F.log10(F.col("train_times") + 0.1) - base_total).alias("base")), "word_scores")
     often = F.col("times") >= all_tokens * FREQUENT_SHARE
-    frequent = scored.where(often).toArrow()
+    frequent = scored.where(often).join(words.where(often).drop("times", "train_times"), "word").toArrow()
+    columns = {c: frequent.column(c).to_numpy() for c in frequent.column_names if c != "word"}
+    weights = np.array(kind_sizes) / max(1, ends)
+    used = np.flatnonzero(weights) if ends else np.array([len(common)])
+    by_kind = kind_scores(columns["log_p"], np.stack([columns[f"kind_{k}"] for k in used]))
     head = docs.sparkSession.sparkContext.broadcast((
         {w: i for i, w in enumerate(frequent.column("word").cast(pa.binary()).to_pylist())},
-        np.array([[*frequent.column(c).to_numpy(), 0.0] for c in ("known", "base", "log_p")])))
+        # One more word that counts for nothing stands for all rare ones.
+        np.pad(np.stack([columns["known"], columns["base"], *by_kind]), ((0, 0), (0, 1))),
+        np.log10(weights[used]) if ends else np.zeros(1)))
 
     part_schema = T.StructType([
         T.StructField("doc_id", rows.schema["doc_id"].dataType), T.StructField("held_out", T.BooleanType()),
@@ -243,14 +283,15 @@ def score_documents(docs: DataFrame, train: Column, model_path: str, rounds: int
         T.StructField("rare", T.ArrayType(T.StringType()))])
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        places, values = head.value
+        places, values, kinds = head.value
         for batch in batches:
             size, sums, rare = [], [], []
             for text in column_bytes(batch, "text"):
                 tokens = text.lower().split()
                 at = np.fromiter(map(places.get, tokens, repeat(-1)), np.int64, len(tokens))
                 size.append(len(tokens) + 1)
-                sums.append(values[:, at].sum(axis=1))
+                known, base, *by_kind = values[:, at].sum(axis=1)
+                sums.append((known, base, np.logaddexp.reduce((by_kind + kinds) * LN10) / LN10))
                 rare.append([tokens[i] for i in np.flatnonzero(at < 0)])
             sums = np.array(sums).reshape(len(size), 3)
             yield pa.record_batch([
