@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from itertools import islice, repeat
+from itertools import chain, islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -21,12 +21,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starmart.llm.text import arrow_schema
+from starmart.llm.text import arrow_schema, running_hash
 
 WORD = re.compile(r"[^\W_]+")
 WALKS, SAMPLES, PLACES = 6, 8, 3
 ITEMS_PER_PASS = 20_000
 PAIR_BITS = 22
+# Word pairs that a window may share by chance beyond those of the best aligned one.
+PAIR_SLACK = 2
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -48,21 +50,21 @@ def signatures(windows: np.ndarray, seed: int = 5) -> np.ndarray:
     """
     count, n = windows.shape
     steps = n + n // 2
-    padded = np.concatenate([windows, np.full((count, 1), -1, windows.dtype)], axis=1)
-    row, rng, out = np.arange(count), np.random.default_rng([seed, n]), []
-    for walk in range(WALKS):
-        at, seen = np.zeros(count, np.int64), np.empty((count, steps), np.int64)
-        for step in range(steps):
-            word = padded[row, at]
-            seen[:, step] = word
-            move = _mix(word.astype(np.int64) * 8191 + step * WALKS + walk) >> np.uint64(63)
-            at = np.minimum(at + move.astype(np.int64), n)
-        for sample in range(SAMPLES):
-            key = np.full(count, walk * SAMPLES + sample, np.uint64)
-            for place in rng.integers(0, steps, PLACES):
-                key = _mix(key ^ seen[:, place].astype(np.uint64))
-            out.append(key)
-    return np.stack(out, axis=1)
+    words = np.concatenate([windows, np.full((count, 1), -1, windows.dtype)], axis=1).astype(np.int64).ravel()
+    first, at = np.arange(count) * (n + 1), np.zeros((WALKS, count), np.int64)
+    seen = np.empty((steps, WALKS, count), np.uint64)
+    salt = np.arange(steps * WALKS).reshape(steps, WALKS, 1)
+    for step in range(steps):
+        word = words[first + at]
+        seen[step] = word
+        at = np.minimum(at + (_mix(word * 8191 + salt[step]) >> np.uint64(63)).astype(np.int64), n)
+    rng, out = np.random.default_rng([seed, n]), []
+    for sample in range(SAMPLES):
+        key = np.full((WALKS, count), sample, np.uint64) * np.uint64(WALKS) + np.arange(WALKS, dtype=np.uint64)[:, None]
+        for place in rng.integers(0, steps, (PLACES, WALKS)):
+            key = _mix(key ^ seen[place, np.arange(WALKS)])
+        out.append(key)
+    return np.concatenate(out).T
 
 
 def passage_edits(item: np.ndarray, words: np.ndarray) -> tuple[int, int]:
@@ -117,17 +119,36 @@ class ItemIndex:
         start = start[before[np.minimum(start + longest - 1, last)] - before[np.minimum(start, last)]
                       >= min(need.values())]
         padded, found = np.concatenate([words, np.zeros(longest, words.dtype)]), []
+        sums, factors = running_hash(_mix(padded.astype(np.int64) + 1))
         for n, (keys, owner) in self.tables.items():
-            near = start[before[np.minimum(start + n - 1, last)] - before[np.minimum(start, last)] >= need[n]]
-            for part in (near[i:i + 20_000] for i in range(0, len(near), 20_000)):
-                got = signatures(padded[part[:, None] + np.arange(n)]).ravel()
-                low, high = np.searchsorted(keys, got), np.searchsorted(keys, got, side="right")
-                times = high - low
-                hit = np.repeat(low - np.cumsum(times) + times, times) + np.arange(times.sum())
-                at = np.repeat(np.repeat(part, WALKS * SAMPLES), times)
+            shared = before[np.minimum(start + n - 1, last)] - before[np.minimum(start, last)]
+            near, shared = start[shared >= need[n]], shared[shared >= need[n]]
+            if not len(near):
+                continue
+            # Of starts within half an item of each other, try those that share the most pairs.
+            half = near // max(1, n // 2)
+            first = np.flatnonzero(np.diff(half, prepend=-1))
+            most = np.repeat(np.maximum.reduceat(shared, first), np.diff(np.append(first, len(near))))
+            near = near[shared >= most - PAIR_SLACK]
+            # Common passages give the same window again and again: each is hashed once.
+            _, sample, same = np.unique((sums[near + n] - sums[near]) * factors[near], return_index=True, return_inverse=True)
+            order = np.argsort(same, kind="stable")
+            copies, before_copies = np.bincount(same), np.concatenate([[0], np.cumsum(np.bincount(same))])
+            for i in range(0, len(sample), 10_000):
+                got = signatures(padded[near[sample[i:i + 10_000], None] + np.arange(n)])
+                low = np.searchsorted(keys, got)
+                window, which = np.nonzero(keys[np.minimum(low, len(keys) - 1)] == got)
+                lows = low[window, which]
+                times = np.searchsorted(keys, got[window, which], side="right") - lows
+                pair = np.unique(np.stack([np.repeat(window + i, times), owner[
+                    np.repeat(lows - np.cumsum(times) + times, times) + np.arange(times.sum())]], 1), axis=0)
+                times = copies[pair[:, 0]]
+                hit = np.repeat(pair[:, 1], times)
+                at = near[order[np.repeat(before_copies[pair[:, 0]] - np.cumsum(times) + times, times)
+                                + np.arange(times.sum())]]
                 # Starts within half an item of each other lead to the same stretch.
-                found.append(np.unique(np.stack([at // max(1, n // 2) * max(1, n // 2), owner[hit]], 1), axis=0))
-        return np.concatenate(found)
+                found.append(np.unique(np.stack([at // max(1, n // 2) * max(1, n // 2), hit], 1), axis=0))
+        return np.concatenate(found) if found else np.empty((0, 2), np.int64)
 
 
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, max_edit_share: float = 0.2,
@@ -151,11 +172,10 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, max_edit_shar
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             index = shared.value
-            for batch in (b.slice(i, 2_000) for b in batches for i in range(0, b.num_rows, 2_000)):
+            for batch in (b.slice(i, 4_000) for b in batches for i in range(0, b.num_rows, 4_000)):
                 texts = [WORD.findall((t or "").lower()) for t in batch.column("text").to_pylist()]
                 ends = np.cumsum([len(t) for t in texts])
-                words = np.fromiter((k for t in texts for k in map(index.vocabulary.get, t, repeat(0))),
-                                    np.int32, int(ends[-1]) if len(ends) else 0)
+                words = np.fromiter(map(index.vocabulary.get, chain.from_iterable(texts), repeat(0)), np.int32)
                 best: dict[tuple[int, int], int] = {}
                 for start, k in index.proposals(words).tolist():
                     item = index.items[k]

@@ -45,6 +45,7 @@ COUNTED_WORDS = 500_000
 # are at most a million; all rarer ones are joined.
 FREQUENT_SHARE = 1e-6
 PIECE_PRIOR = 0.01
+KEY_BITS = 22
 # Words' worth of the overall frequencies mixed into those of each kind.
 KIND_PRIOR = 1000
 # The most common kinds are told apart; all others count as one more.
@@ -62,10 +63,28 @@ class Pieces:
         usable.sort(key=lambda i: (-model.get_score(i), i))
         self.size = len(usable)
         self.bytes = {int(model.id_to_piece(i)[1:-1], 16): n for n, i in enumerate(usable) if model.is_byte(i)}
-        ids = {model.id_to_piece(i): n for n, i in enumerate(usable) if not model.is_byte(i)}
-        self.longest = max(map(len, ids))
-        # Beginnings of pieces that are no pieces themselves have number -1.
-        self.ids = {p[:k]: -1 for p in ids for k in range(1, len(p))} | ids
+        spelt = sorted((model.id_to_piece(i), n) for n, i in enumerate(usable) if not model.is_byte(i))
+        self.longest = max(len(p) for p, _ in spelt)
+        keys, numbers = [], []
+        for size, same in groupby(sorted(spelt, key=lambda x: len(x[0])), key=lambda x: len(x[0])):
+            same = list(same)
+            *_, last = stretch_hashes([p for p, _ in same], size)
+            keys.append(last[0])
+            numbers += [n for _, n in same]
+        keys = np.concatenate(keys)
+        order = np.argsort(keys)
+        self.keys, self.numbers = keys[order], np.array(numbers, np.int32)[order]
+        self.maybe = np.zeros(1 << KEY_BITS, bool)
+        self.maybe[keys >> np.uint64(64 - KEY_BITS)] = True
+
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        """Piece numbers of hashed strings, -1 for those that are no pieces."""
+        found = np.full(hashes.shape, -1, np.int32)
+        likely = np.nonzero(self.maybe[hashes >> np.uint64(64 - KEY_BITS)])
+        wanted = hashes[likely]
+        at = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
+        found[likely] = np.where(self.keys[at] == wanted, self.numbers[at], -1)
+        return found
 
     def start(self) -> np.ndarray:
         """Log probabilities that fall with a piece's rank."""
@@ -73,6 +92,20 @@ class Pieces:
         return np.log(weight / weight.sum())
 
 
+def stretch_hashes(words: list[str], longest: int) -> Iterator[np.ndarray]:
+    """64-bit hashes of all stretches of 1, 2, ... ``longest`` characters of equally long words.
+
+    Each array has a line per first character and a column per word.
+    """
+    codes = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32)
+    codes = codes.reshape(len(words), -1).T.astype(np.uint64)
+    hashes = np.zeros_like(codes)
+    for size in range(1, longest + 1):
+        hashes = (hashes[:len(codes) - size + 1] + codes[size - 1:] + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
+        hashes ^= hashes >> np.uint64(32)
+        yield hashes * np.uint64(0xD6E8FEB86659FD93)
+
+
 def word_lattices(words: list[str], pieces: Pieces, log_p: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Pieces and log probabilities by (first character, length - 1, word) for equally long words.
 
@@ -80,26 +113,13 @@ def word_lattices(words: list[str], pieces: Pieces, log_p: np.ndarray) -> tuple[
     """
     n, count = len(words[0]), len(words)
     reach = min(pieces.longest, n)
-    at, ids, spelt = [], [], []
-    get = pieces.ids.get
-    for w, word in enumerate(words):
-        for i in range(n):
-            for k in range(i + 1, min(i + reach, n) + 1):
-                piece = get(word[i:k])
-                if piece is None:
-                    break
-                if piece >= 0:
-                    at.append((i * reach + k - i - 1) * count + w)
-                    ids.append(piece)
-            if get(word[i], -1) < 0:
-                spelt.append((i * reach * count + w,
-                              sum(log_p[pieces.bytes[b]] for b in word[i].encode("utf-8"))))
-    piece = np.full(n * reach * count, -1, np.int32)
-    piece[at] = ids
+    piece = np.full((n, reach, count), -1, np.int32)
+    for k, hashes in enumerate(stretch_hashes(words, reach)):
+        piece[:n - k, k] = pieces.find(hashes)
     logs = np.where(piece >= 0, log_p[piece], -np.inf)
-    for place, log in spelt:
-        logs[place] = log
-    return piece.reshape(n, reach, count), logs.reshape(n, reach, count)
+    for i, w in zip(*np.nonzero(piece[:, 0] < 0)):
+        logs[i, 0, w] = sum(log_p[pieces.bytes[b]] for b in words[w][i].encode("utf-8", "surrogatepass"))
+    return piece, logs
 
 
 def forward(logs: np.ndarray) -> np.ndarray:

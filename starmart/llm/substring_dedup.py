@@ -25,30 +25,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart.llm.scratch import stored
-from starmart.llm.text import arrow_schema, column_bytes
-
-BASES = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)
-
+from starmart.llm.text import HASH_BASES, arrow_schema, column_bytes, run_hashes
 
 def word_hashes(words: list[bytes]) -> np.ndarray:
     from xxhash import xxh64_intdigest
     return np.fromiter(map(xxh64_intdigest, words), np.uint64, len(words))
 
 
-def run_hashes(hashes: np.ndarray, length: int, base: int = BASES[0]) -> np.ndarray:
-    """A 64-bit hash of every run of ``length`` words, from the words' hashes."""
-    if len(hashes) < length:
-        return np.empty(0, np.uint64)
-    one = np.ones(1, np.uint64)
-
-    def powers(x: int) -> np.ndarray:
-        return np.cumprod(np.concatenate([one, np.full(len(hashes) - 1, x, np.uint64)]), dtype=np.uint64)
-
-    total = np.concatenate([[np.uint64(0)], np.cumsum(hashes * powers(base), dtype=np.uint64)])
-    back = powers(pow(base, -1, 1 << 64))[:len(hashes) - length + 1]
-    return (total[length:] - total[:-length]) * back
-
-
 def window_names(hashes: np.ndarray, window: int) -> np.ndarray:
     """For every window the smallest hash of the half-length runs inside it."""
     run = (window + 1) // 2
@@ -124,7 +107,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, id_col: str = "d
                 at = np.flatnonzero(np.isin(window_names(hashes, window).view(np.int64), names[i].values.to_numpy()))
                 yield pa.record_batch([
                     batch.column("doc_id").take(pa.array(np.full(len(at), i))),
-                    *[_signed(run_hashes(hashes, window, b)[at]) for b in BASES]],
+                    *[_signed(run_hashes(hashes, window, b)[at]) for b in HASH_BASES]],
                     schema=arrow_schema(window_schema))
 
     window_schema = T.StructType([T.StructField("doc_id", id_type), T.StructField("hash", T.LongType()),

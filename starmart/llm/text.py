@@ -7,9 +7,13 @@ needs no decoding for either.
 
 from __future__ import annotations
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import types as T
 
+# Odd multipliers of two independent rolling hashes.
+HASH_BASES = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)
+
 
 def column_bytes(batch: pa.RecordBatch, name: str) -> list[bytes]:
     """The UTF-8 bytes of a text column; null counts as empty."""
@@ -19,3 +23,20 @@ def column_bytes(batch: pa.RecordBatch, name: str) -> list[bytes]:
 def arrow_schema(fields: T.StructType) -> pa.Schema:
     from pyspark.sql.pandas.types import to_arrow_schema
     return to_arrow_schema(fields)
+
+
+def running_hash(hashes: np.ndarray, base: int = HASH_BASES[0]) -> tuple[np.ndarray, np.ndarray]:
+    """Sums and factors from which any run's hash follows: ``(sums[end] - sums[start]) * factors[start]``."""
+    def powers(x: int) -> np.ndarray:
+        return np.cumprod(np.concatenate([[np.uint64(1)], np.full(len(hashes), x, np.uint64)]), dtype=np.uint64)
+
+    sums = np.concatenate([[np.uint64(0)], np.cumsum(hashes * powers(base)[:-1], dtype=np.uint64)])
+    return sums, powers(pow(base, -1, 1 << 64))
+
+
+def run_hashes(hashes: np.ndarray, length: int, base: int = HASH_BASES[0]) -> np.ndarray:
+    """A 64-bit hash of every run of ``length`` words, from the words' hashes."""
+    if len(hashes) < length:
+        return np.empty(0, np.uint64)
+    sums, factors = running_hash(hashes, base)
+    return (sums[length:] - sums[:-length]) * factors[:len(hashes) - length + 1]
