@@ -23,6 +23,7 @@ from starmart.llm.text import arrow_schema, column_bytes
 
 # Distinct words whose ids a worker remembers: about 250 MB at most.
 CACHED_WORDS = 1_200_000
+WORD_END = "</w>"  # closes the last token of a word in the vocabulary
 
 
 class WordEncoder:
@@ -36,8 +37,47 @@ class WordEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith(WORD_END)]] = True
         self.known: dict[bytes, bytes] = {}
 
+    def learn(self, new: list[bytes]) -> None:
+        """Remember the ids of new words.
+
+        Runs of Latin letters are encoded together as one text and told apart by
+        the word ends in their ids; a full stop, comma or exclamation marks after
+        them stand on their own. All other words are encoded one by one.
+        """
+        stems, plain, others = {}, set(), []
+        for word in new:
+            stem = word.rstrip(b".,!")
+            letters = stem.decode("utf-8").lower()
+            if letters.isalpha() and max(letters) < "\u0250":
+                stems[word] = stem
+                plain.add(stem)
+                if len(stem) < len(word):
+                    others.append(word[len(stem):])
+            else:
+                others.append(word)
+        others = [w for w in set(others) if w not in self.known]
+        for word, found in zip(others, self.tokenizer.encode_batch_fast(
+                [w.decode("utf-8") for w in others], add_special_tokens=False)):
+            ids = found.ids
+            self.known[word] = pack(f"<{len(ids)}I", *ids)
+        plain = list(plain)
+        for part in (plain[i:i + 10_000] for i in range(0, len(plain), 10_000)):
+            ids = np.array(self.tokenizer.encode_batch_fast([b" ".join(part).decode("utf-8")],
+                                                            add_special_tokens=False)[0].ids, "<u4")
+            ends = 4 * (np.flatnonzero(self.ends_word[ids]) + 1)
+            data, start = ids.tobytes(), 0
+            for stem, end in zip(part, ends.tolist(), strict=True):
+                self.known[stem] = data[start:end]
+                start = end
+        for word, stem in stems.items():
+            if len(stem) < len(word):
+                self.known[word] = self.known[stem] + self.known[word[len(stem):]]
+
     def encode(self, texts: list[bytes]) -> Iterator[bytes]:
         """The ids of each text; words new to the worker are encoded in one call."""
         # The vocabulary ignores case, except in the names of its special tokens.
@@ -45,12 +85,7 @@ class WordEncoder:
         words = set(chain.from_iterable(split))
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
-        new = [w for w in words if w not in self.known]
-        encoded = self.tokenizer.encode_batch_fast([w.decode("utf-8") for w in new],
-                                                   add_special_tokens=False)
-        for word, found in zip(new, encoded):
-            ids = found.ids
-            self.known[word] = pack(f"<{len(ids)}I", *ids)
+        self.learn([w for w in words if w not in self.known])
         return (b"".join(map(self.known.__getitem__, t)) for t in split)
 
 
