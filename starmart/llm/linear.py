@@ -136,4 +136,6 @@ def fit_in_one_task(docs: DataFrame, labels: DataFrame, targets: list[Column], m
     fitted = (rows.mapInArrow(hash_rows, "place long, y array<int>, ngrams binary")
               .repartition(1).sortWithinPartitions("place", "ngrams")
               .mapInArrow(train, "model long, weights binary").collect())
+    if not fitted:  # no labelled documents: Spark ran no task
+        return fit([], np.empty((0, width)))
     return [np.frombuffer(m.weights, "<f4").astype(float) for m in sorted(fitted)]
