@@ -36,9 +36,9 @@ def _session() -> SparkSession:
     return spark
 
 
-def _raw(spark: SparkSession, path: str, fmt: str) -> DataFrame:
+def _raw(spark: SparkSession, path: str, fmt: str, multi_line: bool) -> DataFrame:
     if fmt == "csv":
-        return read_raw_csv(spark, path, multi_line=True)
+        return read_raw_csv(spark, path, multi_line=multi_line)
     return spark.read.parquet(path)
 
 
@@ -59,6 +59,8 @@ def main(argv: list[str] | None = None) -> int:
         p = sub.add_parser(name)
         p.add_argument("--lines", required=True, help="raw order lines (folder or file)")
         p.add_argument("--format", choices=["parquet", "csv"], default="parquet")
+        p.add_argument("--multi-line", action="store_true",
+                       help="CSV values may hold line breaks (each file is then read by one task)")
         p.add_argument("--warehouse", required=True, help="warehouse root folder")
     p = sub.add_parser("checks")
     p.add_argument("--warehouse", required=True)
@@ -73,7 +75,7 @@ def main(argv: list[str] | None = None) -> int:
 
     if args.command == "build":
         try:
-            report = loads.star_build_run(spark, _raw(spark, args.lines, args.format),
+            report = loads.star_build_run(spark, _raw(spark, args.lines, args.format, args.multi_line),
                                           args.warehouse)
         except quality.QualityCheckError as failed:
             _print(failed.report)
@@ -81,7 +83,7 @@ def main(argv: list[str] | None = None) -> int:
             return 1
         _print(report)
     elif args.command == "reload":
-        _print(loads.warehouse_reload(spark, _raw(spark, args.lines, args.format),
+        _print(loads.warehouse_reload(spark, _raw(spark, args.lines, args.format, args.multi_line),
                                       args.warehouse))
     elif args.command == "checks":
         report = quality.quality_report(*_published(spark, args.warehouse))

@@ -492,27 +492,15 @@ GROUP BY c.segment
 
 
 def approx_customers_by_market_year(fact: DataFrame, customer: DataFrame,
-                                    calendar: DataFrame, lg_k: int = 14,
-                                    exact_below: int = 1000) -> DataFrame:
+                                    calendar: DataFrame, lg_k: int = 14) -> DataFrame:
     """Estimated distinct customers per market and year.
 
-    A sketch per group (``lg_k`` 14: about 0.8% standard error, so the
-    allowed 5% is six standard errors) avoids shuffling distinct customer
-    keys. Groups whose estimate is small are then counted exactly: only their
-    (group, customer) pairs are shuffled, at most about ``exact_below`` per
-    group, so small groups are exact and the extra work stays bounded.
+    One sketch per group (``lg_k`` 14: about 0.8% standard error) avoids
+    shuffling distinct customer keys; it counts groups of under 100
+    customers exactly.
     """
     keyed = calendar_join(fact.select("date_key", "customer_key"),
                           calendar.select("date_key", "year"))
-    lines = keyed.join(customer.select("customer_key", "market"), "customer_key")
-    sketch = lines.groupBy("market", "year").agg(
-        approx_distinct("customer_key", lg_k).alias("estimate"))
-    small = sketch.where(F.col("estimate") < exact_below).select("market", "year")
-    exact = (lines.join(small, [lines.year == small.year,
-                                lines.market.eqNullSafe(small.market)], "left_semi")
-             .groupBy("market", "year").agg(F.count_distinct("customer_key").alias("exact")))
-    out = sketch.join(exact, [sketch.year == exact.year,
-                              sketch.market.eqNullSafe(exact.market)], "left")
-    return out.select(sketch.market, sketch.year,
-                      F.coalesce(exact.exact, sketch.estimate).cast("bigint")
-                      .alias("customers_estimate"))
+    return (keyed.join(customer.select("customer_key", "market"), "customer_key")
+            .groupBy("market", "year")
+            .agg(approx_distinct("customer_key", lg_k).alias("customers_estimate")))

@@ -33,6 +33,13 @@ def _cleansed(field: T.StructField) -> F.Column:
     return expr.alias(field.name)
 
 
+def with_row_id(raw: DataFrame) -> DataFrame:
+    """Number the lines of an export that has no ``row_id``, in no set order."""
+    if "row_id" in raw.columns:
+        return raw
+    return raw.withColumn("row_id", F.monotonically_increasing_id())
+
+
 def cleanse_order_lines(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed staging rows, one per raw row; columns are found by name.
 
@@ -41,7 +48,7 @@ def cleanse_order_lines(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame
     int, junk becoming null. ``keep`` names extra raw columns to carry along
     unchanged (for example ``source_file`` and ``received_at``).
     """
-    return raw.select(*[_cleansed(f) for f in STAGING_SCHEMA.fields], *keep)
+    return with_row_id(raw).select(*[_cleansed(f) for f in STAGING_SCHEMA.fields], *keep)
 
 
 def normalize_dates(raw: DataFrame) -> DataFrame:
@@ -241,17 +248,17 @@ def redelivery_corrections(raw: DataFrame) -> DataFrame:
 
     Per ``row_id``, the first and the latest delivery (by arrival time, then
     source file) are found with ``min``/``max`` over structs, which aggregate
-    partially before the shuffle. A line is reported when the two differ in
-    sales, profit or quantity (null equal to null). Exact repeats and
+    partially before the shuffle. A line is reported when any two of its
+    deliveries differ in sales, profit or quantity (null equal to null), also
+    when the latest went back to the first figures. Exact repeats and
     unchanged re-deliveries are not corrections.
     """
     staged = cleanse_order_lines(raw, keep=("source_file", "received_at"))
     body = F.struct("received_at", "source_file", "sales", "profit", "quantity")
-    per_line = staged.groupBy("row_id").agg(F.min(body).alias("f"), F.max(body).alias("l"))
-    changed = (~F.col("f.sales").eqNullSafe(F.col("l.sales"))
-               | ~F.col("f.profit").eqNullSafe(F.col("l.profit"))
-               | ~F.col("f.quantity").eqNullSafe(F.col("l.quantity")))
-    return per_line.where(changed).select(
+    figures = F.struct("sales", "profit", "quantity")
+    per_line = staged.groupBy("row_id").agg(F.min(body).alias("f"), F.max(body).alias("l"),
+                                            F.min(figures).alias("low"), F.max(figures).alias("high"))
+    return per_line.where("not low <=> high").select(
         "row_id",
         F.col("f.received_at").alias("first_received_at"),
         F.col("l.received_at").alias("last_received_at"),
@@ -267,12 +274,11 @@ r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY row_id ORDER BY received_at, sou
              ROW_NUMBER() OVER (PARTITION BY row_id ORDER BY received_at DESC, source_file DESC, sales DESC NULLS LAST, profit DESC NULLS LAST, quantity DESC NULLS LAST) AS last_rank
       FROM s),
 f AS (SELECT * FROM r WHERE first_rank = 1),
-l AS (SELECT * FROM r WHERE last_rank = 1)
+l AS (SELECT * FROM r WHERE last_rank = 1),
+c AS (SELECT row_id FROM (SELECT DISTINCT row_id, sales, profit, quantity FROM s) GROUP BY row_id HAVING COUNT(*) > 1)
 SELECT f.row_id, f.received_at AS first_received_at, l.received_at AS last_received_at,
        l.source_file AS last_source_file, f.sales AS first_sales, l.sales AS last_sales,
        f.profit AS first_profit, l.profit AS last_profit, f.quantity AS first_quantity,
        l.quantity AS last_quantity
-FROM f JOIN l USING (row_id)
-WHERE f.sales IS DISTINCT FROM l.sales OR f.profit IS DISTINCT FROM l.profit
-   OR f.quantity IS DISTINCT FROM l.quantity
+FROM f JOIN l USING (row_id) JOIN c USING (row_id)
 """

@@ -28,6 +28,7 @@ from starmart.plans import star as star_sql
 from starmart.plans.ingest import cleanse_order_lines
 from starmart.plans.star import build_star
 from starmart.sources import warehouse
+from starmart.sources.versioned import VersionedTable
 
 REPORT_SCHEMA = T.StructType([
     T.StructField("check_name", T.StringType()),
@@ -118,6 +119,7 @@ def dashboard_datasets(fact: DataFrame, customer: DataFrame, product: DataFrame,
         "scd2_summary": h.scd2_summary(product),
         "version_distribution": h.version_distribution(product),
         "multi_version_products": h.multi_version_products(product),
+        "product_search": h.product_search(product),
         "product_history": h.product_history(product, as_of),
         "version_revenue": h.version_revenue(product, fact),
         "version_monthly_sales": h.version_monthly_sales(fact, product, calendar),
@@ -202,3 +204,19 @@ UNION ALL SELECT 'dim_customer', COUNT(*) FROM customers
 UNION ALL SELECT 'dim_product_scd2', COUNT(*) FROM versions
 UNION ALL SELECT 'fact_orders', COUNT(*) FROM staged
 """
+
+
+def publish_products(raw: DataFrame, table: VersionedTable, load_date: dt.date) -> None:
+    """Publish the product dimension as known at the end of ``load_date``.
+
+    Each date is a version of its own, so earlier publications stay as they were.
+    """
+    arrived = F.to_timestamp_ntz(F.col("received_at").cast("string"))
+    midnight = F.to_timestamp_ntz(F.lit(f"{load_date + dt.timedelta(days=1)} 00:00:00"))
+    staged = cleanse_order_lines(raw.where(arrived < midnight))
+    table.write(star_sql.dim_product_scd2(staged), int(load_date.strftime("%Y%m%d")))
+
+
+def products_published_on(table: VersionedTable, load_date: dt.date) -> DataFrame:
+    """The product dimension that was published on ``load_date``."""
+    return table.read(int(load_date.strftime("%Y%m%d")))

@@ -398,3 +398,48 @@ SELECT product_name, start_date, end_date, is_current
 FROM wh_product WHERE product_id = 'SKU-00000000'
 ORDER BY start_date NULLS LAST
 """
+
+
+def like_for_like_category_sales(fact: DataFrame, product: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Yearly sales and profit by the category products had when sold and by today's.
+
+    Today's category is that of the product's current version (of several, the
+    latest start); without one it is null. Facts are summed per product version
+    and year before any product attribute is looked up.
+    """
+    sums = (calendar_join(fact.select("date_key", "product_key", "sales", "profit"),
+                          calendar.select("date_key", "year"))
+            .groupBy("year", "product_key").agg(F.sum("sales").alias("sales"), F.sum("profit").alias("profit")))
+    current = (product.where("is_current").groupBy("product_id")
+               .agg(F.max(F.struct("start_date", "product_key", "category", "sub_category")).alias("now")))
+    sold = (sums.join(product.select("product_key", "product_id", "category", "sub_category"), "product_key")
+            .join(current, "product_id", "left"))
+    zero = F.lit(0).cast("decimal(22,4)")
+    senses = F.array(
+        F.struct("category", "sub_category", F.col("sales").alias("sales_as_sold"), F.col("profit").alias("profit_as_sold"),
+                 F.lit(None).cast("decimal(22,4)").alias("sales_today"), F.lit(None).cast("decimal(22,4)").alias("profit_today")),
+        F.struct(F.col("now.category").alias("category"), F.col("now.sub_category").alias("sub_category"),
+                 F.lit(None).cast("decimal(22,4)").alias("sales_as_sold"), F.lit(None).cast("decimal(22,4)").alias("profit_as_sold"),
+                 F.col("sales").alias("sales_today"), F.col("profit").alias("profit_today")))
+    figures = ["sales_as_sold", "profit_as_sold", "sales_today", "profit_today"]
+    return (sold.select("year", F.explode(senses).alias("s")).select("year", "s.*")
+            .groupBy("year", "category", "sub_category")
+            .agg(*[F.coalesce(F.sum(c).cast("decimal(22,4)"), zero).alias(c) for c in figures]))
+
+
+LIKE_FOR_LIKE_CATEGORY_SALES_SQL = """
+WITH now AS (SELECT product_id, category, sub_category FROM (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY product_id ORDER BY start_date DESC NULLS LAST, product_key DESC) AS n
+  FROM wh_product WHERE is_current) WHERE n = 1),
+f AS (SELECT d.year, p.category, p.sub_category, now.category AS category_now,
+             now.sub_category AS sub_category_now, f.sales, f.profit
+      FROM wh_fact f JOIN wh_product p ON f.product_key = p.product_key
+      JOIN wh_calendar d ON f.date_key = d.date_key LEFT JOIN now ON p.product_id = now.product_id),
+b AS (SELECT year, category, sub_category, sales AS s, profit AS p, NULL AS st, NULL AS pt FROM f
+      UNION ALL SELECT year, category_now, sub_category_now, NULL, NULL, sales, profit FROM f)
+SELECT year, category, sub_category, CAST(COALESCE(SUM(s), 0) AS DECIMAL(22,4)) AS sales_as_sold,
+       CAST(COALESCE(SUM(p), 0) AS DECIMAL(22,4)) AS profit_as_sold,
+       CAST(COALESCE(SUM(st), 0) AS DECIMAL(22,4)) AS sales_today,
+       CAST(COALESCE(SUM(pt), 0) AS DECIMAL(22,4)) AS profit_today
+FROM b GROUP BY ALL
+"""

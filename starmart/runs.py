@@ -12,13 +12,16 @@ from __future__ import annotations
 
 import datetime as dt
 from contextlib import contextmanager
+from decimal import Decimal
 
 from pyspark import StorageLevel
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmart.plans import dashboard, history, incremental, ingest, loads, quality, reports, star
 from starmart.session import scratch_path
+from starmart.sources import warehouse
 from starmart.sources.tables import TableFolder
 from starmart.sources.versioned import VersionedTable
 from starmart.streaming import daily_sales as stream_daily
@@ -54,15 +57,33 @@ def raw_order_ingest(spark, tables_dir):
     return _staged(spark, tables_dir)
 
 
-def order_line_quarantine(spark, tables_dir):
-    _, quarantined = ingest.split_for_quarantine(_t(spark, tables_dir).order_lines)
-    return quarantined
+def order_line_quarantine(spark, tables_dir, out_dir: str | None = None):
+    """Write accepted lines to staging and rejected ones beside it; returns the rejected."""
+    folder = out_dir or scratch_path(spark, "quarantine")
+    accepted, quarantined = ingest.split_for_quarantine(_t(spark, tables_dir).order_lines)
+    accepted.write.parquet(f"{folder}/accepted")
+    quarantined.write.parquet(f"{folder}/quarantined")
+    return spark.read.parquet(f"{folder}/quarantined")
 
 
-def order_line_upsert(spark, tables_dir):
+def order_line_upsert(spark, tables_dir, table_path: str | None = None,
+                      cutoffs: tuple[str, ...] = (DEFAULT_CUTOFF,)):
+    """Merge the feed into a stored staging table, a batch up to each cut-off; returns the table."""
     raw = _t(spark, tables_dir).order_lines
     staged = ingest.cleanse_order_lines(raw, keep=("source_file", "received_at"))
-    return ingest.latest_deliveries(staged)
+    table = VersionedTable(spark, table_path or scratch_path(spark, "order-lines"))
+    arrived = F.to_timestamp_ntz(F.col("received_at").cast("string"))
+    edges = [None, *[F.to_timestamp_ntz(F.lit(c)) for c in sorted(cutoffs)], None]
+    for after, until in zip(edges, edges[1:]):
+        batch = staged
+        if after is not None:
+            batch = batch.where(arrived >= after)
+        if until is not None:
+            batch = batch.where(F.coalesce(arrived < until, F.lit(after is None)))
+        stored = table.read()
+        table.write(ingest.latest_deliveries(batch) if stored is None
+                    else ingest.merge_deliveries(stored, batch))
+    return table.read()
 
 
 # --- star build ------------------------------------------------------------
@@ -496,3 +517,38 @@ def late_arrival_audit(spark, tables_dir):
 
 def redelivery_corrections(spark, tables_dir):
     return ingest.redelivery_corrections(_t(spark, tables_dir).order_lines)
+
+
+# --- questions across loads and categories ----------------------------------
+
+SALES_BY_PRODUCT_QUESTION = """
+SELECT p.product_id, COUNT(*) AS lines, CAST(SUM(f.sales) AS DECIMAL(22,4)) AS sales
+FROM fact_orders f JOIN dim_date d ON f.date_key = d.date_key
+JOIN dim_customer c ON f.customer_key = c.customer_key
+JOIN dim_product_scd2 p ON f.product_key = p.product_key
+WHERE d.full_date >= :since AND c.segment = :segment AND f.discount >= :discount
+GROUP BY p.product_id
+"""
+
+
+def warehouse_sql(spark, tables_dir, query: str = SALES_BY_PRODUCT_QUESTION, args: dict | None = None):
+    """Answer a SQL question on the warehouse; by default sales per product for given arguments."""
+    fact, customer, product, calendar = _wh(_t(spark, tables_dir))
+    tables = {"fact_orders": fact, "dim_customer": customer, "dim_product_scd2": product, "dim_date": calendar}
+    defaults = {"since": dt.date(2023, 1, 1), "segment": "Business", "discount": Decimal("0.2")}
+    return warehouse.query(spark, tables, query, defaults if args is None else args)
+
+
+def product_history_as_of(spark, tables_dir, load_date: str = "2022-12-31",
+                          load_dates: tuple[str, ...] = ("2021-12-31", "2022-12-31", "2023-12-31"),
+                          table_path: str | None = None):
+    """Publish the product dimension on every load date; returns the one of ``load_date``."""
+    table = VersionedTable(spark, table_path or scratch_path(spark, "product-publications"))
+    for day in load_dates:
+        loads.publish_products(_t(spark, tables_dir).order_lines, table, dt.date.fromisoformat(day))
+    return loads.products_published_on(table, dt.date.fromisoformat(load_date))
+
+
+def like_for_like_category_sales(spark, tables_dir):
+    fact, _, product, calendar = _wh(_t(spark, tables_dir))
+    return reports.like_for_like_category_sales(fact, product, calendar)

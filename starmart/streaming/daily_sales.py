@@ -42,7 +42,8 @@ def _upsert_into(table: VersionedTable):
             else:
                 merged = previous.join(batch.select("order_date"), "order_date",
                                        "left_anti").unionByName(batch)
-            table.write(merged.coalesce(1), version)
+            # One small file per version; the totals keep their own partitions until then.
+            table.write(merged.repartition(1), version)
         finally:
             batch.unpersist()
     return upsert

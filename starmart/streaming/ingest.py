@@ -19,18 +19,19 @@ from pyspark.sql.streaming import StreamingQuery
 from starmart.plans.ingest import cleanse_order_lines
 from starmart.plans.sql_helpers import staged_lines_sql
 
+# Files in one micro-batch, so that a backlog is not read in one piece.
+FILES_PER_TRIGGER = 1_000
+
 
 def read_order_line_stream(spark: SparkSession, folder: str, schema: T.StructType,
-                           pattern: str = "*", max_files_per_trigger: int | None = None,
+                           pattern: str = "*", max_files_per_trigger: int = FILES_PER_TRIGGER,
                            ) -> DataFrame:
     """A streaming DataFrame over the Parquet files in ``folder`` matching ``pattern``.
 
     Files are taken oldest first, so lines are processed in arrival order.
     """
     reader = (spark.readStream.schema(schema).option("basePath", folder)
-              .option("latestFirst", False))
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+              .option("latestFirst", False).option("maxFilesPerTrigger", max_files_per_trigger))
     return reader.parquet(os.path.join(folder, pattern))
 
 
@@ -49,7 +50,7 @@ def start_staging_ingest(raw_stream: DataFrame, staging_path: str, checkpoint_pa
 
 def ingest_available(spark: SparkSession, folder: str, pattern: str, schema: T.StructType,
                      staging_path: str, checkpoint_path: str,
-                     max_files_per_trigger: int | None = None) -> DataFrame:
+                     max_files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Process every file available now, then return the staging table."""
     stream = read_order_line_stream(spark, folder, schema, pattern, max_files_per_trigger)
     query = start_staging_ingest(stream, staging_path, checkpoint_path)

@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from fixtures import data_root
 from starmart import runs
 
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct",

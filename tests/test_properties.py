@@ -7,8 +7,7 @@ import re
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from conftest import data_root
-from fixtures import line, raw_lines, sorted_rows
+from fixtures import data_root, line, raw_lines, sorted_rows
 from starmart.plans import ingest, star
 from starmart.sources.tables import TableFolder
 

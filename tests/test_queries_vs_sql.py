@@ -40,7 +40,7 @@ def test_every_case_found():
 
 @pytest.mark.parametrize("name,sql,folder", CASES, ids=[f"{c[0]}-{c[2]}" for c in CASES])
 def test_matches_reference_sql(spark, name, sql, folder):
-    from conftest import data_root
+    from fixtures import data_root
     import os
     tables = os.path.join(data_root(), folder)
     assert_same(getattr(runs, name)(spark, tables), duck(tables), sql)
