@@ -274,8 +274,8 @@ class MonthlyFacts:
     The first write needs a new location. An increment replaces only the
     months it touches, through Spark's dynamic partition overwrite of this
     store's own month folders; the replacement rows are checkpointed first,
-    because a job may not overwrite files it is still reading. Rerunning an
-    interrupted increment rewrites the same months with the same rows.
+    because a job may not overwrite files it is still reading. Apply each
+    increment once: a rerun adds its lines again, since equal lines are legal.
     """
 
     def __init__(self, spark: SparkSession, path: str):
