@@ -110,19 +110,19 @@ class ItemIndex:
         if not self.tables or not len(words):
             return np.empty((0, 2), np.int64)
         known = self.pairs[_pairs(words)] & (words[:-1] > 0) & (words[1:] > 0)
-        before = np.concatenate([[0], np.cumsum(known)])
-        last = len(before) - 1
+        longest = max(self.tables)
+        before = np.concatenate([[0], np.cumsum(known, dtype=np.int32)])
+        before = np.pad(before, (0, longest), mode="edge")
         # Each edit, and each word that it shifts out of the window, breaks few pairs.
         need = {n: n - 1 - 3 * self.limit(n) for n in self.tables}
-        start = np.arange(len(words))
-        longest = max(self.tables)
-        start = start[before[np.minimum(start + longest - 1, last)] - before[np.minimum(start, last)]
-                      >= min(need.values())]
+        start = np.flatnonzero(before[longest - 1:][:len(words)] - before[:len(words)] >= min(need.values()))
+        earlier = before[start]
         padded, found = np.concatenate([words, np.zeros(longest, words.dtype)]), []
         sums, factors = running_hash(_mix(padded.astype(np.int64) + 1))
         for n, (keys, owner) in self.tables.items():
-            shared = before[np.minimum(start + n - 1, last)] - before[np.minimum(start, last)]
-            near, shared = start[shared >= need[n]], shared[shared >= need[n]]
+            shared = before[start + (n - 1)] - earlier
+            enough = np.flatnonzero(shared >= need[n])
+            near, shared = start[enough], shared[enough]
             if not len(near):
                 continue
             # Of starts within half an item of each other, try those that share the most pairs.

@@ -7,6 +7,8 @@ needs no decoding for either.
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import types as T
@@ -25,13 +27,17 @@ def arrow_schema(fields: T.StructType) -> pa.Schema:
     return to_arrow_schema(fields)
 
 
+@lru_cache(maxsize=128)
+def _powers(base: int, bits: int) -> np.ndarray:
+    """The first ``2 ** bits`` powers of ``base``, and one more."""
+    return np.cumprod(np.concatenate([[np.uint64(1)], np.full(1 << bits, base, np.uint64)]), dtype=np.uint64)
+
+
 def running_hash(hashes: np.ndarray, base: int = HASH_BASES[0]) -> tuple[np.ndarray, np.ndarray]:
     """Sums and factors from which any run's hash follows: ``(sums[end] - sums[start]) * factors[start]``."""
-    def powers(x: int) -> np.ndarray:
-        return np.cumprod(np.concatenate([[np.uint64(1)], np.full(len(hashes), x, np.uint64)]), dtype=np.uint64)
-
-    sums = np.concatenate([[np.uint64(0)], np.cumsum(hashes * powers(base)[:-1], dtype=np.uint64)])
-    return sums, powers(pow(base, -1, 1 << 64))
+    size, bits = len(hashes), len(hashes).bit_length()
+    sums = np.concatenate([[np.uint64(0)], np.cumsum(hashes * _powers(base, bits)[:size], dtype=np.uint64)])
+    return sums, _powers(pow(base, -1, 1 << 64), bits)[:size + 1]
 
 
 def run_hashes(hashes: np.ndarray, length: int, base: int = HASH_BASES[0]) -> np.ndarray:
