@@ -3,31 +3,29 @@
 * ``merge_customers``: new six-attribute combinations get keys after the
   stored maximum; stored keys never change. Merging the same lines twice
   changes nothing.
-* ``merge_product_history``: the stored history keeps, next to its versions,
-  the mergeable per-day attribute buffers it was built from, partitioned by
-  order month. New lines add their own buffers; only products that received
-  lines are re-walked, from their combined buffers, so the result equals a
-  full rebuild over all lines (late lines may split, shorten or add
-  versions), and only the buffer months that received lines are rewritten.
-  Versions keep their key when their (product_id, start_date) existed
-  before; new ones get keys after the stored maximum.
-* ``facts_to_rewrite`` / ``append_facts``: facts for the new lines get keys
-  after the stored maximum, and stored facts of products whose history
-  changed are re-pointed to the version now in effect on their order date.
-  The fact store is partitioned by order month (``MonthlyFacts``), and an
-  increment rewrites only the months it touches; late lines are mostly
-  recent, so the rewrite is a small part of the history.
-
-Dimensions and history are ``VersionedTable``s: each merge writes the next
-version.
+* ``extend_history``: next to the product versions, the mergeable per-day
+  attribute buffers they were built from are stored by order month. New lines
+  add their own buffers; only products that received lines are re-walked, from
+  their combined buffers, so the result equals a full rebuild over all lines
+  (late lines may split, shorten or add versions), and only the buffer months
+  that received lines are rewritten. Versions keep their key when their
+  (product_id, start_date) existed before; new ones get keys after the stored
+  maximum.
+* ``load_star``: one load of lines into customers, history and facts. New
+  facts get keys after the stored ones, and stored facts are re-pointed where
+  another version is now in effect on their order date. Only the months that
+  hold such facts or receive new ones are read and rewritten.
+
+The tables of a load are published together (``MonthlyTables``) under its load
+id. A load that stopped anywhere can be run again, and a finished one is not
+applied twice.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions import date_key
@@ -40,19 +38,24 @@ from starmart.plans import star
 from starmart.plans.sql_helpers import staged_lines_sql
 from starmart.session import checkpoint_dir
 from starmart.schemas import (CUSTOMER_COLUMNS, FACT_SCHEMA, TRACKED_PRODUCT_COLUMNS)
-from starmart.sources.versioned import VersionedTable
+from starmart.sources.monthly import MONTH, MonthlyTables
 
 KEY, DAY = "product_id", "order_date"
-MONTH = "order_month"
-
-
-def order_month_of_day(day: F.Column) -> F.Column:
-    """The ``yyyymm`` month of a date (null for a null date)."""
-    return (F.year(day) * 100 + F.month(day)).cast("int")
+CUSTOMERS, VERSIONS, DAY_BUFFERS, FACTS = "dim_customer", "dim_product_scd2", "day_buffers", "fact_orders"
 PRODUCT_COLUMNS = ["product_key", "product_id", *TRACKED_PRODUCT_COLUMNS,
                    "start_date", "end_date", "is_current"]
 
 
+def order_month(date_key_col: F.Column) -> F.Column:
+    """The ``yyyymm`` month of a ``yyyymmdd`` date key, 0 without a date."""
+    return F.coalesce(F.floor(date_key_col / 100).cast("int"), F.lit(0))
+
+
+def _months(df: DataFrame) -> list[int]:
+    """The order months in ``df``: a few hundred numbers at most."""
+    return [r[0] for r in df.select(MONTH).distinct().collect()]
+
+
 def _max_key(df: DataFrame, column: str) -> int:
     """The largest existing key (one scalar), 0 for an empty table."""
     value = df.agg(F.max(column)).first()[0]
@@ -72,228 +75,110 @@ def merge_customers(stored: DataFrame | None, staged: DataFrame) -> DataFrame:
     keyed = with_dense_key(new, "customer_key",
                            [F.col(c).asc_nulls_last() for c in CUSTOMER_COLUMNS],
                            start_after=_max_key(stored, "customer_key"))
-    return stored.unionByName(keyed.select("customer_key", *CUSTOMER_COLUMNS))
+    columns = ["customer_key", *CUSTOMER_COLUMNS]
+    return stored.select(*columns).unionByName(keyed.select(*columns))
 
 
 # --- product history -------------------------------------------------------
 
-@dataclass
-class HistoryState:
-    """A product history with the per-day buffers it was derived from."""
-
-    versions: DataFrame
-    day_buffers: DataFrame
+def _combined(buffers: DataFrame) -> DataFrame:
+    merged = combine_partials(buffers, KEY, DAY, TRACKED_PRODUCT_COLUMNS, count_col=None)
+    return merged.withColumn(MONTH, order_month(date_key(F.col(DAY))))
 
 
-def _buffers(staged: DataFrame) -> DataFrame:
-    # No line count: the versions do not need it, and pure minimums make a
-    # repeated merge of the same lines harmless.
-    return daily_state_partial(staged, KEY, DAY, TRACKED_PRODUCT_COLUMNS, count_col=None)
-
-
-def day_states(buffers: DataFrame) -> DataFrame:
-    """Resolved attributes per (product_id, order_date) from stored day buffers."""
+def _day_states(buffers: DataFrame) -> DataFrame:
     return resolve_partials(buffers, KEY, DAY, TRACKED_PRODUCT_COLUMNS, count_col=None)
 
 
-def build_history(staged: DataFrame) -> HistoryState:
-    """History from scratch, keeping the per-day buffers for later merges."""
-    buffers = _buffers(staged)
-    return HistoryState(star.product_versions(day_states(buffers)), buffers)
-
-
-@dataclass
-class HistoryMerge:
-    """The result of merging lines into a history.
+def extend_history(tables: MonthlyTables, staged: DataFrame) -> DataFrame | None:
+    """Merge new lines into the stored product history, or start it.
 
-    ``state`` is the whole new history; ``changed_buffers`` holds the new
-    content of every order month that received lines (with ``order_month``),
-    which is all a stored history needs to rewrite besides its versions.
+    Returns the (product_id, order_date) pairs stored earlier for products that
+    received lines, the only ones whose version may have changed; None at the start.
     """
+    # No line count: the versions need none, and minimums can be merged in any order.
+    fresh = daily_state_partial(staged, KEY, DAY, TRACKED_PRODUCT_COLUMNS, count_col=None)
+    stored, versions = tables.read(DAY_BUFFERS), tables.read(VERSIONS)
+    if stored is None:
+        tables.write(DAY_BUFFERS, _combined(fresh))
+        tables.write(VERSIONS, star.product_versions(_day_states(tables.read(DAY_BUFFERS))))
+        return None
 
-    state: HistoryState
-    changed_buffers: DataFrame
-    affected: DataFrame
-
-
-def merge_product_history(stored: HistoryState, staged: DataFrame) -> HistoryMerge:
-    """Merge new lines into a stored history.
-
-    Only products that received lines are re-walked, from their combined
-    buffers over all days, so the versions equal a full rebuild.
-    """
-    fresh = _buffers(staged)
+    checkpoint_dir(staged.sparkSession)
+    fresh = _combined(fresh).checkpoint()
     affected = fresh.select(KEY).distinct()
-    touched = stored.day_buffers.join(affected, KEY, "left_semi")
-    combined = combine_partials(touched.unionByName(fresh), KEY, DAY, TRACKED_PRODUCT_COLUMNS,
-                                count_col=None)
-    buffers = stored.day_buffers.join(affected, KEY, "left_anti").unionByName(combined)
-
-    months = fresh.select(order_month_of_day(F.col(DAY)).alias("_m")).distinct()
-    stored_months = stored.day_buffers.withColumn(MONTH, order_month_of_day(F.col(DAY)))
-    in_months = stored_months.join(months, stored_months[MONTH].eqNullSafe(F.col("_m")),
-                                   "left_semi").drop(MONTH)
-    changed = combine_partials(in_months.unionByName(fresh), KEY, DAY,
-                               TRACKED_PRODUCT_COLUMNS, count_col=None
-                               ).withColumn(MONTH, order_month_of_day(F.col(DAY)))
-
-    rewalked = versions_from_states(day_states(combined), KEY, DAY, TRACKED_PRODUCT_COLUMNS)
-    old_keys = stored.versions.select(KEY, "start_date", "product_key")
-    with_old = rewalked.join(old_keys, [KEY, "start_date"], "left")
-    kept = with_old.where(F.col("product_key").isNotNull())
+    earlier = stored.join(affected, KEY, "left_semi")
+    rewalked = versions_from_states(_day_states(_combined(earlier.unionByName(fresh))), KEY, DAY,
+                                    TRACKED_PRODUCT_COLUMNS)
+    with_old = rewalked.join(versions.select(KEY, "start_date", "product_key"), [KEY, "start_date"], "left")
     new = with_dense_key(with_old.where(F.col("product_key").isNull()).drop("product_key"),
                          "product_key", [F.col(KEY).asc(), F.col("start_date").asc()],
-                         start_after=_max_key(stored.versions, "product_key"))
-    untouched = stored.versions.join(affected, KEY, "left_anti")
-    versions = reduce(DataFrame.unionByName, [
-        untouched.select(*PRODUCT_COLUMNS), kept.select(*PRODUCT_COLUMNS),
-        new.select(*PRODUCT_COLUMNS)])
-    return HistoryMerge(HistoryState(versions, buffers), changed, affected)
+                         start_after=_max_key(versions, "product_key"))
+    tables.write(VERSIONS, reduce(DataFrame.unionByName, [
+        df.select(*PRODUCT_COLUMNS) for df in (versions.join(affected, KEY, "left_anti"),
+                                               with_old.where(F.col("product_key").isNotNull()), new)]))
+    tables.write(DAY_BUFFERS, _combined(tables.read(DAY_BUFFERS, _months(fresh)).unionByName(fresh)))
+    return earlier.select(KEY, DAY)
 
 
-class HistoryStore:
-    """A product history stored as versions plus month-partitioned day buffers.
+def load_history(tables: MonthlyTables, load_id: str, staged: DataFrame) -> None:
+    """Apply one load of lines to the stored product history, once."""
+    if load_id not in tables.loads:
+        extend_history(tables, staged)
+        tables.publish(load_id)
 
-    A merge first replaces the buffer months that received lines (dynamic
-    partition overwrite), then writes the next version of the versions
-    table. Buffers hold only minimums, so if a merge stops between the two
-    writes, running it again gives the same result.
-    """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.versions = VersionedTable(spark, f"{path}/versions")
-        self.buffers_path = f"{path}/day_buffers"
-
-    def read(self) -> HistoryState | None:
-        versions = self.versions.read()
-        if versions is None:
-            return None
-        buffers = self.spark.read.parquet(self.buffers_path).drop(MONTH)
-        return HistoryState(versions, buffers)
-
-    def write(self, state: HistoryState) -> None:
-        """Store a whole history (an initial build)."""
-        (state.day_buffers.withColumn(MONTH, order_month_of_day(F.col(DAY)))
-         .hint("rebalance", MONTH).write.partitionBy(MONTH).mode("errorifexists")
-         .parquet(self.buffers_path))
-        self.versions.write(state.versions)
-
-    def apply(self, merge: HistoryMerge) -> None:
-        """Store a merge: rewrite the buffer months it changed, then the versions."""
-        checkpoint_dir(self.spark)
-        # Both results read the stored buffers; materialise them before any
-        # buffer month is replaced.
-        versions = merge.state.versions.checkpoint(eager=True)
-        changed = merge.changed_buffers.checkpoint(eager=True)
-        (changed.hint("rebalance", MONTH).write.partitionBy(MONTH).mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").parquet(self.buffers_path))
-        self.versions.write(versions)
+# --- facts -----------------------------------------------------------------
 
+def _version_of_day(pairs: DataFrame, versions: DataFrame) -> DataFrame:
+    return asof_pairs(pairs, versions, KEY, DAY, "start_date", ["product_key"], "product_key")
 
-# --- facts -----------------------------------------------------------------
 
-def _fact_rows(staged: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+def _fact_rows(staged: DataFrame, customers: DataFrame, versions: DataFrame) -> DataFrame:
     """Fact bodies (no fact key) for staged lines against the given dimensions."""
-    pairs = staged.where(F.col(KEY).isNotNull() & F.col(DAY).isNotNull()).select(
-        KEY, DAY).distinct()
-    version_of_day = asof_pairs(pairs, products, KEY, DAY, "start_date", ["product_key"],
-                                "product_key")
+    pairs = staged.where(F.col(KEY).isNotNull() & F.col(DAY).isNotNull()).select(KEY, DAY).distinct()
     lines = (staged.withColumn("date_key", date_key(F.col("order_date")))
              .withColumn("ship_date_key", date_key(F.col("ship_date"))))
     lines = null_safe_lookup(lines, customers, CUSTOMER_COLUMNS, ["customer_key"])
-    lines = lines.join(version_of_day, on=[KEY, DAY], how="left")
+    lines = lines.join(_version_of_day(pairs, versions), on=[KEY, DAY], how="left")
     return lines.select(*[F.col(f.name).cast(f.dataType) for f in FACT_SCHEMA.fields
                           if f.name != "fact_key"])
 
 
-def order_month(date_key_col: F.Column) -> F.Column:
-    """The ``yyyymm`` month of a ``yyyymmdd`` date key (null for a null key)."""
-    return F.floor(date_key_col / 100).cast("int")
-
-
-def facts_to_rewrite(stored_facts: DataFrame, old_products: DataFrame,
-                     new_products: DataFrame, affected: DataFrame, customers: DataFrame,
-                     staged: DataFrame) -> DataFrame:
-    """The complete new content of every order month an increment touches.
-
-    A month is touched when it receives facts for new lines or holds a stored
-    fact whose version changed. Only facts whose version belongs to an
-    affected product are re-pointed: their product id comes from the old
-    version, their order date from the date key, and the new version from an
-    as-of lookup of those pairs. Rows carry ``order_month``.
-    """
-    cols = [f.name for f in FACT_SCHEMA.fields]
-    affected_keys = old_products.join(affected, KEY, "left_semi").select("product_key", KEY)
-    moving = (stored_facts.join(affected_keys, "product_key")
-              .withColumn(DAY, F.to_date(F.col("date_key").cast("string"), "yyyyMMdd")))
-    remap = asof_pairs(moving.select(KEY, DAY).distinct(), new_products, KEY, DAY,
-                       "start_date", ["product_key"], "product_key")
-    repointed = (moving.join(remap.withColumnRenamed("product_key", "_new_key"), [KEY, DAY],
-                             "left")
-                 .withColumn("_changed", ~F.col("product_key").eqNullSafe(F.col("_new_key")))
-                 .withColumn("product_key", F.col("_new_key"))
-                 .withColumn(MONTH, order_month(F.col("date_key"))))
-    body = _fact_rows(staged, customers, new_products)
-    order = ["date_key"] + [f.name for f in FACT_SCHEMA.fields
-                            if f.name not in ("fact_key", "date_key")]
-    new_facts = with_dense_key(body, "fact_key", [F.col(c).asc_nulls_last() for c in order],
-                               start_after=_max_key(stored_facts, "fact_key")
-                               ).withColumn(MONTH, order_month(F.col("date_key")))
-    touched = (repointed.where("_changed").select(MONTH)
-               .unionByName(new_facts.select(MONTH)).distinct())
-
-    def in_touched(df: DataFrame) -> DataFrame:
-        return df.join(touched.withColumnRenamed(MONTH, "_m"),
-                       df[MONTH].eqNullSafe(F.col("_m")), "left_semi")
-
-    staying = (stored_facts.join(affected_keys.select("product_key"), "product_key", "left_anti")
-               .withColumn(MONTH, order_month(F.col("date_key"))))
-    return reduce(DataFrame.unionByName, [in_touched(staying).select(*cols, MONTH),
-                                          in_touched(repointed).select(*cols, MONTH),
-                                          new_facts.select(*cols, MONTH)])
-
-
-def append_facts(stored_facts: DataFrame, old_products: DataFrame, new_products: DataFrame,
-                 affected: DataFrame, customers: DataFrame, staged: DataFrame) -> DataFrame:
-    """The whole fact table after an increment (untouched months plus rewritten ones)."""
-    cols = [f.name for f in FACT_SCHEMA.fields]
-    rewritten = facts_to_rewrite(stored_facts, old_products, new_products, affected, customers,
-                                 staged)
-    months = rewritten.select(F.col(MONTH).alias("_m")).distinct()
-    kept = stored_facts.withColumn(MONTH, order_month(F.col("date_key")))
-    kept = kept.join(months, kept[MONTH].eqNullSafe(F.col("_m")), "left_anti")
-    return kept.select(*cols).unionByName(rewritten.select(*cols))
-
-
-class MonthlyFacts:
-    """A fact table stored as Parquet partitioned by order month.
-
-    Writes rebalance rows by month, so adaptive execution sizes the files:
-    a busy month is split over several, quiet months share few tasks.
-    The first write needs a new location. An increment replaces only the
-    months it touches, through Spark's dynamic partition overwrite of this
-    store's own month folders; the replacement rows are checkpointed first,
-    because a job may not overwrite files it is still reading. Apply each
-    increment once: a rerun adds its lines again, since equal lines are legal.
-    """
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path
-
-    def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.path).select(*[f.name for f in FACT_SCHEMA.fields])
-
-    def write_all(self, facts: DataFrame) -> None:
-        (facts.withColumn(MONTH, order_month(F.col("date_key"))).hint("rebalance", MONTH)
-         .write.partitionBy(MONTH).mode("errorifexists").parquet(self.path))
-
-    def replace_months(self, rows: DataFrame) -> None:
-        checkpoint_dir(self.spark)
-        (rows.checkpoint(eager=True).hint("rebalance", MONTH)
-         .write.partitionBy(MONTH).mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").parquet(self.path))
+def moved_days(pairs: DataFrame, old_versions: DataFrame, new_versions: DataFrame) -> DataFrame:
+    """(product_key, date_key, new_key, order_month) for product days now under another version."""
+    now = _version_of_day(pairs, new_versions).withColumnRenamed("product_key", "new_key")
+    return (_version_of_day(pairs, old_versions).join(now, [KEY, DAY])
+            .where(F.col("product_key") != F.col("new_key"))
+            .select("product_key", date_key(F.col(DAY)).alias("date_key"), "new_key")
+            .withColumn(MONTH, order_month(F.col("date_key"))))
+
+
+def load_star(tables: MonthlyTables, load_id: str, staged: DataFrame) -> None:
+    """Apply one load of lines to the stored customers, product history and facts, once."""
+    if load_id in tables.loads:
+        return
+    checkpoint_dir(staged.sparkSession)
+    facts, old_versions = tables.read(FACTS), tables.read(VERSIONS)
+    tables.write(CUSTOMERS, merge_customers(tables.read(CUSTOMERS), staged))
+    earlier = extend_history(tables, staged)
+    versions = tables.read(VERSIONS)
+
+    columns = [f.name for f in FACT_SCHEMA.fields]
+    order = ["date_key", *[c for c in columns if c not in ("fact_key", "date_key")]]
+    # Stored keys run from 1 without gaps, so their number is also the last one.
+    rows = with_dense_key(_fact_rows(staged, tables.read(CUSTOMERS), versions), "fact_key",
+                          [F.col(c).asc_nulls_last() for c in order],
+                          start_after=facts.count() if facts is not None else 0
+                          ).select(*columns, order_month(F.col("date_key")).alias(MONTH))
+    if facts is not None:
+        moved = moved_days(earlier, old_versions, versions).checkpoint()
+        kept = (tables.read(FACTS, _months(moved.select(MONTH).union(rows.select(MONTH))))
+                .join(moved.drop(MONTH), ["product_key", "date_key"], "left")
+                .withColumn("product_key", F.coalesce("new_key", "product_key")))
+        rows = rows.unionByName(kept.select(*columns, MONTH))
+    tables.write(FACTS, rows)
+    tables.publish(load_id)
 
 
 def split_by_arrival(staged: DataFrame, cutoff: str) -> tuple[DataFrame, DataFrame]:

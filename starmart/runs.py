@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from starmart.plans import dashboard, history, incremental, ingest, loads, quality, reports, star
 from starmart.session import scratch_path
 from starmart.sources import warehouse
+from starmart.sources.monthly import MonthlyTables
 from starmart.sources.tables import TableFolder
 from starmart.sources.versioned import VersionedTable
 from starmart.streaming import daily_sales as stream_daily
@@ -447,41 +448,21 @@ def customer_dim_merge(spark, tables_dir, cutoff: str = DEFAULT_CUTOFF,
 
 def product_history_merge(spark, tables_dir, cutoff: str = DEFAULT_CUTOFF,
                           store_path: str | None = None):
-    store = incremental.HistoryStore(spark, store_path or scratch_path(spark, "product_history"))
+    root = store_path or scratch_path(spark, "product_history")
     with _arrivals(spark, tables_dir, cutoff) as (before, after):
-        store.write(incremental.build_history(before))
-        store.apply(incremental.merge_product_history(store.read(), after))
-    return store.read().versions
+        incremental.load_history(MonthlyTables(spark, root), f"before {cutoff}", before)
+        incremental.load_history(MonthlyTables(spark, root), f"from {cutoff}", after)
+    return MonthlyTables(spark, root).read(incremental.VERSIONS).select(*incremental.PRODUCT_COLUMNS)
 
 
 def fact_incremental_append(spark, tables_dir, cutoff: str = DEFAULT_CUTOFF,
                             store_path: str | None = None):
     """Initial load of lines before ``cutoff``, then an increment; returns the fact table."""
-    base = store_path or scratch_path(spark, "star")
+    root = store_path or scratch_path(spark, "star")
     with _arrivals(spark, tables_dir, cutoff) as (before, after):
-        _load_then_append(spark, base, before, after)
-    return incremental.MonthlyFacts(spark, base + "/fact_orders").read()
-
-
-def _load_then_append(spark, base, before, after):
-    customers = VersionedTable(spark, base + "/dim_customer")
-    facts = incremental.MonthlyFacts(spark, base + "/fact_orders")
-    history_store = incremental.HistoryStore(spark, base + "/product_history")
-
-    customers.write(incremental.merge_customers(None, before))
-    history_store.write(incremental.build_history(before))
-    history = history_store.read()
-    facts.write_all(star.fact_orders(before, customers.read(), history.versions,
-                                     incremental.day_states(history.day_buffers)))
-
-    old_history = history_store.read()
-    customers.write(incremental.merge_customers(customers.read(), after))
-    merge = incremental.merge_product_history(old_history, after)
-    history_store.apply(merge)
-    new_history = history_store.read()
-    facts.replace_months(incremental.facts_to_rewrite(
-        facts.read(), old_history.versions, new_history.versions, merge.affected,
-        customers.read(), after))
+        incremental.load_star(MonthlyTables(spark, root), f"before {cutoff}", before)
+        incremental.load_star(MonthlyTables(spark, root), f"from {cutoff}", after)
+    return MonthlyTables(spark, root).read(incremental.FACTS).drop(incremental.MONTH)
 
 
 # --- streaming -------------------------------------------------------------

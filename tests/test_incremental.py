@@ -4,13 +4,16 @@ import datetime as dt
 import os
 import random
 
-from pyspark.sql import functions as F
+import pytest
 
 from fixtures import line, raw_lines, sorted_rows
 from starmart.plans import incremental, ingest, star
+from starmart.schemas import CUSTOMER_COLUMNS
+from starmart.sources.monthly import MonthlyTables
 from starmart.sources.versioned import VersionedTable
 
 T0 = dt.datetime(2024, 1, 1)
+CUTOFF = "2024-01-01 00:00:00"
 
 
 def _feed(spark):
@@ -38,11 +41,11 @@ def _history_rows(df):
 
 def test_history_merge_equals_rebuild(spark, scratch_dir):
     staged = _feed(spark)
-    before, after = incremental.split_by_arrival(staged, "2024-01-01 00:00:00")
-    store = incremental.HistoryStore(spark, os.path.join(scratch_dir, "hist"))
-    store.write(incremental.build_history(before))
-    store.apply(incremental.merge_product_history(store.read(), after))
-    result = store.read().versions
+    root = os.path.join(scratch_dir, "hist")
+    before, after = incremental.split_by_arrival(staged, CUTOFF)
+    for load_id, lines in (("first", before), ("late", after), ("late", after)):
+        incremental.load_history(MonthlyTables(spark, root), load_id, lines)
+    result = MonthlyTables(spark, root).read(incremental.VERSIONS)
     full = star.dim_product_scd2(staged.drop("received_at"))
     assert _history_rows(result) == _history_rows(full)
     keys = [r.product_key for r in result.collect()]
@@ -66,70 +69,76 @@ def test_customer_merge_keeps_keys_and_is_idempotent(spark, scratch_dir):
     assert sorted_rows(tuple(r)[1:] for r in full.collect()) == sorted_rows(new)
 
 
-def test_fact_append_matches_rebuild(spark, scratch_dir):
-    staged = _feed(spark)
-    before, after = incremental.split_by_arrival(staged, "2024-01-01 00:00:00")
-    customers = incremental.merge_customers(None, before).checkpoint()
-    old = incremental.build_history(before)
-    old = incremental.HistoryState(old.versions.checkpoint(), old.day_buffers.checkpoint())
-    facts = star.fact_orders(before, customers, old.versions).checkpoint()
-    customers2 = incremental.merge_customers(customers, after).checkpoint()
-    merge = incremental.merge_product_history(old, after)
-    versions2 = merge.state.versions.checkpoint()
-    appended = incremental.append_facts(facts, old.versions, versions2, merge.affected,
-                                        customers2, after)
-
-    def described(f, cust, prod):
-        c = {r.customer_key: tuple(r)[1:] for r in cust.collect()}
-        p = {r.product_key: (r.product_id, r.start_date) for r in prod.collect()}
-        return sorted_rows((r.order_id, r.date_key, c.get(r.customer_key), p.get(r.product_key),
-                            str(r.sales)) for r in f.collect())
+def _described(facts, customers, products):
+    """Fact rows with what their keys stand for, so that keys may differ."""
+    c = {r.customer_key: [r[k] for k in CUSTOMER_COLUMNS] for r in customers.collect()}
+    p = {r.product_key: (r.product_id, r.start_date) for r in products.collect()}
+    return sorted_rows((r.order_id, r.date_key, str(c.get(r.customer_key)), p.get(r.product_key),
+                        str(r.sales)) for r in facts.collect())
 
-    full = star.build_star(staged.drop("received_at"))
-    assert described(appended, customers2, versions2) == described(
-        full.fact_orders, full.dim_customer, full.dim_product_scd2)
-    keys = [r.fact_key for r in appended.collect()]
-    assert len(keys) == len(set(keys)) == staged.count()
 
+def _stored(spark, root):
+    tables = MonthlyTables(spark, root)
+    facts = tables.read(incremental.FACTS)
+    keys = sorted(r.fact_key for r in facts.select("fact_key").collect())
+    assert keys == list(range(1, len(keys) + 1))
+    return _described(facts, tables.read(incremental.CUSTOMERS), tables.read(incremental.VERSIONS))
 
-def test_monthly_store_rewrites_only_touched_months(spark, scratch_dir):
-    staged = _feed(spark)
-    before, after = incremental.split_by_arrival(staged, "2024-01-01 00:00:00")
-    customers = incremental.merge_customers(None, before).checkpoint()
-    old = incremental.build_history(before)
-    old = incremental.HistoryState(old.versions.checkpoint(), old.day_buffers.checkpoint())
-    store = incremental.MonthlyFacts(spark, os.path.join(scratch_dir, "facts"))
-    store.write_all(star.fact_orders(before, customers, old.versions))
-    stored = store.read().checkpoint()
-    customers2 = incremental.merge_customers(customers, after).checkpoint()
-    merge = incremental.merge_product_history(old, after)
-    versions2 = merge.state.versions.checkpoint()
-    rewrite = incremental.facts_to_rewrite(stored, old.versions, versions2, merge.affected,
-                                           customers2, after).checkpoint()
-    whole = incremental.append_facts(stored, old.versions, versions2, merge.affected,
-                                     customers2, after)
-    months_before = {r[0] for r in stored.select(incremental.order_month(stored.date_key)).distinct().collect()}
-    touched = {r[0] for r in rewrite.select(incremental.MONTH).distinct().collect()}
-    store.replace_months(rewrite)
-    assert sorted_rows(store.read().collect()) == sorted_rows(whole.collect())
-    new_months = {r[0] for r in after.select(
-        incremental.order_month(F.year("order_date") * 10000 + F.month("order_date") * 100
-                                + F.dayofmonth("order_date"))).distinct().collect()}
-    # only months that gain lines, or hold re-pointed facts of the new lines' products, change
-    assert new_months <= touched <= months_before | new_months
-
-
-def test_interrupted_history_merge_can_be_rerun(spark, scratch_dir):
-    staged = _feed(spark)
-    before, after = incremental.split_by_arrival(staged, "2024-01-01 00:00:00")
-    store = incremental.HistoryStore(spark, os.path.join(scratch_dir, "hist"))
-    store.write(incremental.build_history(before))
-    kept = sorted_rows(store.read().versions.collect())
-    # The merge stops after replacing the buffer months, before the versions are written.
-    half = incremental.merge_product_history(store.read(), after)
-    (half.changed_buffers.checkpoint().write.partitionBy(incremental.MONTH).mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").parquet(store.buffers_path))
-    assert sorted_rows(store.read().versions.collect()) == kept
-    store.apply(incremental.merge_product_history(store.read(), after))  # the rerun
-    full = star.dim_product_scd2(staged.drop("received_at"))
-    assert _history_rows(store.read().versions) == _history_rows(full)
+
+def _rebuilt(staged):
+    full = star.build_star(staged.drop("received_at"))
+    return _described(full.fact_orders, full.dim_customer, full.dim_product_scd2)
+
+
+def test_repeated_load_changes_nothing(spark, scratch_dir):
+    staged, root = _feed(spark), os.path.join(scratch_dir, "star")
+    before, after = incremental.split_by_arrival(staged, CUTOFF)
+    for load_id, lines in (("first", before), ("late", after), ("late", after), ("first", before)):
+        incremental.load_star(MonthlyTables(spark, root), load_id, lines)
+    assert _stored(spark, root) == _rebuilt(staged)
+
+
+@pytest.mark.parametrize("last_write", [incremental.CUSTOMERS, incremental.DAY_BUFFERS, incremental.FACTS])
+def test_load_that_stopped_can_be_rerun(spark, scratch_dir, last_write):
+    staged, root = _feed(spark), os.path.join(scratch_dir, "star")
+    before, after = incremental.split_by_arrival(staged, CUTOFF)
+    incremental.load_star(MonthlyTables(spark, root), "first", before)
+    kept = _stored(spark, root)
+
+    class Stopped(Exception):
+        pass
+
+    class StoppingTables(MonthlyTables):
+        def write(self, table, rows):
+            super().write(table, rows)
+            if table == last_write:
+                raise Stopped
+
+    with pytest.raises(Stopped):
+        incremental.load_star(StoppingTables(spark, root), "late", after)
+    assert _stored(spark, root) == kept
+    incremental.load_star(MonthlyTables(spark, root), "late", after)
+    assert _stored(spark, root) == _rebuilt(staged)
+
+
+def test_empty_loads(spark, scratch_dir):
+    staged, root = _feed(spark), os.path.join(scratch_dir, "star")
+    lines = staged.drop("received_at")
+    for load_id, part in (("none", lines.limit(0)), ("all", lines), ("none again", lines.limit(0))):
+        incremental.load_star(MonthlyTables(spark, root), load_id, part)
+    assert _stored(spark, root) == _rebuilt(staged)
+
+
+def test_only_touched_months_are_read_and_written(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "star")
+    old, new = (ingest.cleanse_order_lines(raw_lines(spark, [
+        line(f"{month}/1/2023", product_id=f"P{month}", product_name="A", order_id=f"O{month}")
+        for month in months])) for months in ((6, 7, 8), (8,)))
+    incremental.load_star(MonthlyTables(spark, root), "first", old)
+    first = MonthlyTables(spark, root).folders[incremental.FACTS]
+    incremental.load_star(MonthlyTables(spark, root), "second", new)
+    tables = MonthlyTables(spark, root)
+    second = tables.folders[incremental.FACTS]
+    assert {m for m in second if second[m] != first.get(m)} == {"202308"}
+    plan = tables.read(incremental.FACTS, [202308])._jdf.queryExecution().executedPlan().toString()
+    assert "order_month" in plan.split("PartitionFilters: [")[1].split("PushedFilters")[0]
