@@ -113,8 +113,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, id_col: str = "d
     window_schema = T.StructType([T.StructField("doc_id", id_type), T.StructField("hash", T.LongType()),
                                   T.StructField("check", T.LongType())])
     runs = stored(held.mapInArrow(windows, window_schema), "windows")
-    index = (runs.groupBy("hash", "check").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-             .where("low < high").select("hash", "check", "low"))
+    # Stored, so that the join deals out both sides anew and can split a window that many documents share.
+    index = stored(runs.groupBy("hash", "check").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+                   .where("low < high").select("hash", "check", "low"), "index")
     found = (runs.join(index, ["hash", "check"]).where(F.col("low") < F.col("doc_id"))
              .groupBy("doc_id").agg(F.collect_set("hash").alias("hashes")))
 
