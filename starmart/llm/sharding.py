@@ -59,8 +59,11 @@ def assign_shards(docs: DataFrame, max_bytes: int, id_col: str = "doc_id",
                                                       F.sum("n_rows").alias("n_rows"))
         fits = ((F.col("shard_bytes") <= max_bytes) | (F.col("n_rows") == 1)
                 | (F.col("depth") == ADDRESS_BITS))
-        leaf = (levels.select("cell", "depth", "prefix").join(sizes, ["depth", "prefix"])
-                .groupBy("cell").agg(F.min(F.when(fits, F.struct("depth", "prefix", "shard_bytes"))).alias("leaf")))
+        # Stored, so that its size is known: a small directory is broadcast, and beside a
+        # large one the rows of a hot cell can be split.
+        leaf = stored(levels.select("cell", "depth", "prefix").join(sizes, ["depth", "prefix"])
+                      .groupBy("cell").agg(F.min(F.when(fits, F.struct("depth", "prefix", "shard_bytes")))
+                                           .alias("leaf")), "directory")
         placed = stored(open_rows.withColumn("cell", _prefix("address", deepest)).join(leaf, "cell")
                         .drop("cell"), "shards")
         settled = placed.where("leaf is not null").select(
