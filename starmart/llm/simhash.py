@@ -168,7 +168,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 2,
     member = classes.join(groups.withColumnRenamed("node", "bits"), "bits")
     smallest = member.groupBy("root").agg(F.min("first").alias("component_id"))
     linked = member.join(smallest, "root").select("bits", "component_id")
-    named = classes.join(linked, "bits", "left").select(
-        "bits", F.coalesce("component_id", "first").alias("component_id"))
+    # Stored, so that the join deals out both sides anew and can split a large group of copies.
+    named = stored(classes.join(linked, "bits", "left").select(
+        "bits", F.coalesce("component_id", "first").alias("component_id")), "named")
     return marked.join(named, "bits").select(
         "doc_id", F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"), "component_id")
