@@ -88,14 +88,19 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, id_col: str = "d
                                    pa.array(names, pa.list_(pa.int64()))], schema=arrow_schema(parsed_schema))
 
     parsed = stored(texts.mapInArrow(parse, parsed_schema), "parsed")
-    firsts = parsed.where(F.col("n_words") >= window).groupBy("whole").agg(F.min("doc_id").alias("first_id"))
+    # The tables that follow are stored before they are joined: the join then deals out both
+    # sides anew and can split what many documents share.
+    firsts = stored(parsed.where(F.col("n_words") >= window).groupBy("whole")
+                    .agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
+                    .where("first_id < last_id").drop("last_id"), "firsts")
     marked = stored(parsed.join(firsts, "whole", "left")
                     .withColumn("copy", F.coalesce(F.col("first_id") < F.col("doc_id"), F.lit(False)))
                     .drop("first_id"), "marked")
 
     # Names that several documents share, gathered again by document.
     named = marked.where("not copy").select("doc_id", F.explode("names").alias("name"))
-    shared = named.groupBy("name").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
+    shared = stored(named.groupBy("name").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+                    .where("low < high").select("name"), "shared")
     suspects = named.join(shared, "name").groupBy("doc_id").agg(F.collect_set("name").alias("names"))
     held = stored(texts.join(suspects, "doc_id"), "suspects")
 
@@ -113,7 +118,6 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, id_col: str = "d
     window_schema = T.StructType([T.StructField("doc_id", id_type), T.StructField("hash", T.LongType()),
                                   T.StructField("check", T.LongType())])
     runs = stored(held.mapInArrow(windows, window_schema), "windows")
-    # Stored, so that the join deals out both sides anew and can split a window that many documents share.
     index = stored(runs.groupBy("hash", "check").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
                    .where("low < high").select("hash", "check", "low"), "index")
     found = (runs.join(index, ["hash", "check"]).where(F.col("low") < F.col("doc_id"))
