@@ -3,7 +3,8 @@
 ``STAGES`` lists the steps in order. Each takes (spark, docs, tables_dir) and returns
 a DataFrame; ``run`` writes every stage's result to shared scratch storage and reads
 it back for the next one, so a lost executor never costs more than one stage. All
-stages but the last return the columns of ``documents``.
+stages but the last return the columns of ``documents``. Ids may be null or repeated:
+what happens to a row is decided by a key that only this row has.
 """
 
 from __future__ import annotations
@@ -17,6 +18,14 @@ from starmart.llm.scratch import stored
 from starmart.sources.tables import TableFolder
 
 
+ROW = "_row"
+
+
+def keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a unique number for every row, stored so that each later read sees the same ones."""
+    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "rows")
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
     send_package(spark)
@@ -25,23 +34,31 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every near-duplicate group."""
+    """Keep the document with the smallest id of every near-duplicate group.
+
+    Of equal ids the first row stays; a null id comes after all others.
+    """
     send_package(spark)
-    groups = simhash.near_duplicates(docs, shingle_words=3, radius=2)
-    first = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi")
+    rows = keyed(docs)
+    ranked = rows.select(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW).alias("rank"), "text")
+    groups = simhash.near_duplicates(ranked, shingle_words=3, radius=2, id_col="rank")
+    first = groups.where(F.col("doc_id") == F.col("component_id")).select(F.col(f"doc_id.{ROW}").alias(ROW))
+    return rows.join(first, ROW, "left_semi").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop the documents that hold a benchmark item."""
     send_package(spark)
-    leaks = decontamination.find_benchmark_passages(docs, TableFolder(spark, tables_dir).table("benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti")
+    rows = keyed(docs)
+    leaks = decontamination.find_benchmark_passages(rows, TableFolder(spark, tables_dir).table("benchmark"), id_col=ROW)
+    return rows.join(leaks.select(F.col("doc_id").alias(ROW)).distinct(), ROW, "left_anti").select(*docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Replace the secrets in every document by a mark; no document is dropped."""
-    return secret_scan.redact_secrets(docs, secret_scan.find_secrets(docs))
+    rows = keyed(docs)
+    secrets = secret_scan.find_secrets(rows, id_col=ROW)
+    return secret_scan.redact_secrets(rows, secrets, id_col=ROW).select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
