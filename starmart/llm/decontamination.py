@@ -27,8 +27,6 @@ WORD = re.compile(r"[^\W_]+")
 WALKS, SAMPLES, PLACES = 6, 8, 3
 ITEMS_PER_PASS = 20_000
 PAIR_BITS = 22
-# Word pairs that a window may share by chance beyond those of the best aligned one.
-PAIR_SLACK = 2
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -120,16 +118,9 @@ class ItemIndex:
         padded, found = np.concatenate([words, np.zeros(longest, words.dtype)]), []
         sums, factors = running_hash(_mix(padded.astype(np.int64) + 1))
         for n, (keys, owner) in self.tables.items():
-            shared = before[start + (n - 1)] - earlier
-            enough = np.flatnonzero(shared >= need[n])
-            near, shared = start[enough], shared[enough]
+            near = start[before[start + (n - 1)] - earlier >= need[n]]
             if not len(near):
                 continue
-            # Of starts within half an item of each other, try those that share the most pairs.
-            half = near // max(1, n // 2)
-            first = np.flatnonzero(np.diff(half, prepend=-1))
-            most = np.repeat(np.maximum.reduceat(shared, first), np.diff(np.append(first, len(near))))
-            near = near[shared >= most - PAIR_SLACK]
             # Common passages give the same window again and again: each is hashed once.
             _, sample, same = np.unique((sums[near + n] - sums[near]) * factors[near], return_index=True, return_inverse=True)
             order = np.argsort(same, kind="stable")
