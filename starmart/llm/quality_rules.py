@@ -3,7 +3,11 @@
 Text measures are summed up in mergeable quantile sketches per language and
 source. A document fails a rule when its measure lies outside the usual range of
 both its source and its language, so that forums, code or legal text are held
-against their own kind. Everything runs in built-in functions.
+against their own kind. The judged documents shape these ranges themselves, so a
+source counts only as far as it has documents enough to tell its kind from an
+outlier, and it can widen its language's range only so far: a source full of junk
+does not make junk usual. What over a quarter of a language's documents have in
+common is usual there. Everything runs in built-in functions.
 """
 
 from __future__ import annotations
@@ -26,6 +30,9 @@ RULES: dict[str, tuple[str, float]] = {
     "repeated_words": ("n_repeat_words / n_words", 0.15),
 }
 SPREAD = 3.0  # quartile distances beyond the quartiles
+# A source's own quartiles weigh 1 - FEW_DOCUMENTS / (its documents), those of its
+# language the rest; up to this many documents, the language's stand alone.
+FEW_DOCUMENTS = 30
 
 
 def text_measures(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -68,14 +75,22 @@ def text_measures(docs: DataFrame, text_col: str = "text") -> DataFrame:
         "_words", "_lines", "_windows", "_sorted", "_starts")
 
 
-def _range(prefix: str) -> list[Column]:
-    """Lowest and highest usual value of each rule from its sketch."""
-    out = []
-    for name, (_, slack) in RULES.items():
-        low, high = (F.kll_sketch_get_quantile_double(f"{prefix}_{name}", F.lit(q)) for q in (0.25, 0.75))
-        margin = SPREAD * (high - low) + slack
-        out.append(F.struct((low - margin).alias("low"), (high + margin).alias("high")).alias(f"{prefix}_{name}"))
-    return out
+def _quartiles(prefix: str) -> list[Column]:
+    """Lower and upper quartile of each rule's measure from its sketch."""
+    return [F.struct(*[F.kll_sketch_get_quantile_double(f"{prefix}_{name}", F.lit(q)).alias(end)
+                       for end, q in (("low", 0.25), ("high", 0.75))]).alias(f"{prefix}_{name}") for name in RULES]
+
+
+def _limits(name: str) -> Column:
+    """Lowest and highest value that passes a rule in a source of ``n_docs`` documents."""
+    slack, own = RULES[name][1], F.greatest(F.lit(0.0), 1 - FEW_DOCUMENTS / F.col("n_docs"))
+    usual = {end: F.col(f"lang_{name}.{end}") for end in ("low", "high")}
+    here = {end: own * F.col(f"source_{name}.{end}") + (1 - own) * usual[end] for end in usual}
+    margin, margin_here = (SPREAD * (q["high"] - q["low"]) + slack for q in (usual, here))
+    low, high = usual["low"] - margin, usual["high"] + margin
+    # A source widens the range by no more than the language's own margin.
+    return F.struct(F.least(low, F.greatest(here["low"] - margin_here, low - margin)).alias("low"),
+                    F.greatest(high, F.least(here["high"] + margin_here, high + margin)).alias("high")).alias(name)
 
 
 def apply_quality_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -95,17 +110,17 @@ def apply_quality_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     measured = rows.where("not base_failed").select(
         "lang", "source", *[F.expr(m).cast("double").alias(name) for name, (m, _) in RULES.items()])
     by_source = stored(measured.groupBy("lang", "source").agg(
-        *[F.kll_sketch_agg_double(name).alias(f"source_{name}") for name in RULES]), "sketches")
+        F.count("*").alias("n_docs"), *[F.kll_sketch_agg_double(name).alias(f"source_{name}") for name in RULES]), "sketches")
     by_lang = by_source.groupBy("lang").agg(
         *[F.kll_merge_agg_double(f"source_{name}").alias(f"lang_{name}") for name in RULES])
-    source_limits = by_source.select(F.col("lang").alias("of_lang"), F.col("source").alias("of_source"),
-                                     *_range("source"))
-    lang_limits = by_lang.select(F.col("lang").alias("for_lang"), *_range("lang"))
-    limits = source_limits.join(lang_limits, F.col("of_lang").eqNullSafe(F.col("for_lang")))
+    of_source = by_source.select(F.col("lang").alias("of_lang"), F.col("source").alias("of_source"), "n_docs",
+                                 *_quartiles("source"))
+    of_lang = by_lang.select(F.col("lang").alias("for_lang"), *_quartiles("lang"))
+    limits = of_source.join(of_lang, F.col("of_lang").eqNullSafe(F.col("for_lang"))).select(
+        "of_lang", "of_source", *[_limits(name) for name in RULES])
     judged = rows.join(limits, F.col("lang").eqNullSafe(F.col("of_lang"))
                        & F.col("source").eqNullSafe(F.col("of_source")), "left")
-    failed = [F.when(~F.expr(m).between(F.least(f"source_{name}.low", f"lang_{name}.low"),
-                                        F.greatest(f"source_{name}.high", f"lang_{name}.high")), F.lit(name))
+    failed = [F.when(~F.expr(m).between(F.col(f"{name}.low"), F.col(f"{name}.high")), F.lit(name))
               for name, (m, _) in RULES.items()]
     return (judged.withColumn("failed_rules", F.when(F.col("base_failed"), F.array().cast("array<string>"))
                               .otherwise(F.array_compact(F.array(*failed))))
