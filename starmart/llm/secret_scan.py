@@ -1,6 +1,7 @@
 """Secrets in text: patterned candidates, then a random forest that drops false positives.
 
-Candidates are long runs of key-like characters. What tells an access token from
+Candidates are whatever is assigned to a name that means a credential, and long runs
+of key-like characters. What tells an access token from
 a card number, an order id or a file path is learnt from labelled findings:
 length, changes between kinds of characters, how much of it is dictionary words,
 whether it sits in a path, and the words around it. Everything runs in built-in
@@ -16,16 +17,30 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A run of at least 16 key-like characters with a digit in it.
-CANDIDATE = r"(?<![A-Za-z0-9_+/=-])(?=[A-Za-z_+/=-]{0,64}[0-9])[A-Za-z0-9_+/=-]{16,}+"
 CONTEXT_CHARS = 60
 
 # Words that name a credential beside its value.
 CREDENTIAL_WORDS = "token|secret|password|passwd|apikey|api_key|access_key|private_key|credential|auth|bearer"
+# Such a name and what stands between it and its value, but for an opening quote.
+ASSIGNMENT = rf"(?i:{CREDENTIAL_WORDS})[\"'`\])]{{0,2}}\s{{0,3}}(?:={{1,3}}|:=|=>|:)\s{{0,3}}"
+# An assigned value of any length: up to its closing quote, or up to the next blank
+# without the punctuation before it. The short look back for a sign of assignment
+# spares most words the search for a name.
+ASSIGNED = (r"(?<=[=:>]\s{0,3}[\"'`]?)(?:"
+            + "|".join(rf"(?<={ASSIGNMENT}{q})[^{q}\r\n]++(?={q})" for q in "\"'`")
+            + rf"|(?<={ASSIGNMENT}[\"'`]?)(?![\"'`=>]|(?i:none|null|nil|true|false|undefined)\b)\S*[^\s\"'`,;.)\]}}])")
+# A run of at least 16 key-like characters with a digit in it, unless it holds an assignment.
+KEY_LIKE = (r"(?<![A-Za-z0-9_+/=-])(?=[A-Za-z0-9_+/=-]{16})(?=[A-Za-z_+/=-]{0,64}[0-9])"
+            rf"(?![A-Za-z0-9_+/-]{{0,64}}(?i:{CREDENTIAL_WORDS})=)[A-Za-z0-9_+/=-]{{16,}}+")
+CANDIDATE = f"{ASSIGNED}|{KEY_LIKE}"
+# Keys that issuers mark as such: AWS, GitHub, GitLab, Slack, Google, Stripe, and "sk-" keys.
+KEY_FORMATS = (r"^((AKIA|ASIA)[0-9A-Z]{16}|gh[opsur]_[0-9A-Za-z]{36,}|github_pat_\w{22,}|glpat-[\w-]{20,}|"
+               r"xox[abeprs]-[\w-]{10,}|AIza[\w-]{35}|[rs]k_(live|test)_[0-9A-Za-z]{16,}|sk-[\w-]{20,})$")
+
 # Words that long identifiers, paths and placeholders are made of.
 DICTIONARY_WORDS = ("account|article|build|class|config|data|default|document|example|file|image|index|item|"
                     "module|name|number|order|page|product|release|sample|session|test|user|version")
-FEATURES = ["length", "transitions", "digits", "capitals", "dictionary", "in_path", "quoted", "assigned",
+FEATURES = ["length", "transitions", "digits", "capitals", "dictionary", "in_path", "quoted", "known_format", "assigned",
             "credential_before", "credential_near", "number_near"]
 
 
@@ -48,16 +63,20 @@ def secret_candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
             .select("doc_id", "c.*"))
 
 
+def _surely_secret() -> Column:
+    """Whether a candidate is assigned to a credential's name or has a known key format."""
+    return F.col("before").rlike(ASSIGNMENT + "[\"'`]?$") | F.col("value").rlike(KEY_FORMATS)
+
+
 def label_by_assignment(candidates: DataFrame) -> DataFrame:
     """Findings labelled by their context, for corpora without reviewed ones.
 
-    A value assigned to a name that means a credential is a secret (1); one
-    without any such name nearby is not (0); others stay unlabelled and are
-    left out.
+    A value assigned to a name that means a credential is a secret (1), and so
+    is one in a known key format, whatever stands beside it; any other without
+    such a name nearby is not (0); the rest stay unlabelled and are left out.
     """
-    assigned = F.lower("before").rlike(rf"({CREDENTIAL_WORDS})\W{{0,3}}[=:]\W{{0,3}}$")
     named = F.lower(F.concat("before", F.lit(" "), "after")).rlike(CREDENTIAL_WORDS)
-    return candidates.withColumn("label", F.when(assigned, 1.0).when(~named, 0.0)).dropna(subset=["label"])
+    return candidates.withColumn("label", F.when(_surely_secret(), 1.0).when(~named, 0.0)).dropna(subset=["label"])
 
 
 def _share(pattern: str) -> Column:
@@ -77,6 +96,7 @@ def finding_features(candidates: DataFrame) -> DataFrame:
         "dictionary": _share(f"(?i)({DICTIONARY_WORDS})"),
         "in_path": F.col("value").contains("/") | F.col("before").rlike(r"[/.@\\]$") | F.col("after").rlike(r"^[.@\\]\w"),
         "quoted": F.col("before").rlike("[\"'`]$") & F.col("after").rlike("^[\"'`]"),
+        "known_format": F.col("value").rlike(KEY_FORMATS),
         "assigned": F.col("before").rlike("[=:]\\W{0,3}$"),
         "credential_before": F.lower("before").rlike(rf"({CREDENTIAL_WORDS})\W*$"),
         "credential_near": F.lower(F.concat("before", F.lit(" "), "after")).rlike(CREDENTIAL_WORDS),
@@ -105,13 +125,20 @@ def train_secret_filter(labelled: DataFrame, max_rows: int = 20_000, trees: int
         rows.unpersist()
 
 
-def confirm_secrets(candidates: DataFrame, model: PipelineModel | None, threshold: float = 0.5) -> DataFrame:
-    """(doc_id, position, value, probability) of the candidates that the forest takes for secrets."""
+def confirm_secrets(candidates: DataFrame, model: PipelineModel | None, threshold: float = 0.5,
+                    sure: Column | None = None) -> DataFrame:
+    """(doc_id, position, value, probability) of the candidates that the forest takes for secrets.
+
+    Those that meet ``sure`` are secrets whatever the forest says.
+    """
     if model is None:
         return candidates.select("doc_id", "position", "value", F.lit(1.0).alias("probability"))
-    judged = model.transform(finding_features(candidates))
-    return judged.select("doc_id", "position", "value",
-                         vector_to_array("probability")[1].alias("probability")).where(F.col("probability") >= threshold)
+    probability = vector_to_array("probability")[1]
+    if sure is not None:
+        probability = F.when(sure, 1.0).otherwise(probability)
+    return (model.transform(finding_features(candidates))
+            .select("doc_id", "position", "value", probability.alias("probability"))
+            .where(F.col("probability") >= threshold))
 
 
 def find_secrets(docs: DataFrame, labelled: DataFrame | None = None, threshold: float = 0.5,
@@ -120,23 +147,36 @@ def find_secrets(docs: DataFrame, labelled: DataFrame | None = None, threshold:
 
     ``labelled`` holds reviewed findings (value, before, after, label);
     without it the corpus's own candidates are labelled by
-    :func:`label_by_assignment`. Null and empty texts have no secrets; rows
+    :func:`label_by_assignment`, and those it labels 1 are all reported, however
+    rare they are among what the forest learns from. Null and empty texts have no secrets; rows
     with equal ids are searched one by one; other columns are ignored.
     """
     candidates = secret_candidates(docs, id_col, text_col)
-    model = train_secret_filter(label_by_assignment(candidates) if labelled is None else labelled)
-    return confirm_secrets(candidates, model, threshold)
+    if labelled is not None:
+        return confirm_secrets(candidates, train_secret_filter(labelled), threshold)
+    return confirm_secrets(candidates, train_secret_filter(label_by_assignment(candidates)), threshold, _surely_secret())
 
 
 def redact_secrets(docs: DataFrame, secrets: DataFrame, mark: str = "[secret]", id_col: str = "doc_id",
                    text_col: str = "text") -> DataFrame:
     """``docs`` with every found secret of a document replaced by ``mark`` wherever it stands there.
 
-    Columns and all other rows stay as they are.
+    A short value that could be an ordinary word or number is replaced only
+    where it is assigned to a credential's name. Rows with equal ids, null ones
+    included, share their secrets. Columns and all other rows stay as they are.
     """
-    per_doc = secrets.where(F.col("doc_id").isNotNull()).groupBy(F.col("doc_id").alias("_secret_doc")).agg(
+    per_doc = secrets.groupBy(F.col("doc_id").alias("_secret_doc")).agg(
         F.reverse(F.array_sort(F.collect_set(F.struct(F.length("value").alias("n"), "value")))).alias("_secrets"))
-    redacted = F.aggregate("_secrets", F.col(text_col), lambda text, s: F.replace(text, s["value"], F.lit(mark)))
-    return (docs.join(per_doc, F.col(id_col) == F.col("_secret_doc"), "left")
+    in_pattern = mark.replace("\\", r"\\").replace("$", r"\$")
+
+    def masked(text: Column, s: Column) -> Column:
+        telling = (s["n"] >= 16) | ((s["n"] >= 6) & s["value"].rlike("[A-Za-z]") & s["value"].rlike("[0-9]"))
+        literal = F.concat(F.lit(rf"(?<={ASSIGNMENT}[\"'`]?)\Q"), F.replace(s["value"], F.lit(r"\E"), F.lit(r"\E\\E\Q")),
+                           F.lit(r"\E"))
+        return F.when(telling, F.replace(text, s["value"], F.lit(mark))).otherwise(
+            F.regexp_replace(text, literal, F.lit(in_pattern)))
+
+    redacted = F.aggregate("_secrets", F.col(text_col), masked)
+    return (docs.join(per_doc, F.col(id_col).eqNullSafe(F.col("_secret_doc")), "left")
             .withColumn(text_col, F.when(F.col("_secrets").isNull(), F.col(text_col)).otherwise(redacted))
             .select(*docs.columns))
