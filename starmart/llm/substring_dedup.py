@@ -1,11 +1,9 @@
 """Removing passages that an earlier document already holds.
 
-Each document is parsed relative to all documents with smaller ids, as in relative
-Lempel-Ziv compression: from left to right, the longest stretch found in the
-reference becomes a factor. The reference is an index of word windows in blocks
-that Spark partitions by hash. A factor counts as a duplicate from ``window`` words
-on, and windows across the boundary of two factors are looked up as well, so every
-duplicated window is found whichever document holds it.
+Every run of ``window`` words is looked up by its hash among the runs of all documents
+with smaller ids, in an index that Spark partitions by hash. Runs found there that
+overlap or touch are merged into one removed stretch, so every duplicated window is
+found whichever document holds it.
 
 Only windows that may be duplicated enter the index. Every window is named by the
 smallest hash among the word runs inside it, which equal windows share, so windows
@@ -45,7 +43,7 @@ def window_names(hashes: np.ndarray, window: int) -> np.ndarray:
 
 
 def duplicate_spans(found: np.ndarray, window: int) -> list[tuple[int, int]]:
-    """Greedy factors from the sorted starts of duplicated windows: (first word, end)."""
+    """Merged stretches from the sorted starts of duplicated windows: (first word, end)."""
     if not len(found):
         return []
     gap = np.flatnonzero(np.diff(found) > window)
