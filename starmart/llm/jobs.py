@@ -1,7 +1,7 @@
 """One entry point per corpus job: ``fn(spark, tables_dir) -> DataFrame``.
 
 ``tables_dir`` holds ``documents.parquet`` and, where a job needs them,
-``benchmark.parquet`` and ``labels.parquet``. Vocabulary files are read from the
+``benchmark.parquet``, ``labels.parquet``, ``pages.parquet`` and ``embeddings.parquet``. Vocabulary files are read from the
 folder in the environment variable ``TOKENIZER_DIR``.
 """
 
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 import starmart
 from starmart.llm import (decontamination, lattice_score, packing, quality_classifier, quality_rules,
-                          secret_scan, sharding, simhash, substring_dedup, toxicity)
+                          secret_scan, sharding, simhash, substring_dedup, toxicity, vector_codes)
 from starmart.sources.tables import TableFolder
 
 SHARD_BYTES = 256 * 1024 * 1024
@@ -107,3 +107,9 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     scores = toxicity.score_toxicity(docs, chain)
     return scores.select("doc_id", (F.col("toxic_score") >= 0.5).alias("toxic"), "toxic_score",
                          *[f"{k}_score" for k in targets if k != "toxic"])
+
+
+def compressed_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 16-part code and error of every embedding, with a digest of the codebooks."""
+    codes, codebooks = vector_codes.compress_vectors(_tables(spark, tables_dir).table("embeddings"))
+    return codes.withColumn("codebooks_sha256", F.lit(vector_codes.codebook_digest(codebooks)))
