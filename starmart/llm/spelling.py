@@ -24,8 +24,8 @@ from starmart.llm.scratch import stored
 # One byte for each code point up to U+00FF: A-Z in lower case, a-z and U+00C0 to U+00FF as
 # they are, all others a blank.
 LETTERS = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c >= 0xC0 else 32 for c in range(256))
-PIECE = 1 << 22
-WORDS_AT_ONCE = 500_000
+PIECE = 1 << 20
+WORDS_AT_ONCE = 100_000
 
 
 def letter_runs(text: str) -> Iterator[list[bytes]]:
@@ -48,8 +48,8 @@ def count_words(docs: DataFrame, min_length: int, min_count: int, text_col: str
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter = Counter()
         for batch in batches:
-            for text in batch.column("text").to_pylist():
-                for runs in letter_runs(text or ""):
+            for text in batch.column("text"):
+                for runs in letter_runs(text.as_py() or ""):
                     counts.update(r for r in runs if len(r) >= min_length)
                     if len(counts) > WORDS_AT_ONCE:
                         yield flush(counts)
@@ -98,7 +98,7 @@ def node_pairs(words: DataFrame) -> DataFrame:
                 rows.extend(zip(prefix, suffix, [id_] * (size + 1), [n] * (size + 1),
                                 [False] * (size + 1), [False] * (size + 1)))
                 rows.extend(zip(prefix, suffix[1:], [id_] * size, [n] * size, [True] * size, drops))
-                if len(rows) > 50_000:
+                if len(rows) > 20_000:
                     yield block(rows)
                     rows = []
         yield block(rows)
