@@ -15,8 +15,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import starmart
-from starmart.llm import (decontamination, lattice_score, packing, quality_classifier, quality_rules,
-                          secret_scan, sharding, simhash, substring_dedup, toxicity, vector_codes)
+from starmart.llm import (capture_index, decontamination, lattice_score, packing, quality_classifier,
+                          quality_rules, secret_scan, sharding, simhash, substring_dedup, toxicity, vector_codes,
+                          warc)
+from starmart.session import scratch_path
 from starmart.sources.tables import TableFolder
 
 SHARD_BYTES = 256 * 1024 * 1024
@@ -113,3 +115,14 @@ def compressed_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 16-part code and error of every embedding, with a digest of the codebooks."""
     codes, codebooks = vector_codes.compress_vectors(_tables(spark, tables_dir).table("embeddings"))
     return codes.withColumn("codebooks_sha256", F.lit(vector_codes.codebook_digest(codebooks)))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the archives hold of every page, once all pages are written, indexed, found and read again."""
+    pages = _tables(spark, tables_dir).table("pages")
+    folder, id_type = scratch_path(spark, "archives"), pages.schema["page_id"].dataType
+    directory = capture_index.build_index(warc.write_archives(pages, folder), folder)
+    found = capture_index.find_captures(warc.index_entries(pages), directory, folder)
+    return warc.read_pages(found, folder, payloads=False).select(
+        warc.page_id("page", id_type).alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        warc.page_id("refers_to", id_type).alias("refers_to"))
