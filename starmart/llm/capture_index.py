@@ -117,5 +117,5 @@ def find_captures(wanted: DataFrame, directory: DataFrame, folder: str) -> DataF
                                    "length": pa.array(map(int, lengths), pa.int64())})
 
     # Sorted, so that a task needs each of its blocks once.
-    return (wanted.select("entry").where(F.col("entry").isNotNull()).distinct().orderBy("entry")
-            .mapInArrow(search, "entry string, archive string, offset long, length long"))
+    return stored(wanted.select("entry").where(F.col("entry").isNotNull()).distinct().orderBy("entry")
+                  .mapInArrow(search, "entry string, archive string, offset long, length long"), "found")

@@ -29,6 +29,7 @@ from starmart.llm.shared_files import open_store
 
 ARCHIVE_BYTES = 1 << 30
 READ_BYTES = 8 << 20
+TASK_BYTES = 1 << 27
 PAGE = "urn:page"
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.0/revisit/identical-payload-digest"
 GZIP = 31  # zlib's number for the gzip format with its largest window
@@ -171,8 +172,11 @@ def read_pages(captures: DataFrame, folder: str, payloads: bool = True) -> DataF
                 yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), (
                     *[pa.string()] * 4, pa.int64(), pa.string(), pa.binary()))], names=names)
 
-    spread = F.floor(F.col("offset") / (4 * READ_BYTES))
-    return (captures.select("archive", "offset", "length").repartition("archive", spread)
+    # The rows are tiny beside what they make a task read, so the number of tasks follows the archives' bytes.
+    size = captures.agg(F.sum("length")).first()[0] or 0
+    tasks = max(captures.sparkSession.sparkContext.defaultParallelism, size // TASK_BYTES)
+    stretch = F.floor(F.col("offset") / (4 * READ_BYTES))
+    return (captures.select("archive", "offset", "length").repartition(tasks, "archive", stretch)
             .sortWithinPartitions("archive", "offset").mapInArrow(read, schema))
 
 
