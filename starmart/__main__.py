@@ -4,7 +4,8 @@ Commands:
 
 * ``build``     cleanse raw order lines, build the star, check it and publish it;
                 exits with status 1, leaving the published warehouse unchanged,
-                when a check fails.
+                when a check fails. With ``--clean`` each line counts once, by its
+                latest delivery, and unusable lines are published apart.
 * ``reload``    rebuild and publish the warehouse without checks.
 * ``checks``    run the post-load checks on the published warehouse.
 * ``reports``   write the ten reports of the published warehouse.
@@ -62,6 +63,9 @@ def main(argv: list[str] | None = None) -> int:
         p.add_argument("--multi-line", action="store_true",
                        help="CSV values may hold line breaks (each file is then read by one task)")
         p.add_argument("--warehouse", required=True, help="warehouse root folder")
+        if name == "build":
+            p.add_argument("--clean", action="store_true",
+                           help="keep the latest delivery of each line and set unusable lines aside")
     p = sub.add_parser("checks")
     p.add_argument("--warehouse", required=True)
     for name in ("reports", "dashboard"):
@@ -74,9 +78,9 @@ def main(argv: list[str] | None = None) -> int:
     spark = _session()
 
     if args.command == "build":
+        build = loads.clean_star_load if args.clean else loads.star_build_run
         try:
-            report = loads.star_build_run(spark, _raw(spark, args.lines, args.format, args.multi_line),
-                                          args.warehouse)
+            report = build(spark, _raw(spark, args.lines, args.format, args.multi_line), args.warehouse)
         except quality.QualityCheckError as failed:
             _print(failed.report)
             print(f"load refused: {failed}", file=sys.stderr)

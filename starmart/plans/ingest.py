@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from starmart.functions import parse_mixed_date, to_decimal, to_whole_int
 from starmart.plans.sql_helpers import parsed_date, staged_lines_sql, whole_number
 from starmart.schemas import STAGING_SCHEMA
+from starmart.session import stored
 
 DATE_COLUMNS = ["order_date", "ship_date"]
 
@@ -98,6 +99,21 @@ def quarantine_reasons(staged: DataFrame) -> F.Column:
         F.when(F.col(c).isNull(), F.lit(c)) for c in REQUIRED_VALUE_RULES]))
 
 
+def _with_raw_date(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Cleansed lines with the order date as it was delivered."""
+    dated = with_row_id(raw).withColumn("_order_date_raw", F.col("order_date").cast("string"))
+    return cleanse_order_lines(dated, keep=("_order_date_raw", *keep))
+
+
+def _set_aside(staged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    tagged = staged.withColumn("_reasons", quarantine_reasons(staged))
+    accepted = tagged.where(F.size("_reasons") == 0).select(*STAGING_SCHEMA.names)
+    quarantined = tagged.where(F.size("_reasons") > 0).select(
+        "row_id", "order_id", F.col("_order_date_raw").alias("order_date_raw"),
+        F.col("_reasons").alias("reasons"))
+    return accepted, quarantined
+
+
 def split_for_quarantine(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split raw lines into (accepted staging rows, quarantined rows with reasons).
 
@@ -105,14 +121,16 @@ def split_for_quarantine(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     the staging schema unchanged, the quarantined rows keep the raw order
     date so it can be corrected at the source.
     """
-    staged = raw.select(*[_cleansed(f) for f in STAGING_SCHEMA.fields],
-                        F.col("order_date").cast("string").alias("_order_date_raw"))
-    tagged = staged.withColumn("_reasons", quarantine_reasons(staged))
-    accepted = tagged.where(F.size("_reasons") == 0).drop("_reasons", "_order_date_raw")
-    quarantined = tagged.where(F.size("_reasons") > 0).select(
-        "row_id", "order_id", F.col("_order_date_raw").alias("order_date_raw"),
-        F.col("_reasons").alias("reasons"))
-    return accepted, quarantined
+    return _set_aside(_with_raw_date(raw))
+
+
+def loadable_lines(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The latest delivery of every line, split as :func:`split_for_quarantine` does.
+
+    A line that was delivered again is judged by its latest delivery alone, and
+    stands in exactly one of the two outputs. The deliveries are stored once for both.
+    """
+    return _set_aside(stored(latest_deliveries(_with_raw_date(raw, ("source_file", "received_at"))), "lines"))
 
 
 def latest_deliveries(staged: DataFrame) -> DataFrame:

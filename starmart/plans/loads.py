@@ -25,11 +25,14 @@ from pyspark.sql import types as T
 from starmart.operators.rollup import fact_rollup
 from starmart.plans import dashboard, history, quality, reports
 from starmart.plans import star as star_sql
-from starmart.plans.ingest import cleanse_order_lines
+from starmart.plans.ingest import cleanse_order_lines, loadable_lines
+from starmart.plans.sql_helpers import staged_lines_sql
 from starmart.plans.star import build_star
 from starmart.sources import warehouse
 from starmart.sources.versioned import VersionedTable
 
+REJECTED_LINES = "rejected_lines"
+
 REPORT_SCHEMA = T.StructType([
     T.StructField("check_name", T.StringType()),
     T.StructField("status", T.StringType()),
@@ -42,6 +45,19 @@ def _snapshot_checks(snap: dict[str, DataFrame]) -> DataFrame:
                                   snap["dim_product_scd2"], snap["dim_date"])
 
 
+def _publish_if_sound(spark: SparkSession, root: str, tables: dict[str, DataFrame],
+                      beside: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Write a snapshot, run the five checks on what was written, and publish it only if all pass."""
+    snapshot_id = warehouse.write_snapshot(spark, root, tables, beside)
+    rows = _snapshot_checks(warehouse.read_snapshot(spark, root, snapshot_id)).collect()  # five rows, one per check
+    report = spark.createDataFrame([tuple(r) for r in rows], REPORT_SCHEMA)
+    failures = [(r["check_name"], int(r["violations"])) for r in rows if r["status"] != "PASS"]
+    if failures:
+        raise quality.QualityCheckError(failures, report)
+    warehouse.publish(spark, root, snapshot_id)
+    return report
+
+
 def star_build_run(spark: SparkSession, raw: DataFrame, root: str) -> DataFrame:
     """Load raw order lines into the warehouse at ``root``; returns the check report.
 
@@ -49,16 +65,26 @@ def star_build_run(spark: SparkSession, raw: DataFrame, root: str) -> DataFrame:
     fails; the new snapshot then stays unpublished.
     """
     warehouse.ensure_warehouse(spark, root)
-    star = build_star(cleanse_order_lines(raw))
-    snapshot_id = warehouse.write_snapshot(spark, root, star.tables())
-    snap = warehouse.read_snapshot(spark, root, snapshot_id)
-    rows = _snapshot_checks(snap).collect()  # five rows, one per check
-    report = spark.createDataFrame([tuple(r) for r in rows], REPORT_SCHEMA)
-    failures = [(r["check_name"], int(r["violations"])) for r in rows if r["status"] != "PASS"]
-    if failures:
-        raise quality.QualityCheckError(failures, report)
-    warehouse.publish(spark, root, snapshot_id)
-    return report
+    return _publish_if_sound(spark, root, build_star(cleanse_order_lines(raw)).tables())
+
+
+def clean_star_load(spark: SparkSession, raw: DataFrame, root: str) -> DataFrame:
+    """Load a feed with repeated, corrected and unusable lines; returns the check report.
+
+    Every ``row_id`` counts once, by its latest delivery. Lines without an order id, order
+    date, customer or product become no facts: they are published with the warehouse, with
+    the reasons, as :func:`rejected_lines`. Facts and rejected lines together are the
+    different row ids of the feed, and repeated lines or another order of the input change
+    neither rows nor keys. The checks and the refusal are those of :func:`star_build_run`.
+    """
+    warehouse.ensure_warehouse(spark, root)
+    accepted, rejected = loadable_lines(raw)
+    return _publish_if_sound(spark, root, build_star(accepted).tables(), {REJECTED_LINES: rejected})
+
+
+def rejected_lines(spark: SparkSession, root: str) -> DataFrame:
+    """(row_id, order_id, order_date_raw, reasons) of the lines that the published load left out."""
+    return warehouse.read_beside(spark, root, REJECTED_LINES)
 
 
 def warehouse_reload(spark: SparkSession, raw: DataFrame, root: str) -> DataFrame:
@@ -206,17 +232,52 @@ UNION ALL SELECT 'fact_orders', COUNT(*) FROM staged
 """
 
 
+CLEAN_STAGED_CTE = f"""staged AS (
+  SELECT * EXCLUDE (rn, source_file, received_at) FROM (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY row_id ORDER BY received_at DESC, source_file DESC) AS rn
+    FROM ({staged_lines_sql(', source_file, received_at')}))
+  WHERE rn = 1 AND order_id IS NOT NULL AND order_date IS NOT NULL AND customer_name IS NOT NULL
+    AND product_id IS NOT NULL)"""
+
+CLEAN_STAR_LOAD_SQL = star_sql.FACT_ORDERS_SQL.replace(star_sql.STAGED_CTE, CLEAN_STAGED_CTE)
+
+
+# --- publications by load date ----------------------------------------------
+
+def received_until(raw: DataFrame, load_date: dt.date) -> DataFrame:
+    """The lines received before midnight at the end of ``load_date``."""
+    arrived = F.to_timestamp_ntz(F.col("received_at").cast("string"))
+    return raw.where(arrived < F.to_timestamp_ntz(F.lit(f"{load_date + dt.timedelta(days=1)} 00:00:00")))
+
+
+def _day_number(load_date: dt.date) -> int:
+    return int(load_date.strftime("%Y%m%d"))
+
+
 def publish_products(raw: DataFrame, table: VersionedTable, load_date: dt.date) -> None:
     """Publish the product dimension as known at the end of ``load_date``.
 
     Each date is a version of its own, so earlier publications stay as they were.
     """
-    arrived = F.to_timestamp_ntz(F.col("received_at").cast("string"))
-    midnight = F.to_timestamp_ntz(F.lit(f"{load_date + dt.timedelta(days=1)} 00:00:00"))
-    staged = cleanse_order_lines(raw.where(arrived < midnight))
-    table.write(star_sql.dim_product_scd2(staged), int(load_date.strftime("%Y%m%d")))
+    staged = cleanse_order_lines(received_until(raw, load_date))
+    table.write(star_sql.dim_product_scd2(staged), _day_number(load_date))
 
 
 def products_published_on(table: VersionedTable, load_date: dt.date) -> DataFrame:
     """The product dimension that was published on ``load_date``."""
-    return table.read(int(load_date.strftime("%Y%m%d")))
+    return table.read(_day_number(load_date))
+
+
+def publish_warehouse(spark: SparkSession, raw: DataFrame, root: str, load_date: dt.date) -> None:
+    """Publish the whole warehouse as known at the end of ``load_date``, unless that was done before.
+
+    Earlier dates stay readable, whatever arrives later.
+    """
+    if warehouse.published_snapshot(spark, root, _day_number(load_date)) is None:
+        star = build_star(cleanse_order_lines(received_until(raw, load_date)))
+        warehouse.publish(spark, root, warehouse.write_snapshot(spark, root, star.tables()), _day_number(load_date))
+
+
+def warehouse_published_on(spark: SparkSession, root: str, load_date: dt.date) -> dict[str, DataFrame]:
+    """The star tables that were published on ``load_date``."""
+    return warehouse.read_published(spark, root, _day_number(load_date))

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.schemas import CUSTOMER_COLUMNS, FACT_BODY_COLUMNS
@@ -247,3 +247,54 @@ def _constraints_sql() -> str:
 
 
 CHECK_CONSTRAINTS_SQL = _constraints_sql()
+
+
+# --- overlaps and gaps in product history -----------------------------------
+
+# Stands for the end of an open version, later than any date.
+_OPEN = "9999-12-31"
+
+
+def version_overlap_audit(product: DataFrame) -> DataFrame:
+    """Overlaps and gaps between the versions of a product, each with the two versions at fault.
+
+    Versions without a start, or ending before it, are left out; a null end means open.
+    Versions are taken by start, then key, and each is compared with the earlier one that
+    ends last (of equal ends the smallest key), near or far: one that starts by that end
+    overlaps, one that starts more than a day after it leaves a gap. ``first_day`` to
+    ``last_day`` are the days covered twice or not at all; both open versions overlap without
+    end. The running maximum needs one pass over a product's versions and no join of
+    versions with each other.
+    """
+    sound = product.where("start_date is not null and (end_date is null or end_date >= start_date)")
+    end = F.coalesce("end_date", F.to_date(F.lit(_OPEN)))
+    earlier = (Window.partitionBy("product_id").orderBy("start_date", "product_key")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    latest = F.max(F.struct(end.alias("end"), (-F.col("product_key")).alias("key"))).over(earlier)
+    compared = sound.select("product_id", "product_key", "start_date", end.alias("end"), latest.alias("other"))
+    day_after = F.date_add("other.end", 1)
+    fault = (F.when(F.col("start_date") <= F.col("other.end"), F.lit("overlap"))
+             .when(F.col("start_date") > day_after, F.lit("gap")))
+    overlap, until = F.col("fault") == "overlap", F.least("end", "other.end")
+    return (compared.withColumn("fault", fault).where("fault is not null")
+            .select("product_id", "product_key", (-F.col("other.key")).alias("other_key"), "fault",
+                    F.when(overlap, F.col("start_date")).otherwise(day_after).alias("first_day"),
+                    F.when(~overlap, F.date_sub("start_date", 1)).when(until < _OPEN, until).alias("last_day"))
+            .withColumn("days", F.datediff("last_day", "first_day") + 1))
+
+
+VERSION_OVERLAP_AUDIT_SQL = """
+WITH v AS (SELECT product_id, product_key, start_date, COALESCE(end_date, DATE '9999-12-31') AS ends
+           FROM wh_product WHERE start_date IS NOT NULL AND (end_date IS NULL OR end_date >= start_date)),
+c AS (SELECT a.product_id, a.product_key, a.start_date, a.ends, b.product_key AS other_key, b.ends AS other_end,
+             ROW_NUMBER() OVER (PARTITION BY a.product_key ORDER BY b.ends DESC, b.product_key) AS n
+      FROM v a JOIN v b ON a.product_id = b.product_id
+        AND (b.start_date < a.start_date OR (b.start_date = a.start_date AND b.product_key < a.product_key))),
+f AS (SELECT product_id, product_key, other_key,
+             CASE WHEN start_date <= other_end THEN 'overlap' ELSE 'gap' END AS fault,
+             CASE WHEN start_date <= other_end THEN start_date ELSE CAST(other_end + INTERVAL 1 DAY AS DATE) END AS first_day,
+             CASE WHEN start_date > other_end THEN CAST(start_date - INTERVAL 1 DAY AS DATE)
+                  WHEN LEAST(ends, other_end) < DATE '9999-12-31' THEN LEAST(ends, other_end) END AS last_day
+      FROM c WHERE n = 1 AND (start_date <= other_end OR start_date > other_end + INTERVAL 1 DAY))
+SELECT *, CAST(last_day - first_day + 1 AS INTEGER) AS days FROM f
+"""

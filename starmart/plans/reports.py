@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from starmart.functions import mean_pct_rounded, pct_rounded, rounded_ratio
 from starmart.operators import rollup as R
 from starmart.operators.lookup import calendar_join
-from starmart.plans.sql_helpers import exact_round_ratio
+from starmart.plans.sql_helpers import exact_round_ratio, staged_lines_sql
 
 PRODUCT_GROUP = ["product_name", "category", "sub_category"]
 
@@ -443,3 +443,67 @@ SELECT year, category, sub_category, CAST(COALESCE(SUM(s), 0) AS DECIMAL(22,4))
        CAST(COALESCE(SUM(pt), 0) AS DECIMAL(22,4)) AS profit_today
 FROM b GROUP BY ALL
 """
+
+
+def _monthly_category_sales(fact: DataFrame, product: DataFrame) -> DataFrame:
+    """(year, month, category, lines, sales); facts are summed per version before the category is looked up."""
+    sums = (fact.where("date_key is not null")
+            .groupBy(F.floor(F.col("date_key") / 100).cast("int").alias("yyyymm"), "product_key")
+            .agg(F.count("*").alias("lines"), F.sum("sales").alias("sales")))
+    return (sums.join(product.select("product_key", "category"), "product_key", "left")
+            .groupBy(F.floor(F.col("yyyymm") / 100).cast("smallint").alias("year"),
+                     (F.col("yyyymm") % 100).cast("smallint").alias("month"), "category")
+            .agg(F.sum("lines").alias("lines"), F.sum("sales").alias("sales")))
+
+
+def restated_category_sales(earlier: dict[str, DataFrame], later: dict[str, DataFrame]) -> DataFrame:
+    """Monthly category sales in two publications of the warehouse, and what changed between them.
+
+    One row per year, month and category with facts in either. A month changes because lines
+    arrived late, and because late lines can move earlier sales to another product version and
+    so to another category; the latter changes cancel out over all categories. Facts without
+    an order date are left out; a fact without a version has no category.
+    """
+    sides = []
+    for tables, now in ((earlier, False), (later, True)):
+        side = _monthly_category_sales(tables["fact_orders"], tables["dim_product_scd2"])
+        sides.append(side.withColumn("now", F.lit(now)))
+    both = sides[0].unionByName(sides[1])
+
+    def total(column: str, now: bool, kind: str) -> F.Column:
+        return F.coalesce(F.sum(F.when(F.col("now") == now, F.col(column))), F.lit(0)).cast(kind)
+
+    out = both.groupBy("year", "month", "category").agg(
+        total("lines", False, "bigint").alias("lines_then"), total("lines", True, "bigint").alias("lines_now"),
+        total("sales", False, "decimal(22,4)").alias("sales_then"),
+        total("sales", True, "decimal(22,4)").alias("sales_now"))
+    return out.withColumn("change", (F.col("sales_now") - F.col("sales_then")).cast("decimal(23,4)"))
+
+
+def _category_sales_until(day: str) -> str:
+    """SQL for the category sales of the lines received up to a day.
+
+    The version in effect on a line's order date has the product's attributes of that day.
+    """
+    return f"""
+SELECT CAST(year(l.order_date) AS SMALLINT) AS year, CAST(month(l.order_date) AS SMALLINT) AS month,
+       s.category, COUNT(*) AS lines, COALESCE(SUM(l.sales), 0) AS sales
+FROM (SELECT * FROM lines WHERE received_at < DATE '{day}' + INTERVAL 1 DAY) l
+LEFT JOIN (SELECT product_id, order_date,
+                  FIRST(category ORDER BY product_name NULLS LAST, category NULLS LAST, sub_category NULLS LAST)
+                      FILTER (WHERE category IS NOT NULL) AS category
+           FROM lines WHERE received_at < DATE '{day}' + INTERVAL 1 DAY GROUP BY ALL) s
+  ON l.product_id = s.product_id AND l.order_date = s.order_date
+WHERE l.order_date IS NOT NULL GROUP BY ALL"""
+
+
+RESTATED_CATEGORY_SALES_SQL = f"""
+WITH lines AS ({staged_lines_sql(', received_at')}),
+a AS ({_category_sales_until('2023-12-31')}), b AS ({_category_sales_until('2024-12-31')})
+SELECT COALESCE(a.year, b.year) AS year, COALESCE(a.month, b.month) AS month,
+       COALESCE(a.category, b.category) AS category,
+       CAST(COALESCE(a.lines, 0) AS BIGINT) AS lines_then, CAST(COALESCE(b.lines, 0) AS BIGINT) AS lines_now,
+       CAST(COALESCE(a.sales, 0) AS DECIMAL(22,4)) AS sales_then, CAST(COALESCE(b.sales, 0) AS DECIMAL(22,4)) AS sales_now,
+       CAST(COALESCE(b.sales, 0) - COALESCE(a.sales, 0) AS DECIMAL(23,4)) AS change
+FROM a FULL JOIN b ON a.year = b.year AND a.month = b.month AND a.category IS NOT DISTINCT FROM b.category
+"""

@@ -19,7 +19,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.plans import dashboard, history, incremental, ingest, loads, quality, reports, star
+from starmart.plans import customers, dashboard, history, incremental, ingest, loads, quality, reports, star
 from starmart.session import scratch_path
 from starmart.sources import warehouse
 from starmart.sources.monthly import MonthlyTables
@@ -97,6 +97,10 @@ def dim_customer(spark, tables_dir):
     return star.dim_customer(_staged(spark, tables_dir))
 
 
+def customer_spelling_match(spark, tables_dir):
+    return customers.customer_spelling_match(_staged(spark, tables_dir))
+
+
 def scd2_daily_state(spark, tables_dir):
     return star.scd2_daily_state(_staged(spark, tables_dir))
 
@@ -171,6 +175,10 @@ def check_constraints(spark, tables_dir):
                                       ["wh_calendar", "wh_customer", "wh_product", "wh_fact"]})
 
 
+def version_overlap_audit(spark, tables_dir):
+    return quality.version_overlap_audit(_t(spark, tables_dir).wh_product)
+
+
 # --- reports ---------------------------------------------------------------
 
 def sales_by_year(spark, tables_dir):
@@ -408,6 +416,13 @@ def star_build_run(spark, tables_dir, root: str | None = None):
         return failed.report
 
 
+def clean_star_load(spark, tables_dir, root: str | None = None):
+    """The load that sets unusable lines aside; returns the published facts, and fails if a check does."""
+    root = root or scratch_path(spark, "warehouse")
+    loads.clean_star_load(spark, _t(spark, tables_dir).order_lines, root)
+    return warehouse.read_published(spark, root)["fact_orders"]
+
+
 def warehouse_reload(spark, tables_dir, root: str | None = None):
     root = root or scratch_path(spark, "warehouse")
     return loads.warehouse_reload(spark, _t(spark, tables_dir).order_lines, root)
@@ -533,3 +548,12 @@ def product_history_as_of(spark, tables_dir, load_date: str = "2022-12-31",
 def like_for_like_category_sales(spark, tables_dir):
     fact, _, product, calendar = _wh(_t(spark, tables_dir))
     return reports.like_for_like_category_sales(fact, product, calendar)
+
+
+def restated_category_sales(spark, tables_dir, earlier: str = "2023-12-31", later: str = "2024-12-31",
+                            root: str | None = None):
+    """Publish the warehouse of both load dates, where missing, and compare their category sales."""
+    root, days = root or scratch_path(spark, "publications"), [dt.date.fromisoformat(d) for d in (earlier, later)]
+    for day in days:
+        loads.publish_warehouse(spark, _t(spark, tables_dir).order_lines, root, day)
+    return reports.restated_category_sales(*[loads.warehouse_published_on(spark, root, day) for day in days])
