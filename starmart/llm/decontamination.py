@@ -5,8 +5,8 @@ each item go through a random walk (the CGK embedding) that turns few edits into
 few differing places. Equal samples of those places propose an item for a window;
 repeating walks and samples reaches the wanted recall, and every proposal is
 settled by its exact edit distance. Windows with too few word pairs in common with
-the whole benchmark cannot be within the limit and are passed over before any of
-this, which loses nothing.
+the items of about their length cannot be within the limit and are passed over before
+any of this, which loses nothing.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ WORD = re.compile(r"[^\W_]+")
 WALKS, SAMPLES, PLACES = 6, 8, 3
 ITEMS_PER_PASS = 20_000
 PAIR_BITS = 22
+LENGTH_GROUPS = 32
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -89,11 +90,14 @@ class ItemIndex:
                                             for w in words], np.int32))
                 self.ids.append(item_id)
         self.share = max_edit_share
-        self.pairs = np.zeros(1 << PAIR_BITS, bool)
         by_length: dict[int, list[int]] = {}
         for k, item in enumerate(self.items):
-            self.pairs[_pairs(item)] = True
             by_length.setdefault(len(item), []).append(k)
+        # Each pair's place has one bit for every group of lengths with an item that holds it.
+        self.pairs = np.zeros(1 << PAIR_BITS, np.uint32)
+        self.group = {n: i * LENGTH_GROUPS // len(by_length) for i, n in enumerate(sorted(by_length))}
+        for item in self.items:
+            self.pairs[_pairs(item)] |= np.uint32(1 << self.group[len(item)])
         self.tables = {}
         for n, members in by_length.items():
             keys = signatures(np.stack([self.items[k] for k in members])).ravel()
@@ -107,7 +111,8 @@ class ItemIndex:
         """(start, item) proposals over a long word sequence; unknown words are 0."""
         if not self.tables or not len(words):
             return np.empty((0, 2), np.int64)
-        known = self.pairs[_pairs(words)] & (words[:-1] > 0) & (words[1:] > 0)
+        held_by = np.where((words[:-1] > 0) & (words[1:] > 0), self.pairs[_pairs(words)], 0)
+        known = held_by > 0
         longest = max(self.tables)
         before = np.concatenate([[0], np.cumsum(known, dtype=np.int32)])
         before = np.pad(before, (0, longest), mode="edge")
@@ -117,8 +122,15 @@ class ItemIndex:
         earlier = before[start]
         padded, found = np.concatenate([words, np.zeros(longest, words.dtype)]), []
         sums, factors = running_hash(_mix(padded.astype(np.int64) + 1))
-        for n, (keys, owner) in self.tables.items():
+        counted, in_group = -1, before
+        for n, (keys, owner) in sorted(self.tables.items()):
             near = start[before[start + (n - 1)] - earlier >= need[n]]
+            if len(near) and self.group[n] != counted:
+                counted = self.group[n]
+                in_group = np.concatenate([[0], np.cumsum(held_by >> np.uint32(counted) & 1, dtype=np.int32)])
+                in_group = np.pad(in_group, (0, longest), mode="edge")
+            # What counts are pairs that items of this length hold, not the benchmark as a whole.
+            near = near[in_group[near + (n - 1)] - in_group[near] >= need[n]]
             if not len(near):
                 continue
             # Common passages give the same window again and again: each is hashed once.
