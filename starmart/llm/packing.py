@@ -3,13 +3,15 @@
 A document's token count is written in binary: it is cut into as many pieces
 of the longest length as fit, then one piece for every remaining binary digit.
 Every piece is a whole sequence, so no sequence holds two documents and none
-needs padding; a trainer takes its batches from one length at a time.
+needs padding. Stored by length, every folder holds sequences of one length, from which a
+trainer takes its batches.
 """
 
 from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 from struct import pack
 
@@ -89,6 +91,12 @@ class WordEncoder:
         return (b"".join(map(self.known.__getitem__, t)) for t in split)
 
 
+@lru_cache(maxsize=1)
+def word_encoder(tokenizer_json: str) -> WordEncoder:
+    """The worker process's encoder, which outlives its tasks and keeps the words they met."""
+    return WordEncoder(tokenizer_json)
+
+
 def piece_lengths(tokens: int, longest: int) -> list[int]:
     """Lengths of the pieces of a document, longest first; their sum is ``tokens``."""
     whole, rest = divmod(tokens, longest)
@@ -119,7 +127,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, longest: int = 2048, en
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, out = WordEncoder(vocabulary.value), arrow_schema(schema)
+        encoder, out = word_encoder(vocabulary.value), arrow_schema(schema)
         for batch in batches:
             # A few hundred documents at a time keep the ids in flight small.
             for part in (batch.slice(i, 256) for i in range(0, batch.num_rows, 256)):

@@ -7,15 +7,15 @@ from pyspark.sql import DataFrame
 from starmart.session import scratch_path
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, by: tuple[str, ...] = ()) -> DataFrame:
     """Write ``df`` to shared storage once and return it read back.
 
     Later steps then neither recompute it nor depend on the executors that
-    made it.
+    made it. Rows with different values in the columns ``by`` go to different folders.
     """
     path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    df.write.partitionBy(*by).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def free_name(df: DataFrame, name: str) -> str:
