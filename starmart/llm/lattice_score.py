@@ -41,7 +41,7 @@ WORD_MARK = "▁"
 LN10 = math.log(10)
 # Distinct words that a task counts before it hands them on.
 COUNTED_WORDS = 500_000
-# Words making up at least this share of the corpus are looked up in memory, so there
+# Words making up at least this share of the training words are looked up in memory, so there
 # are at most a million; all rarer ones are joined.
 FREQUENT_SHARE = 1e-6
 PIECE_PRIOR = 0.01
@@ -253,8 +253,8 @@ def score_documents(docs: DataFrame, train: Column, model_path: str, rounds: int
     kind = F.when(F.col("train"), F.coalesce(
         *[F.when(F.col("kind_name") == r.kind_name, F.lit(k)) for k, r in enumerate(common)], F.lit(len(common))))
     words = stored(count_words(rows.withColumn("kind", kind), len(kind_sizes)), "words")
-    all_tokens, train_words, distinct, once, twice = words.agg(
-        F.coalesce(F.sum("times"), F.lit(0)), F.coalesce(F.sum("train_times"), F.lit(0)),
+    train_words, distinct, once, twice = words.agg(
+        F.coalesce(F.sum("train_times"), F.lit(0)),
         *[F.count_if(c) for c in (F.col("train_times") > 0, F.col("train_times") == 1,
                                   F.col("train_times") == 2)]).first()
     train_tokens = train_words + ends
@@ -278,13 +278,14 @@ def score_documents(docs: DataFrame, train: Column, model_path: str, rounds: int
             whole = np.maximum(batch.column("train_times").to_numpy() - discount, 0) * per_count
             with np.errstate(divide="ignore"):
                 logs = np.logaddexp(composed + logs, np.log(whole))
-            yield pa.record_batch([batch.column("word"), batch.column("times"), batch.column("train_times"),
-                                   pa.array(logs / LN10)], names=["word", "times", "train_times", "log_p"])
+            yield pa.record_batch([batch.column("word"), batch.column("train_times"), pa.array(logs / LN10)],
+                                  names=["word", "train_times", "log_p"])
 
-    scored = stored(words.mapInArrow(score, "word string, times long, train_times long, log_p double").select(
-        "word", "times", (F.col("train_times") > 0).cast("long").alias("known"), "log_p",
+    scored = stored(words.mapInArrow(score, "word string, train_times long, log_p double").select(
+        "word", "train_times", (F.col("train_times") > 0).cast("long").alias("known"), "log_p",
         (F.log10(F.col("train_times") + 0.1) - base_total).alias("base")), "word_scores")
-    often = F.col("times") >= all_tokens * FREQUENT_SHARE
+    # Chosen by training counts alone: no score may depend on other held-out texts.
+    often = F.col("train_times") >= max(1, train_words * FREQUENT_SHARE)
     frequent = scored.where(often).join(words.where(often).drop("times", "train_times"), "word").toArrow()
     columns = {c: frequent.column(c).to_numpy() for c in frequent.column_names if c != "word"}
     weights = np.array(kind_sizes) / max(1, ends)
