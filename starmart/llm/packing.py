@@ -23,8 +23,8 @@ from pyspark.sql import types as T
 
 from starmart.llm.text import arrow_schema, column_bytes
 
-# Distinct words whose ids a worker remembers: about 250 MB at most.
-CACHED_WORDS = 1_200_000
+# Distinct words whose ids a worker remembers, the first it meets: about 60 MB.
+CACHED_WORDS = 500_000
 WORD_END = "</w>"  # closes the last token of a word in the vocabulary
 
 
@@ -81,14 +81,18 @@ class WordEncoder:
                 self.known[word] = self.known[stem] + self.known[word[len(stem):]]
 
     def encode(self, texts: list[bytes]) -> Iterator[bytes]:
-        """The ids of each text; words new to the worker are encoded in one call."""
+        """The ids of each text; words new to the worker are encoded in one call.
+
+        Once the worker remembers enough words, further ones are forgotten after these texts.
+        """
         # The vocabulary ignores case, except in the names of its special tokens.
         split = [(t if b"<|" in t else t.lower()).split() for t in texts]
         words = set(chain.from_iterable(split))
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
         self.learn([w for w in words if w not in self.known])
-        return (b"".join(map(self.known.__getitem__, t)) for t in split)
+        for text in split:
+            yield b"".join(map(self.known.__getitem__, text))
+        while len(self.known) > CACHED_WORDS:
+            self.known.popitem()
 
 
 @lru_cache(maxsize=1)
