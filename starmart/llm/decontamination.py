@@ -28,6 +28,8 @@ WALKS, SAMPLES, PLACES = 6, 8, 3
 ITEMS_PER_PASS = 20_000
 PAIR_BITS = 22
 LENGTH_GROUPS = 32
+# Documents that a task holds as words at a time.
+DOCS_AT_ONCE = 1_000
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -175,7 +177,7 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, max_edit_shar
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             index = shared.value
-            for batch in (b.slice(i, 4_000) for b in batches for i in range(0, b.num_rows, 4_000)):
+            for batch in (b.slice(i, DOCS_AT_ONCE) for b in batches for i in range(0, b.num_rows, DOCS_AT_ONCE)):
                 texts = [WORD.findall((t or "").lower()) for t in batch.column("text").to_pylist()]
                 ends = np.cumsum([len(t) for t in texts])
                 words = np.fromiter(map(index.vocabulary.get, chain.from_iterable(texts), repeat(0)), np.int32)
