@@ -71,10 +71,9 @@ class FollowTheLeader:
         ``dense`` has one line of ``extra`` values for each row.
         """
         last = np.arange(1 << self.bits, len(self.z))
-        inputs = [(np.concatenate([r, last]), np.concatenate([np.ones(len(r)), d, [1.0]]))
-                  for r, d in zip(rows, dense)]
         for _ in range(epochs):
-            for (at, value), label in zip(inputs, labels):
+            for ngrams, d, label in zip(rows, dense, labels):
+                at, value = np.concatenate([ngrams, last]), np.concatenate([np.ones(len(ngrams)), d, [1.0]])
                 w = self.weights_at(at)
                 g = (sigmoid(float(w @ value)) - label) * value
                 n = self.n[at]

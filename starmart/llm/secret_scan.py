@@ -141,7 +141,8 @@ def made_up_findings(frequent: DataFrame, each: int = 300) -> DataFrame:
         (text(word(29), "-", word(30), "-", word(31), "-", number(29, 1, 2030)), text(prose, " "), prose, 0),
         (text(word(32), pick(32, [".", "(", "_", "["]), word(33), pick(33, ["(", "", ".get("])),
          text(prose, " ", pick(34, names), " = "), prose, 0)]
-    ids = spark.range(0, each, 1, 1)
+    # Rows given as values let Spark work out the examples while it plans, without a task.
+    ids = spark.sql(f"SELECT * FROM VALUES {', '.join(f'({i}L)' for i in range(each))} AS ids(id)")
     return reduce(DataFrame.union, [
         ids.select(value.alias("value"), before.alias("before"), after.alias("after"), F.lit(float(label)).alias("label"))
         for value, before, after, label in kinds])
