@@ -13,15 +13,17 @@ from __future__ import annotations
 import datetime as dt
 from contextlib import contextmanager
 from decimal import Decimal
+from uuid import uuid4
 
 from pyspark import StorageLevel
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.plans import customers, dashboard, history, incremental, ingest, loads, quality, reports, star
+from starmart.plans import (cube, customers, dashboard, history, incremental, ingest, loads, quality, rankings,
+                            reports, star)
 from starmart.session import scratch_path
-from starmart.sources import warehouse
+from starmart.sources import bucketed, warehouse
 from starmart.sources.monthly import MonthlyTables
 from starmart.sources.tables import TableFolder
 from starmart.sources.versioned import VersionedTable
@@ -557,3 +559,33 @@ def restated_category_sales(spark, tables_dir, earlier: str = "2023-12-31", late
     for day in days:
         loads.publish_warehouse(spark, _t(spark, tables_dir).order_lines, root, day)
     return reports.restated_category_sales(*[loads.warehouse_published_on(spark, root, day) for day in days])
+
+
+# --- rankings, the stored cube and bucketed tables ---------------------------
+
+def customer_value_deciles(spark, tables_dir):
+    t = _t(spark, tables_dir)
+    return rankings.customer_value_deciles(t.wh_fact, t.wh_customer)
+
+
+def moving_product_sales(spark, tables_dir):
+    t = _t(spark, tables_dir)
+    return rankings.moving_product_sales(t.wh_fact, t.wh_product, t.wh_calendar)
+
+
+def order_count_cube(spark, tables_dir, store_path: str | None = None, cutoff: int = 20240101):
+    """Store the facts' cells in two loads, the days before ``cutoff`` and those from it on; return the cube."""
+    fact, *dimensions = _wh(_t(spark, tables_dir))
+    root = store_path or scratch_path(spark, "order-cube")
+    for load, part in (("before", fact.where(F.col("date_key") < cutoff)), ("from", fact.where(F.col("date_key") >= cutoff))):
+        cube.add_to_cube(MonthlyTables(spark, root), f"{load} {cutoff}", cube.cube_cells(part, *dimensions))
+    return cube.order_count_cube(MonthlyTables(spark, root).read(cube.CUBE))
+
+
+def bucketed_warehouse(spark, tables_dir, buckets: int | None = None, folder: str | None = None):
+    """Store facts and product versions in buckets, and sum sales by category from them."""
+    t = _t(spark, tables_dir)
+    tables = bucketed.store_bucketed(
+        t.wh_fact, t.wh_product, folder or scratch_path(spark, "bucketed"), f"bucketed_{uuid4().hex}",
+        buckets or int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return bucketed.category_sales(*tables)

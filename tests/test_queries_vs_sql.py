@@ -9,7 +9,8 @@ from starmart import runs
 
 MODULES = ["starmart.plans.ingest", "starmart.plans.star", "starmart.plans.reports",
            "starmart.plans.dashboard", "starmart.plans.history", "starmart.plans.quality",
-           "starmart.plans.customers", "starmart.plans.loads", "starmart.plans.incremental", "starmart.streaming.ingest",
+           "starmart.plans.customers", "starmart.plans.rankings", "starmart.sources.bucketed",
+           "starmart.plans.loads", "starmart.plans.incremental", "starmart.streaming.ingest",
            "starmart.streaming.daily_sales"]
 
 # Jobs that write tables; they run once, on the sample, to keep the suite short.
