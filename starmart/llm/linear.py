@@ -37,9 +37,16 @@ def hashed_ngrams(text: bytes, bits: int) -> np.ndarray:
 
 
 def common_ngrams(rows: list[np.ndarray], bits: int, min_rows: int) -> list[np.ndarray]:
-    """Drop n-grams found in fewer than ``min_rows`` rows: they could only fit single labels."""
-    seen = np.bincount(np.concatenate([np.empty(0, np.int32), *rows]), minlength=1 << bits)
-    return [r[seen[r] >= min_rows] for r in rows]
+    """Drop n-grams found in fewer than ``min_rows`` rows: they could only fit single labels.
+
+    The rows are replaced in the given list, so that they are not held twice.
+    """
+    seen = np.zeros(1 << bits, np.int32)
+    for row in rows:  # a row names each n-gram once
+        seen[row] += 1
+    for i, row in enumerate(rows):
+        rows[i] = row[seen[row] >= min_rows]
+    return rows
 
 
 @dataclass

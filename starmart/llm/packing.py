@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import chain
 from struct import pack
 
@@ -33,17 +32,23 @@ class WordEncoder:
 
     The vocabulary drops white space and never joins across it, so a text's
     ids are those of its words in order, and frequent words are encoded once.
+    Sent to tasks as a broadcast value, an encoder and the words it met stay in a
+    worker process from task to task, until the worker gets other work.
     """
 
     def __init__(self, tokenizer_json: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
+        self.tokenizer_json = tokenizer_json
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith(WORD_END)]] = True
         self.known: dict[bytes, bytes] = {}
 
+    def __reduce__(self) -> tuple:
+        return WordEncoder, (self.tokenizer_json,)
+
     def learn(self, new: list[bytes]) -> None:
         """Remember the ids of new words.
 
@@ -95,12 +100,6 @@ class WordEncoder:
             self.known.popitem()
 
 
-@lru_cache(maxsize=1)
-def word_encoder(tokenizer_json: str) -> WordEncoder:
-    """The worker process's encoder, which outlives its tasks and keeps the words they met."""
-    return WordEncoder(tokenizer_json)
-
-
 def piece_lengths(tokens: int, longest: int) -> list[int]:
     """Lengths of the pieces of a document, longest first; their sum is ``tokens``."""
     whole, rest = divmod(tokens, longest)
@@ -123,7 +122,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, longest: int = 2048, en
     if longest < 1 or longest & (longest - 1):
         raise ValueError("longest must be a power of two")
     with open(tokenizer_path, encoding="utf-8") as f:
-        vocabulary = docs.sparkSession.sparkContext.broadcast(f.read())
+        shared = docs.sparkSession.sparkContext.broadcast(WordEncoder(f.read()))
     schema = T.StructType([
         T.StructField("doc_id", docs.schema[id_col].dataType), T.StructField("start", T.LongType()),
         T.StructField("length", T.LongType()), T.StructField("ids", T.BinaryType()),
@@ -131,7 +130,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, longest: int = 2048, en
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, out = word_encoder(vocabulary.value), arrow_schema(schema)
+        encoder, out = shared.value, arrow_schema(schema)
         for batch in batches:
             # A few hundred documents at a time keep the ids in flight small.
             for part in (batch.slice(i, 256) for i in range(0, batch.num_rows, 256)):
