@@ -28,6 +28,7 @@ from starmart.sources.monthly import MonthlyTables
 from starmart.sources.tables import TableFolder
 from starmart.sources.versioned import VersionedTable
 from starmart.streaming import daily_sales as stream_daily
+from starmart.streaming import event_store, follow_up, visits
 from starmart.streaming import ingest as stream_ingest
 
 # Arrival time splitting the feed into an initial load and a later increment.
@@ -507,6 +508,29 @@ def streaming_daily_sales(spark, tables_dir, table_path: str | None = None,
     return table.read()
 
 
+def _event_stream(spark, tables_dir):
+    return stream_ingest.read_order_line_stream(spark, tables_dir, _t(spark, tables_dir).table("events").schema,
+                                                "{events.parquet}")
+
+
+def user_sessions(spark, tables_dir, pause: dt.timedelta = dt.timedelta(hours=6), root: str | None = None,
+                  checkpoint_path: str | None = None):
+    """Stream the events into stored visits until caught up; returns the visits."""
+    root = root or scratch_path(spark, "visits")
+    visits.start_visits(_event_stream(spark, tables_dir), root,
+                        checkpoint_path or scratch_path(spark, "visits-checkpoint"), pause).awaitTermination()
+    return visits.read_visits(MonthlyTables(spark, root, event_store.DAY), pause)
+
+
+def event_follow_up(spark, tables_dir, within: dt.timedelta = dt.timedelta(days=7), root: str | None = None,
+                    checkpoint_path: str | None = None):
+    """Stream the events into stored signups until caught up; returns what followed each signup."""
+    root = root or scratch_path(spark, "follow-up")
+    follow_up.start_follow_up(_event_stream(spark, tables_dir), root,
+                              checkpoint_path or scratch_path(spark, "follow-up-checkpoint"), within).awaitTermination()
+    return follow_up.read_follow_up(MonthlyTables(spark, root, event_store.DAY))
+
+
 # --- arrival audits --------------------------------------------------------
 
 def late_arrival_audit(spark, tables_dir):

@@ -13,13 +13,13 @@ Layout under the root::
     published/<sequence>            (JSON)
 
 Folders that no pointer names any more are kept; retention is left to the operator.
+Tables that grow faster can be kept by day: ``period`` names the column that says which.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,8 +33,8 @@ LOAD, MONTH = "load", "order_month"
 class MonthlyTables:
     """The published tables, plus what this instance wrote since it was opened."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root
+    def __init__(self, spark: SparkSession, root: str, period: str = MONTH):
+        self.spark, self.root, self.period = spark, root, period
         pointers = [n for n in fs.list_names(spark, f"{root}/published") if n.isdigit()]
         self.sequence = int(pointers[-1]) if pointers else 0
         state = json.loads(fs.read_text(spark, f"{root}/published/{pointers[-1]}")) if pointers else {}
@@ -46,32 +46,36 @@ class MonthlyTables:
         """The rows of ``table`` (of ``months`` only, if given), or None before its first load."""
         if table not in self.folders:
             return None
-        held: dict[str, list[int]] = {}
-        for month, folder in self.folders[table].items():
-            if months is None or int(month) in months:
-                held.setdefault(folder, []).append(int(month))
-        current = [(F.col(LOAD) == folder) & F.col(MONTH).isin(m) for folder, m in held.items()]
-        schema = T.StructType.fromJson(self.schemas[table]).add(LOAD, "string")
-        return (self.spark.read.schema(schema).parquet(f"{self.root}/{table}")
-                .where(reduce(lambda a, b: a | b, current, F.lit(False))).drop(LOAD))
+        schema = T.StructType.fromJson(self.schemas[table])
+        # Only the folders in use are listed, however many loads came before.
+        paths = [f"{self.root}/{table}/{LOAD}={folder}/{self.period}={month}"
+                 for month, folder in self.folders[table].items() if months is None or int(month) in months]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return (self.spark.read.schema(schema).option("basePath", f"{self.root}/{table}").parquet(*paths)
+                .select(*schema.names))
 
     def write(self, table: str, rows: DataFrame) -> None:
         """Write the new content of every month in ``rows``; other months stay as they are.
 
-        A table without an ``order_month`` column is replaced whole.
+        A table without the period's column is replaced whole.
         """
-        monthly = MONTH in rows.columns
-        rows = rows.hint("rebalance", MONTH) if monthly else rows.withColumn(MONTH, F.lit(0))
+        periodic = self.period in rows.columns
+        rows = rows.hint("rebalance", self.period) if periodic else rows.withColumn(self.period, F.lit(0))
         folder = f"part-{uuid.uuid4().hex}"
         path = f"{self.root}/{table}/{LOAD}={folder}"
-        rows.write.partitionBy(MONTH).parquet(path)
-        written = [n.split("=")[1] for n in fs.list_names(self.spark, path) if n.startswith(f"{MONTH}=")]
+        rows.write.partitionBy(self.period).parquet(path)
+        written = [n.split("=")[1] for n in fs.list_names(self.spark, path) if n.startswith(f"{self.period}=")]
         self.folders.setdefault(table, {}).update(dict.fromkeys(written, folder))
         self.schemas[table] = rows.schema.jsonValue()
 
-    def publish(self, load_id: str) -> None:
-        """Let readers see everything written since this instance was opened."""
+    def publish(self, load_id: str | None = None) -> None:
+        """Let readers see everything written since this instance was opened.
+
+        A load that changes nothing when it is repeated needs no id.
+        """
         self.sequence += 1
-        self.loads = [*self.loads, load_id]
+        if load_id is not None:
+            self.loads = [*self.loads, load_id]
         fs.write_text_new(self.spark, f"{self.root}/published/{self.sequence:012d}",
                           json.dumps({"loads": self.loads, "folders": self.folders, "schemas": self.schemas}))

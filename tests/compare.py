@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ["order_lines", "wh_fact", "wh_customer", "wh_product", "wh_calendar"]
+TABLES = ["order_lines", "wh_fact", "wh_customer", "wh_product", "wh_calendar", "events"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

@@ -140,5 +140,5 @@ def test_only_touched_months_are_read_and_written(spark, scratch_dir):
     tables = MonthlyTables(spark, root)
     second = tables.folders[incremental.FACTS]
     assert {m for m in second if second[m] != first.get(m)} == {"202308"}
-    plan = tables.read(incremental.FACTS, [202308])._jdf.queryExecution().executedPlan().toString()
-    assert "order_month" in plan.split("PartitionFilters: [")[1].split("PushedFilters")[0]
+    files = tables.read(incremental.FACTS, [202308]).inputFiles()
+    assert files and all("/order_month=202308/" in f for f in files)

@@ -11,7 +11,7 @@ MODULES = ["starmart.plans.ingest", "starmart.plans.star", "starmart.plans.repor
            "starmart.plans.dashboard", "starmart.plans.history", "starmart.plans.quality",
            "starmart.plans.customers", "starmart.plans.rankings", "starmart.sources.bucketed",
            "starmart.plans.loads", "starmart.plans.incremental", "starmart.streaming.ingest",
-           "starmart.streaming.daily_sales"]
+           "starmart.streaming.daily_sales", "starmart.streaming.visits", "starmart.streaming.follow_up"]
 
 # Jobs that write tables; they run once, on the sample, to keep the suite short.
 WRITING_JOBS = {"warehouse_reload", "customer_dim_merge", "order_lines_stream_ingest",
