@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.plans import (cube, customers, dashboard, history, incremental, ingest, loads, quality, rankings,
-                            reports, star)
+                            reports, retention, star)
 from starmart.session import scratch_path
 from starmart.sources import bucketed, warehouse
 from starmart.sources.monthly import MonthlyTables
@@ -592,6 +592,11 @@ def customer_value_deciles(spark, tables_dir):
     return rankings.customer_value_deciles(t.wh_fact, t.wh_customer)
 
 
+def customer_retention(spark, tables_dir):
+    t = _t(spark, tables_dir)
+    return retention.customer_retention(t.wh_fact, t.wh_calendar)
+
+
 def moving_product_sales(spark, tables_dir):
     t = _t(spark, tables_dir)
     return rankings.moving_product_sales(t.wh_fact, t.wh_product, t.wh_calendar)

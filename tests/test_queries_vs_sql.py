@@ -9,7 +9,7 @@ from starmart import runs
 
 MODULES = ["starmart.plans.ingest", "starmart.plans.star", "starmart.plans.reports",
            "starmart.plans.dashboard", "starmart.plans.history", "starmart.plans.quality",
-           "starmart.plans.customers", "starmart.plans.rankings", "starmart.sources.bucketed",
+           "starmart.plans.customers", "starmart.plans.rankings", "starmart.plans.retention", "starmart.sources.bucketed",
            "starmart.plans.loads", "starmart.plans.incremental", "starmart.streaming.ingest",
            "starmart.streaming.daily_sales", "starmart.streaming.visits", "starmart.streaming.follow_up"]
 
