@@ -130,7 +130,28 @@ def loadable_lines(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     A line that was delivered again is judged by its latest delivery alone, and
     stands in exactly one of the two outputs. The deliveries are stored once for both.
     """
-    return _set_aside(stored(latest_deliveries(_with_raw_date(raw, ("source_file", "received_at"))), "lines"))
+    return _set_aside(stored(current_deliveries(_with_raw_date(raw, ("source_file", "received_at"))), "lines"))
+
+
+# Ids of repeated lines that every executor may hold at once: about 100 MB.
+REPEATED_IDS = 2_000_000
+
+
+def current_deliveries(staged: DataFrame, most_ids: int = REPEATED_IDS) -> DataFrame:
+    """The rows of :func:`latest_deliveries`, without moving lines that were delivered once.
+
+    Only the ids are counted over the whole feed; lines whose id is repeated or null are then
+    merged. With more than ``most_ids`` repeated ids the whole feed is merged.
+    """
+    counts = staged.groupBy("row_id").agg(F.count(F.lit(1)).alias("n"))
+    repeated = stored(counts.where((F.col("n") > 1) & F.col("row_id").isNotNull())
+                      .select("row_id", F.lit(True).alias("_repeated")), "repeated-ids")
+    if repeated.count() > most_ids:
+        return latest_deliveries(staged)
+    marked = staged.join(F.broadcast(repeated), "row_id", "left")
+    merge = F.col("_repeated").isNotNull() | F.col("row_id").isNull()
+    return (marked.where(~merge).drop("_repeated")
+            .unionByName(latest_deliveries(marked.where(merge).drop("_repeated"))))
 
 
 def latest_deliveries(staged: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fixtures import line, raw_lines, sorted_rows
-from starmart.plans import loads, quality, reports
+from starmart.plans import ingest, loads, quality, reports
 from starmart.sources import warehouse
 
 DAY = dt.datetime(2023, 5, 1, 12)
@@ -55,6 +55,24 @@ def test_clean_load_keeps_every_line_once(spark, scratch_dir):
     assert facts.count() + len(rejected) == raw.select("row_id").distinct().count()
 
 
+@pytest.mark.parametrize("most_ids", [0, 100])
+def test_only_repeated_lines_are_merged(spark, monkeypatch, most_ids):
+    feed = [*_feed(), line("1/3/2023", row_id=None, sales="1", received_at=DAY),
+            line("1/4/2023", row_id=None, sales="2", received_at=DAY + dt.timedelta(days=1))]
+    staged = ingest.cleanse_order_lines(raw_lines(spark, feed), keep=("source_file", "received_at"))
+    plain, merged = ingest.latest_deliveries, []
+
+    def noted(lines):
+        merged.append({r.row_id for r in lines.select("row_id").collect()})
+        return plain(lines)
+
+    monkeypatch.setattr(ingest, "latest_deliveries", noted)
+    got = ingest.current_deliveries(staged, most_ids)
+    assert sorted_rows(got.select(*sorted(got.columns)).collect()) == sorted_rows(
+        plain(staged).select(*sorted(got.columns)).collect())
+    assert merged == [{2, 3, 4, None} if most_ids else {1, 2, 3, 4, 5, 6, 7, None}]
+
+
 def test_repeats_and_order_change_nothing(spark, scratch_dir):
     roots = [os.path.join(scratch_dir, n) for n in ("a", "b")]
     feed = _feed()
