@@ -9,9 +9,10 @@ from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
 from fixtures import line, raw_lines, sorted_rows
-from starmart.plans import ingest, loads, quality, reports
+from starmart.plans import ingest, loads, quality, reports, star
 from starmart.sources import warehouse
 
 DAY = dt.datetime(2023, 5, 1, 12)
@@ -125,3 +126,22 @@ def test_late_lines_restate_category_sales(spark, scratch_dir):
             (2023, 1, None, (0, 1), (0, 2, 2)), (2023, 3, "Old", (1, 1), (5, 5, 0)),
             (2023, 3, None, (1, 1), (7, 7, 0))]])
     assert got.agg(F.sum("change")).first()[0] == 32
+
+
+def test_dated_warehouses_equal_single_loads(spark, scratch_dir):
+    days = [dt.date(2023, 5, 4), dt.date(2023, 5, 1), dt.date(2023, 5, 4)]
+    raw, together, single = raw_lines(spark, _feed()), *[os.path.join(scratch_dir, n) for n in ("a", "b")]
+    loads.publish_warehouses(spark, raw, together, days)
+    for day in days:
+        loads.publish_warehouse(spark, raw, single, day)
+        got, want = [{n: sorted_rows(df.collect()) for n, df in loads.warehouse_published_on(spark, root, day).items()}
+                     for root in (together, single)]
+        assert got == want and got["fact_orders"]
+
+
+def test_build_keeps_no_copy_of_the_lines(spark, monkeypatch):
+    kept, persist = [], DataFrame.persist
+    monkeypatch.setattr(DataFrame, "persist", lambda df, *level: kept.append(df.columns) or persist(df, *level))
+    staged = ingest.cleanse_order_lines(raw_lines(spark, _feed()))
+    assert star.build_star(staged).fact_orders.count() == len(_feed())
+    assert kept and staged.columns not in kept
