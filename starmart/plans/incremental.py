@@ -25,7 +25,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions import date_key
@@ -90,6 +90,17 @@ def _day_states(buffers: DataFrame) -> DataFrame:
     return resolve_partials(buffers, KEY, DAY, TRACKED_PRODUCT_COLUMNS, count_col=None)
 
 
+def _affected_buffers(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    """The stored and fresh buffers of all products that have fresh ones.
+
+    A window finds them, so that the buffers are gathered by product once, for this and for
+    the walk over the product's days. It holds one or two rows per product and day.
+    """
+    marked = stored.withColumn("_fresh", F.lit(False)).unionByName(fresh.withColumn("_fresh", F.lit(True)))
+    return (marked.withColumn("_affected", F.max("_fresh").over(Window.partitionBy(KEY)))
+            .where("_affected").drop("_fresh", "_affected"))
+
+
 def extend_history(tables: MonthlyTables, staged: DataFrame) -> DataFrame | None:
     """Merge new lines into the stored product history, or start it.
 
@@ -108,9 +119,11 @@ def extend_history(tables: MonthlyTables, staged: DataFrame) -> DataFrame | None
     fresh = _combined(fresh).checkpoint()
     affected = fresh.select(KEY).distinct()
     earlier = stored.join(affected, KEY, "left_semi")
-    rewalked = versions_from_states(_day_states(_combined(earlier.unionByName(fresh))), KEY, DAY,
+    rewalked = versions_from_states(_day_states(_combined(_affected_buffers(stored, fresh))), KEY, DAY,
                                     TRACKED_PRODUCT_COLUMNS)
-    with_old = rewalked.join(versions.select(KEY, "start_date", "product_key"), [KEY, "start_date"], "left")
+    # Read by the numbering of new versions and by the write.
+    with_old = rewalked.join(versions.select(KEY, "start_date", "product_key"), [KEY, "start_date"],
+                             "left").checkpoint()
     new = with_dense_key(with_old.where(F.col("product_key").isNull()).drop("product_key"),
                          "product_key", [F.col(KEY).asc(), F.col("start_date").asc()],
                          start_after=_max_key(versions, "product_key"))
@@ -177,7 +190,9 @@ def load_star(tables: MonthlyTables, load_id: str, staged: DataFrame) -> None:
                 .join(moved.drop(MONTH), ["product_key", "date_key"], "left")
                 .withColumn("product_key", F.coalesce("new_key", "product_key")))
         rows = rows.unionByName(kept.select(*columns, MONTH))
-    tables.write(FACTS, rows)
+        tables.write(FACTS, rows)
+    else:
+        tables.write(FACTS, rows, in_order=True)  # numbered by date
     tables.publish(load_id)
 
 

@@ -55,13 +55,16 @@ class MonthlyTables:
         return (self.spark.read.schema(schema).option("basePath", f"{self.root}/{table}").parquet(*paths)
                 .select(*schema.names))
 
-    def write(self, table: str, rows: DataFrame) -> None:
+    def write(self, table: str, rows: DataFrame, in_order: bool = False) -> None:
         """Write the new content of every month in ``rows``; other months stay as they are.
 
-        A table without the period's column is replaced whole.
+        A table without the period's column is replaced whole. Rows are gathered by month first,
+        unless they come ``in_order`` of it, so that each task holds few months anyway.
         """
-        periodic = self.period in rows.columns
-        rows = rows.hint("rebalance", self.period) if periodic else rows.withColumn(self.period, F.lit(0))
+        if self.period not in rows.columns:
+            rows = rows.withColumn(self.period, F.lit(0))
+        elif not in_order:
+            rows = rows.hint("rebalance", self.period)
         folder = f"part-{uuid.uuid4().hex}"
         path = f"{self.root}/{table}/{LOAD}={folder}"
         rows.write.partitionBy(self.period).parquet(path)

@@ -5,10 +5,12 @@ import os
 import random
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from fixtures import line, raw_lines, sorted_rows
+from starmart.operators.scd2 import daily_state_partial, versions_from_states
 from starmart.plans import incremental, ingest, star
-from starmart.schemas import CUSTOMER_COLUMNS
+from starmart.schemas import CUSTOMER_COLUMNS, TRACKED_PRODUCT_COLUMNS
 from starmart.sources.monthly import MonthlyTables
 from starmart.sources.versioned import VersionedTable
 
@@ -52,6 +54,26 @@ def test_history_merge_equals_rebuild(spark, scratch_dir):
     assert None not in keys and len(keys) == len(set(keys))
 
 
+def test_late_lines_gather_the_history_once(spark):
+    staged = _feed(spark)
+    before, after = [daily_state_partial(lines, "product_id", "order_date", TRACKED_PRODUCT_COLUMNS, None).checkpoint()
+                     for lines in (staged, staged.where("product_id = 'P1'"))]
+    buffers = incremental._affected_buffers(before, after)
+    assert {r.product_id for r in buffers.collect()} == {"P1"}
+    walked = versions_from_states(incremental._day_states(incremental._combined(buffers)), "product_id", "order_date",
+                                  TRACKED_PRODUCT_COLUMNS)
+    assert walked._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+
+
+def test_first_load_writes_facts_where_they_were_numbered(spark, scratch_dir, monkeypatch):
+    hints, hint = [], DataFrame.hint
+    monkeypatch.setattr(DataFrame, "hint", lambda df, *args: hints.append(df.columns) or hint(df, *args))
+    tables = MonthlyTables(spark, os.path.join(scratch_dir, "star"))
+    incremental.load_star(tables, "first", _feed(spark).drop("received_at"))
+    assert not [columns for columns in hints if "fact_key" in columns]
+    assert tables.read(incremental.FACTS).count() == 240
+
+
 def test_customer_merge_keeps_keys_and_is_idempotent(spark, scratch_dir):
     staged = _feed(spark)
     before, after = incremental.split_by_arrival(staged, "2024-01-01 00:00:00")
