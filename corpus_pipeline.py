@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm import (decontamination, packing, quality_classifier, secret_scan, simhash)
-from starmart.llm.jobs import send_package, vocabulary
+from starmart.llm.jobs import vocabulary
 from starmart.llm.scratch import free_name, stored
+from starmart.session import send_package
 from starmart.sources.tables import TableFolder
 
 

@@ -8,17 +8,14 @@ folder in the environment variable ``TOKENIZER_DIR``.
 from __future__ import annotations
 
 import os
-import shutil
-import tempfile
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-import starmart
 from starmart.llm import (capture_index, decontamination, lattice_score, packing, quality_classifier,
                           quality_rules, secret_scan, sharding, simhash, substring_dedup, toxicity, vector_codes,
                           warc)
-from starmart.session import scratch_path
+from starmart.session import scratch_path, send_package
 from starmart.sources.tables import TableFolder
 
 SHARD_BYTES = 256 * 1024 * 1024
@@ -29,16 +26,6 @@ def _tables(spark: SparkSession, tables_dir: str) -> TableFolder:
     return TableFolder(spark, tables_dir)
 
 
-def send_package(spark: SparkSession) -> None:
-    """Give the executors this package, so that they need no installed copy."""
-    name = "starmart-package.zip"
-    if not any(f.endswith(name) for f in spark.sparkContext.listFiles):
-        folder = os.path.dirname(os.path.abspath(starmart.__file__))
-        archive = shutil.make_archive(os.path.join(tempfile.mkdtemp(prefix="starmart-"), name[:-4]), "zip",
-                                      os.path.dirname(folder), os.path.basename(folder))
-        spark.sparkContext.addPyFile(archive)
-
-
 def vocabulary(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 import uuid
 
@@ -35,6 +36,16 @@ def build_session(master: str = "local[*]", app_name: str = "starmart",
     return builder.getOrCreate()
 
 
+def send_package(spark: SparkSession) -> None:
+    """Give the executors this package, so that they need no installed copy."""
+    name = "starmart-package.zip"
+    if not any(f.endswith(name) for f in spark.sparkContext.listFiles):
+        folder = os.path.dirname(os.path.abspath(__file__))
+        archive = shutil.make_archive(os.path.join(tempfile.mkdtemp(prefix="starmart-"), name[:-4]), "zip",
+                                      os.path.dirname(folder), os.path.basename(folder))
+        spark.sparkContext.addPyFile(archive)
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """Return the folder used to cut lineage, configuring it if needed.
 

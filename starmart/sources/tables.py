@@ -7,6 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.session import send_package
+from starmart.sources.csv_records import csv_records
+
 
 class TableFolder:
     """Lazily opened tables of one folder.
@@ -50,11 +53,19 @@ def read_raw_csv(spark: SparkSession, path: str, multi_line: bool = False,
 
     Quotes are escaped by doubling them, as spreadsheet exports do; a
     byte-order mark is dropped by the reader. ``null_tokens`` lists raw values
-    (for example ``"NA"``) that stand for a missing value.
+    (for example ``"NA"``) that stand for a missing value. ``multi_line`` allows
+    line breaks in quoted fields; large files are still read by many tasks.
     """
     df = (spark.read.option("header", True).option("escape", '"')
           .option("inferSchema", False).option("multiLine", multi_line)
           .option("encoding", "UTF-8").csv(path))
+    # Columns that come from folder names are left to Spark's reader, which takes a file per task.
+    if multi_line and spark.read.text(path).columns == ["value"]:
+        send_package(spark)
+        records = csv_records(spark.sparkContext, path)
+        if records is not None:
+            df = (spark.read.schema(df.schema).option("escape", '"').option("multiLine", True)
+                  .option("lineSep", "\n").csv(records))
     if null_tokens:
         tokens = list(null_tokens)
         df = df.select([
