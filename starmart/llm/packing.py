@@ -11,24 +11,26 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from itertools import chain
+from string import punctuation
 from struct import pack
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starmart.llm.text import arrow_schema, column_bytes
+from starmart.llm.text import arrow_schema
 
 # Distinct words whose ids a worker remembers, the first it meets: about 60 MB.
 CACHED_WORDS = 500_000
-WORD_END = "</w>"  # closes the last token of a word in the vocabulary
+PART_BYTES = 1 << 21  # text that a task encodes at once, if no single document is longer
+LATIN_END = "\u0250"  # the first character after the Latin letters
 
 
 class WordEncoder:
-    """Token ids of single words as little-endian unsigned 32-bit bytes.
+    """Token ids of texts as little-endian unsigned 32-bit bytes.
 
     The vocabulary drops white space and never joins across it, so a text's
     ids are those of its words in order, and frequent words are encoded once.
@@ -39,65 +41,68 @@ class WordEncoder:
     def __init__(self, tokenizer_json: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
         self.tokenizer_json = tokenizer_json
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        vocabulary = self.tokenizer.get_vocab()
-        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.ends_word[[i for token, i in vocabulary.items() if token.endswith(WORD_END)]] = True
-        self.known: dict[bytes, bytes] = {}
+        self.merges = self.tokenizer.model
+        # The merges are written in an alphabet of bytes.
+        spell = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.spelling = {c: spell(chr(c))[0][0] for c in range(ord(LATIN_END)) if chr(c).isalpha()}
+        self.id_bytes = [pack("<I", i) for i in range(max(self.tokenizer.get_vocab().values()) + 1)]
+        self.known: dict[str, bytes] = {}
 
     def __reduce__(self) -> tuple:
         return WordEncoder, (self.tokenizer_json,)
 
-    def learn(self, new: list[bytes]) -> None:
-        """Remember the ids of new words.
+    def word_ids(self, word: str) -> bytes:
+        """The ids of one word."""
+        return self.known.get(word) or self.learn(word)
 
-        Runs of Latin letters are encoded together as one text and told apart by
-        the word ends in their ids; a full stop, comma or exclamation marks after
-        them stand on their own. All other words are encoded one by one.
+    def learn(self, word: str) -> bytes:
+        """Find the ids of a new word and remember them.
+
+        A run of Latin letters is a single unit to the vocabulary, so only the merges are
+        applied to it; punctuation after it stands on its own. All other words take every
+        step of the tokenizer.
         """
-        stems, plain, others = {}, set(), []
-        for word in new:
-            stem = word.rstrip(b".,!")
-            letters = stem.decode("utf-8").lower()
-            if letters.isalpha() and max(letters) < "\u0250":
-                stems[word] = stem
-                plain.add(stem)
-                if len(stem) < len(word):
-                    others.append(word[len(stem):])
-            else:
-                others.append(word)
-        others = [w for w in set(others) if w not in self.known]
-        for word, found in zip(others, self.tokenizer.encode_batch_fast(
-                [w.decode("utf-8") for w in others], add_special_tokens=False)):
-            ids = found.ids
-            self.known[word] = pack(f"<{len(ids)}I", *ids)
-        plain = list(plain)
-        for part in (plain[i:i + 10_000] for i in range(0, len(plain), 10_000)):
-            ids = np.array(self.tokenizer.encode_batch_fast([b" ".join(part).decode("utf-8")],
-                                                            add_special_tokens=False)[0].ids, "<u4")
-            ends = 4 * (np.flatnonzero(self.ends_word[ids]) + 1)
-            data, start = ids.tobytes(), 0
-            for stem, end in zip(part, ends.tolist(), strict=True):
-                self.known[stem] = data[start:end]
-                start = end
-        for word, stem in stems.items():
-            if len(stem) < len(word):
-                self.known[word] = self.known[stem] + self.known[word[len(stem):]]
-
-    def encode(self, texts: list[bytes]) -> Iterator[bytes]:
-        """The ids of each text; words new to the worker are encoded in one call.
+        stem = word.rstrip(punctuation)
+        letters = stem.lower()
+        if not letters.isalpha() or not letters.isascii() and max(letters) >= LATIN_END:
+            found = self.tokenizer.encode_batch_fast([word], add_special_tokens=False)[0].ids
+            ids = b"".join([self.id_bytes[i] for i in found])
+        elif len(stem) < len(word):
+            ids = self.word_ids(stem) + self.word_ids(word[len(stem):])
+        else:
+            ids = b"".join([self.id_bytes[t.id] for t in self.merges.tokenize(letters.translate(self.spelling))])
+        self.known[word] = ids
+        return ids
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each text; a null text has none.
 
         Once the worker remembers enough words, further ones are forgotten after these texts.
         """
+        texts = texts.cast(pa.string()).fill_null("")
         # The vocabulary ignores case, except in the names of its special tokens.
-        split = [(t if b"<|" in t else t.lower()).split() for t in texts]
-        words = set(chain.from_iterable(split))
-        self.learn([w for w in words if w not in self.known])
-        for text in split:
-            yield b"".join(map(self.known.__getitem__, text))
+        texts = pc.if_else(pc.match_substring(texts, "<|"), texts, pc.ascii_lower(texts))
+        split = pc.ascii_split_whitespace(texts)
+        words = split.values.dictionary_encode()
+        known, learn = self.known.get, self.learn
+        ids = pa.array([known(w) or learn(w) for w in words.dictionary.to_numpy(zero_copy_only=False).tolist()],
+                       pa.large_binary())
         while len(self.known) > CACHED_WORDS:
             self.known.popitem()
+        by_text = pa.ListArray.from_arrays(split.offsets, ids.take(words.indices))
+        return pc.binary_join(by_text, pa.scalar(b"", ids.type)).to_pylist()
+
+
+def text_parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batch`` in parts of a few megabytes of text, which keep the ids in flight small."""
+    read = np.cumsum(pc.binary_length(batch.column("text")).fill_null(0).to_numpy(), dtype=np.int64)
+    ends = [*np.flatnonzero(np.diff(read // PART_BYTES)) + 1, batch.num_rows]
+    for start, end in zip([0, *ends], ends):
+        if start < end:
+            yield batch.slice(start, end - start)
 
 
 def piece_lengths(tokens: int, longest: int) -> list[int]:
@@ -132,10 +137,9 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, longest: int = 2048, en
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, out = shared.value, arrow_schema(schema)
         for batch in batches:
-            # A few hundred documents at a time keep the ids in flight small.
-            for part in (batch.slice(i, 256) for i in range(0, batch.num_rows, 256)):
+            for part in text_parts(batch):
                 row, start, length, ids, total = [], [], [], [], []
-                for i, tokens in enumerate(encoder.encode(column_bytes(part, "text"))):
+                for i, tokens in enumerate(encoder.encode(part.column("text"))):
                     tokens += end
                     at = 0
                     for n in piece_lengths(len(tokens) // 4, longest):
